@@ -29,4 +29,5 @@ def available() -> list[str]:
 def statement(name: str) -> str:
     """The self-contained reference SQL of one query."""
     body = _text(name).strip().rstrip(";")
-    return f"WITH {_text('layers').strip()}\n{body}"
+    glue = "\n" if body.upper().startswith("SELECT") else ",\n"
+    return f"WITH {_text('layers').strip()}{glue}{body}"
