@@ -54,6 +54,7 @@ def apply_load(
     rows: DataFrame,
     keys: Sequence[str],
     load: str,
+    extra_meta: dict | None = None,
 ) -> int:
     """Apply one load to a bronze table: create it, or append the rows of keys no earlier load holds.
 
@@ -63,11 +64,11 @@ def apply_load(
     """
     done = list(store.meta(table).get(DONE, []))
     if store.current(table) is None:
-        n = store.create(table, rows, meta={DONE: [load]}, part_meta={"load": load})
+        n = store.create(table, rows, meta={DONE: [load], **(extra_meta or {})}, part_meta={"load": load})
         return n or 0
     known = store.read(table, parts=lambda m: m.get("load", "") < load)
     delta = new_rows(rows, known, keys)
-    meta = {DONE: sorted(set(done) | {load})}
+    meta = {DONE: sorted(set(done) | {load}), **(extra_meta or {})}
     return store.append(table, delta, meta=meta, part_meta={"load": load})
 
 
