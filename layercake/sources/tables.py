@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.operators.align import align_to_schema
+from layercake.operators.align import SchemaMismatch, align_to_schema
 
 
 class ConcurrentCommit(RuntimeError):
@@ -198,7 +198,14 @@ class TableStore:
         if base is None:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
         stored = StructType.fromJson(base[1]["tables"][table]["schema"])
-        aligned = align_to_schema(df, stored)
+        try:
+            aligned = align_to_schema(df, stored)
+        except SchemaMismatch:
+            if not df.isEmpty():
+                raise
+            if meta:  # an empty delta never reaches the table, so its columns cannot fail it
+                self._commit(table, base, {}, dict(base[1].get("meta", {}), **meta))
+            return 0
         name, n = self._write_part(table, table, aligned)
         entry = dict(base[1]["tables"][table])
         if n == 0:
