@@ -50,5 +50,5 @@ def text_date(c: Column | str) -> Column:
     return F.try_to_date(
         F.concat_ws(" ", F.try_element_at(parts, F.lit(2)), F.try_element_at(parts, F.lit(3)),
                     F.try_element_at(parts, F.lit(-1))),
-        F.lit("MMM dd yyyy"),
+        "MMM dd yyyy",
     )
