@@ -32,31 +32,67 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
     return incoming.join(known, cond, "left_anti")
 
 
-def first_load_rows(rows: DataFrame, keys: Sequence[str], load_col: str = "load_date") -> DataFrame:
+def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add, per key, a NULL flag and the value with NULL replaced by a typed zero.
+
+    Equality on these plain columns is NULL-safe equality on the keys, and unlike ``<=>`` join
+    keys they are real columns: an operator grouped by them (with other columns) can reuse the
+    partitioning of a join on them instead of shuffling again.
+    """
+    types = dict(df.dtypes)
+    added, names = {}, []
+    for i, k in enumerate(keys):
+        t = types[k]
+        zero = F.lit("") if t == "string" else F.lit(False) if t == "boolean" else F.lit(0).cast(t)
+        added[f"__kn{i}"] = F.col(k).isNull()
+        added[f"__kv{i}"] = F.coalesce(F.col(k), zero)
+        names += [f"__kn{i}", f"__kv{i}"]
+    return df.withColumns(added), names
+
+
+def _first_loads(keyed: DataFrame, key_cols: list[str], load_col: str) -> DataFrame:
+    first = keyed.groupBy(*key_cols).agg(F.min(load_col).alias("__first_load"))
+    return first.select(*[F.col(c).alias(f"{c}_f") for c in key_cols], "__first_load")
+
+
+def first_load_rows(
+    rows: DataFrame, keys: Sequence[str], load_col: str = "load_date", keep_keys: bool = False
+) -> DataFrame:
     """Rows whose load is the earliest load holding their key; NULL keys count as one key.
 
     This is the result of applying the loads one by one with :func:`new_rows`, computed in one
     pass: the earliest load per key is a grouped minimum (partially aggregated before the shuffle,
-    so a hot key costs one row per map task), and a semi-join keeps the rows of that load. A key
-    holding a large share of all rows only skews the semi-join's probe side, which adaptive
-    execution splits.
+    so a hot key costs one row per map task), and a semi-join keeps the rows of that load. Both
+    join sides are shuffle stages, so adaptive execution can split a key holding a large share
+    of all rows. ``keep_keys`` keeps the helper key columns for a following grouping.
+    """
+    keyed, key_cols = null_safe_keys(rows, keys)
+    first = _first_loads(keyed, key_cols, load_col)
+    cond = [keyed[c] == first[f"{c}_f"] for c in key_cols] + [keyed[load_col] == first["__first_load"]]
+    out = keyed.join(first, cond, "left_semi")
+    return out if keep_keys else out.drop(*key_cols)
+
+
+def distinct_first_load_rows(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], load_col: str = "load_date"
+) -> DataFrame:
+    """Distinct ``columns`` of :func:`first_load_rows`, deduplicated within the join's partitions.
+
+    All copies of a row share its key and so its load; grouping by the row plus the key and load
+    columns gives the same distinct rows, and that grouping is already satisfied by the join's
+    partitioning, so the wide rows are shuffled once, not twice.
     """
-    renamed = [f"__key_{i}" for i in range(len(keys))]
-    first = rows.groupBy(*keys).agg(F.min(load_col).alias("__first_load")).select(
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)], "__first_load"
-    )
-    cond = null_safe_match(rows, first, list(zip(keys, renamed))) & (rows[load_col] == first["__first_load"])
-    return rows.join(first, cond, "left_semi")
+    kept = first_load_rows(rows, keys, load_col, keep_keys=True)
+    key_cols = [c for c in kept.columns if c.startswith("__kn") or c.startswith("__kv")]
+    return kept.select(*columns, *key_cols, load_col).distinct().select(*columns)
 
 
 def later_load_rows(rows: DataFrame, keys: Sequence[str], load_col: str = "load_date") -> DataFrame:
     """The complement of :func:`first_load_rows`: rows rejected because an earlier load held the key."""
-    renamed = [f"__key_{i}" for i in range(len(keys))]
-    first = rows.groupBy(*keys).agg(F.min(load_col).alias("__first_load")).select(
-        *[F.col(k).alias(r) for k, r in zip(keys, renamed)], "__first_load"
-    )
-    cond = null_safe_match(rows, first, list(zip(keys, renamed))) & (rows[load_col] > first["__first_load"])
-    return rows.join(first, cond, "left_semi")
+    keyed, key_cols = null_safe_keys(rows, keys)
+    first = _first_loads(keyed, key_cols, load_col)
+    cond = [keyed[c] == first[f"{c}_f"] for c in key_cols] + [keyed[load_col] > first["__first_load"]]
+    return keyed.join(first, cond, "left_semi").drop(*key_cols)
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.casts import skip_nan, to_nullable_int, to_text
 from layercake.operators.aggregate import drop_null_keys, enrich, mean_by
-from layercake.operators.keys import first_load_rows
+from layercake.operators.keys import distinct_first_load_rows, first_load_rows
 from layercake.sources.landing import (
     EMISSIONS,
     LOAD_DATE,
@@ -51,14 +51,19 @@ def clean_emissions(df: DataFrame) -> DataFrame:
     )
 
 
+def silver_rows(landing: Landing, dataset: str) -> DataFrame:
+    """Distinct bronze rows of a dataset over all its columns (NULL equal to NULL, text exact)."""
+    return distinct_first_load_rows(landing.rows_with_load(dataset), ["id"], landing.columns(dataset))
+
+
 def silver_vehicles(landing: Landing) -> DataFrame:
     """Distinct bronze vehicle rows over all columns, NULL equal to NULL, text compared exactly."""
-    return bronze_rows(landing, VEHICLES).distinct()
+    return silver_rows(landing, VEHICLES)
 
 
 def silver_emissions(landing: Landing) -> DataFrame:
     """Distinct bronze emission rows, then the casts; deduplication comes first."""
-    return clean_emissions(bronze_rows(landing, EMISSIONS).distinct())
+    return clean_emissions(silver_rows(landing, EMISSIONS))
 
 
 def vehicle_score_means(silver_e: DataFrame) -> DataFrame:

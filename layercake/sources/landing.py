@@ -8,7 +8,7 @@ its measured size is under the broadcast threshold, and shuffle otherwise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +40,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """Handle on a landing folder holding the manifest, the extract tables and the raw lines."""
+    """Handle on a landing folder holding the manifest, the extract tables and the raw lines.
+
+    Each table is opened once per handle (listing files and reading the parquet footers), and
+    every plan built from the handle reuses that scan definition.
+    """
 
     spark: SparkSession
     folder: str
+    _tables: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     def files(self, dataset: str | None = None) -> DataFrame:
         """The manifest with each file's load date; one dataset's files when ``dataset`` is given."""
-        f = read_table(self.spark, self.folder, FILES_TABLE)
+        f = self.table(FILES_TABLE)
         if dataset is not None:
             f = f.filter(F.col("dataset") == dataset)
         return f.withColumn(LOAD_DATE, utc_date("arrived_at"))
 
     def extracts(self, dataset: str) -> DataFrame:
         """The parsed rows of a dataset's files, as stored (``file_id`` plus the provider columns)."""
-        return read_table(self.spark, self.folder, EXTRACT_TABLES[dataset])
+        return self.table(EXTRACT_TABLES[dataset])
 
     def columns(self, dataset: str) -> list[str]:
         """The provider's columns of a dataset, in stored order, without ``file_id``."""
@@ -70,7 +80,7 @@ class Landing:
 
     def lines(self) -> DataFrame:
         """Raw CSV lines of the inbox (file_name, line_no, line)."""
-        return read_table(self.spark, self.folder, LINES_TABLE)
+        return self.table(LINES_TABLE)
 
     def load_dates(self, dataset: str | None = None) -> list:
         """The distinct load dates in ascending order (one per arrival day, so a short list)."""
