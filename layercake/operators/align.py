@@ -22,14 +22,14 @@ def _fit(c: Column, name: str, source: DataType, target: DataType) -> Column:
     return F.when(c.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"{name} does not fit {target.simpleString()}"))).otherwise(cast)
 
 
-def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def align_to_schema(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the stored columns in stored order, by name.
 
     A stored column missing from ``df`` becomes NULL; a column of ``df`` unknown to the schema is
     an error; a value that does not fit its stored type (7.5 into BIGINT, 'x' into DOUBLE) fails
-    the job instead of being truncated or nulled silently.
+    the job instead of being truncated or nulled silently. Columns in ``keep`` pass through last.
     """
-    have = {f.name: f.dataType for f in df.schema.fields}
+    have = {f.name: f.dataType for f in df.schema.fields if f.name not in keep}
     extra = sorted(set(have) - set(schema.fieldNames()))
     if extra:
         raise SchemaMismatch(f"columns not in the stored table: {extra}")
@@ -39,4 +39,4 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
             cols.append(_fit(F.col(f.name), f.name, have[f.name], f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

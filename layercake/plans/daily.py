@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.keys import new_rows, rows_not_in
+from layercake.operators.keys import first_load_rows, new_rows, rows_not_in
 from layercake.plans.layers import clean_emissions, gold_tables
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
@@ -79,14 +79,26 @@ def ingest(
     table: str,
     keys: Sequence[str] = ("id",),
     max_loads: int | None = None,
+    one_job_backlog: bool = True,
 ) -> LoadReport:
     """Apply every load of a dataset not yet recorded as done, in ascending arrival day.
 
     ``max_loads`` bounds the loads applied by this run (a catch-up in steps); the next run
-    resumes after the last load done.
+    resumes after the last load done. When the table exists and several loads are pending (a
+    backlog) and no bound is set, they are applied by :func:`catch_up` in one job with the same
+    result; ``one_job_backlog=False`` applies them one by one instead.
     """
     cols = landing.columns(dataset)
     done = set(store.meta(table).get(DONE, []))
+    pending = [d for d in landing.load_dates(dataset) if d.isoformat() not in done]
+    if one_job_backlog and max_loads is None and len(pending) > 1:
+        report = LoadReport()
+        if store.current(table) is None:
+            report = ingest(landing, dataset, store, table, keys, max_loads=1)
+        rest = catch_up(landing, dataset, store, table, keys)
+        report.appended.update(rest.appended)
+        report.skipped = sorted(done)
+        return report
     report = LoadReport()
     rows = landing.rows_with_load(dataset)
     for day in landing.load_dates(dataset):
@@ -100,6 +112,36 @@ def ingest(
     return report
 
 
+def catch_up(
+    landing: Landing,
+    dataset: str,
+    store: TableStore,
+    table: str,
+    keys: Sequence[str] = ("id",),
+) -> LoadReport:
+    """Apply every pending load in one Spark job, with the same result as applying them one by one.
+
+    Among the pending loads, a row survives when its load is the first pending load holding its
+    key; then rows whose key bronze already holds are dropped. The survivors are written as one
+    part per load in a single partitioned write and committed together, with the loads recorded
+    as done, so a backfill of many days costs one job and still never applies a load partly.
+    """
+    done = set(store.meta(table).get(DONE, []))
+    pending = [d for d in landing.load_dates(dataset) if d.isoformat() not in done]
+    report = LoadReport(skipped=sorted(done))
+    if not pending:
+        return report
+    cols = landing.columns(dataset)
+    rows = landing.rows_with_load(dataset).filter(F.col(LOAD_DATE).isin(pending))
+    kept = first_load_rows(rows, list(keys)).select(*cols, LOAD_DATE)
+    if store.current(table) is not None:
+        kept = new_rows(kept, store.read(table), list(keys))
+    meta = {DONE: sorted(done | {d.isoformat() for d in pending})}
+    counts = store.append_by_value(table, kept, LOAD_DATE, pending, meta=meta)
+    report.appended = {k: counts[k] for k in sorted(counts)}
+    return report
+
+
 def rebuild_silver(store: TableStore, names: Names, emissions: bool) -> int:
     """Replace silver with the distinct bronze rows (and the emissions casts) as one new version."""
     distinct = store.read(names.bronze).distinct()
@@ -220,6 +262,15 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("extract_files")
 
 
+def daily_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle bronze built by a backfill: the first load alone, then all later loads in one job."""
+    landing = Landing(spark, folder)
+    store = _store(spark, "catch-up")
+    ingest(landing, VEHICLES, store, VEHICLE_TABLES.bronze, max_loads=1)
+    catch_up(landing, VEHICLES, store, VEHICLE_TABLES.bronze)
+    return store.read(VEHICLE_TABLES.bronze)
+
+
 def vehicles_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles branch: every bronze load, then the silver rebuild; returns silver vehicles."""
     store = _store(spark, "vehicles-branch")

@@ -221,6 +221,40 @@ class TableStore:
             raise
         return n
 
+    def append_by_value(
+        self, table: str, df: DataFrame, column: str, values: list, meta: dict | None = None, schema: StructType | None = None
+    ) -> dict[str, int]:
+        """Append ``df`` as one part per value of ``column`` (dropped from the rows), in one write and one commit.
+
+        Creates the table when it does not exist (with ``schema``, or the rows' own). Returns the
+        rows written per value; values without rows get no part. Counting happens during the write.
+        """
+        base = self.current(table)
+        stored = schema if base is None else StructType.fromJson(base[1]["tables"][table]["schema"])
+        aligned = align_to_schema(df, stored, keep=(column,)) if stored is not None else df
+        stored = aligned.drop(column).schema
+        name = f"part-{uuid.uuid4().hex}"
+        path = f"{self.root}/{table}/{table}/{name}"
+        obs = Observation(f"rows_{name}")
+        metrics = [F.count(F.when(F.col(column) == F.lit(v), 1)).alias(f"v{i}") for i, v in enumerate(values)]
+        try:
+            aligned.observe(obs, *metrics).write.partitionBy(column).parquet(path)
+        except BaseException:
+            self._delete(path)
+            raise
+        counts = {str(v): int(obs.get[f"v{i}"]) for i, v in enumerate(values)}
+        parts = [] if base is None else list(base[1]["tables"][table]["parts"])
+        for v in values:
+            if counts[str(v)]:
+                parts.append({"name": f"{name}/{column}={v}", "rows": counts[str(v)], "meta": {"load": str(v)}})
+        entry = {"parts": parts, "schema": stored.jsonValue()}
+        try:
+            self._commit(table, base, {table: entry}, dict({} if base is None else base[1].get("meta", {}), **(meta or {})))
+        except BaseException:
+            self._delete(path)
+            raise
+        return counts
+
     def record(self, table: str, meta: dict) -> None:
         """Commit metadata only (for example a load that added no rows) as a new version."""
         base = self.current(table)

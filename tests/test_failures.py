@@ -78,7 +78,7 @@ def test_append_aligns_by_name(spark):
 def test_empty_delta_writes_nothing(spark):
     landing = Landing(spark, fixtures.write_landing(spark, tempfile.mkdtemp() + "/ok"))
     store = _store(spark)
-    first = daily.ingest(landing, VEHICLES, store, "bronze_vehicles")
+    first = daily.ingest(landing, VEHICLES, store, "bronze_vehicles", one_job_backlog=False)
     again = daily.ingest(landing, VEHICLES, store, "bronze_vehicles")
     assert list(first.appended.values()) == [9, 3] and again.appended == {}
     parts = store.current("bronze_vehicles")[1]["tables"]["bronze_vehicles"]["parts"]
@@ -105,7 +105,7 @@ def test_interrupted_ingest_resumes_to_the_same_bronze(spark, medium, monkeypatc
 
     monkeypatch.setattr(TableStore, "_write_part", crash_on_third)
     with pytest.raises(RuntimeError, match="stopped mid-load"):
-        daily.ingest(landing, VEHICLES, store, "bronze_vehicles")
+        daily.ingest(landing, VEHICLES, store, "bronze_vehicles", one_job_backlog=False)
     monkeypatch.setattr(TableStore, "_write_part", real)
     done = store.meta("bronze_vehicles")["loads_done"]
     assert len(done) == 2
@@ -113,3 +113,15 @@ def test_interrupted_ingest_resumes_to_the_same_bronze(spark, medium, monkeypatc
     daily.ingest(landing, VEHICLES, store, "bronze_vehicles")
     got = [tuple(r) for r in store.read("bronze_vehicles").collect()]
     assert rows_equal(got, want) is None
+
+
+def test_backlog_in_one_job_equals_load_by_load(spark, medium):
+    landing = Landing(spark, medium)
+    one, many = _store(spark), _store(spark)
+    a = daily.ingest(landing, EMISSIONS, one, "bronze_emissions")
+    b = daily.ingest(landing, EMISSIONS, many, "bronze_emissions", one_job_backlog=False)
+    assert a.appended == b.appended
+    got = [tuple(r) for r in one.read("bronze_emissions").collect()]
+    want = [tuple(r) for r in many.read("bronze_emissions").collect()]
+    assert rows_equal(got, want) is None
+    assert daily.ingest(landing, EMISSIONS, one, "bronze_emissions").appended == {}

@@ -64,6 +64,7 @@ QUERIES = {
     "publish_tables": daily.publish_tables,
     "full_refresh": daily.full_refresh,
     "ingest_resume": daily.ingest_resume,
+    "daily_catch_up": daily.daily_catch_up,
     "silver_vehicles_incremental": daily.silver_vehicles_incremental,
     "silver_emissions_incremental": daily.silver_emissions_incremental,
 }
@@ -73,7 +74,7 @@ ODD = [
     "silver_vehicles", "silver_emissions", "gold_vehicles_emissions", "gold_emissions_agg", "left_enrich",
     "new_rows_by_key", "make_year_rollup", "co2_percentiles", "area_score_pivot", "rejected_vehicle_changes",
     "rejected_emission_rows", "daily_gold_history", "bronze_vehicles", "bronze_emissions", "full_refresh",
-    "silver_emissions_incremental", "make_name_variants", "load_audit",
+    "silver_emissions_incremental", "make_name_variants", "load_audit", "daily_catch_up",
 ]
 
 _CONNECTIONS: dict[str, object] = {}
