@@ -27,7 +27,8 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     bad = inbox.quarantine(Landing(spark, folder).lines())
     target = fresh_path(spark, "quarantine")
     bad.write.partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("file_name", "line_no", "reason")
+    stored = "file_name string, line_no bigint, record string, reason string"
+    return spark.read.schema(stored).parquet(target).select("file_name", "line_no", "reason")
 
 
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
