@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.keys import first_load_rows, new_rows, rows_not_in
-from layercake.plans.layers import clean_emissions, gold_tables
+from layercake.plans.layers import clean_emissions, gold_tables, silver_emissions, silver_vehicles
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -286,8 +286,6 @@ def emissions_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stage_silver(spark: SparkSession, folder: str, store: TableStore) -> None:
-    from layercake.plans.layers import silver_emissions, silver_vehicles
-
     landing = Landing(spark, folder)
     store.replace(VEHICLE_TABLES.silver, silver_vehicles(landing))
     store.replace(EMISSION_TABLES.silver, silver_emissions(landing))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.plans.daily import apply_load
+from layercake.operators.keys import first_load_rows, new_rows
+from layercake.plans.daily import DONE, apply_load
 from layercake.session import fresh_path
 from layercake.sources import inbox
 from layercake.sources.landing import Landing
@@ -44,17 +45,29 @@ def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
 def load_inbox(spark: SparkSession, lines: DataFrame, dataset: str, store: TableStore, table: str) -> list[str]:
     """Load each accepted inbox file as its own load, in file name order; return the rejected files.
 
-    A record is kept when no earlier file holds its id (NULL ids as one id); files already
-    recorded as loaded are skipped, so a rerun adds nothing.
+    A record is kept when no earlier file holds its id (NULL ids as one id). The first file
+    creates the table; all other pending files are applied in one job (first file of an id among
+    them, minus ids the table already holds) and committed together, one part per file. Files
+    already recorded as loaded are skipped, so a rerun adds nothing. Only file names reach the
+    driver.
     """
     result = inbox.scan(lines, dataset)
     rejected = sorted(r[0] for r in result.rejected.collect())
-    names = sorted(r[0] for r in result.rows.select("file_name").distinct().collect())
-    done = set(store.meta(table).get("loads_done", []))
-    for name in names:
-        if name in done:
-            continue
-        apply_load(store, table, result.rows.filter(F.col("file_name") == name), ["id"], name)
+    names = sorted(r[0] for r in inbox.headers(lines).filter(F.col("dataset") == dataset).select("file_name").collect())
+    done = set(store.meta(table).get(DONE, []))
+    pending = [n for n in names if n not in done and n not in rejected]
+    if not pending:
+        return rejected
+    rows = result.rows
+    if store.current(table) is None:
+        first = pending.pop(0)
+        apply_load(store, table, rows.filter(F.col("file_name") == first), ["id"], first)
+        done.add(first)
+    if pending:
+        batch = rows.filter(F.col("file_name").isin(pending))
+        kept = first_load_rows(batch.withColumn("__file", F.col("file_name")), ["id"], load_col="__file")
+        kept = new_rows(kept, store.read(table), ["id"])
+        store.append_by_value(table, kept, "__file", pending, meta={DONE: sorted(done | set(pending))})
     return rejected
 
 

@@ -226,27 +226,32 @@ class TableStore:
     ) -> dict[str, int]:
         """Append ``df`` as one part per value of ``column`` (dropped from the rows), in one write and one commit.
 
-        Creates the table when it does not exist (with ``schema``, or the rows' own). Returns the
-        rows written per value; values without rows get no part. Counting happens during the write.
+        ``values`` lists the loads in order (a bounded list: days or file names); each part's
+        metadata records its load as text. Creates the table when it does not exist (with
+        ``schema``, or the rows' own). Returns the rows written per value; values without rows
+        get no part. Counting happens during the write.
         """
         base = self.current(table)
         stored = schema if base is None else StructType.fromJson(base[1]["tables"][table]["schema"])
         aligned = align_to_schema(df, stored, keep=(column,)) if stored is not None else df
         stored = aligned.drop(column).schema
+        labels = [v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values]
+        index = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(column)).cast("int")
         name = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{table}/{name}"
         obs = Observation(f"rows_{name}")
-        metrics = [F.count(F.when(F.col(column) == F.lit(v), 1)).alias(f"v{i}") for i, v in enumerate(values)]
+        metrics = [F.count(F.when(F.col("__load") == i + 1, 1)).alias(f"v{i}") for i in range(len(values))]
+        out = aligned.withColumn("__load", index).drop(column)
         try:
-            aligned.observe(obs, *metrics).write.partitionBy(column).parquet(path)
+            out.observe(obs, *metrics).write.partitionBy("__load").parquet(path)
         except BaseException:
             self._delete(path)
             raise
-        counts = {str(v): int(obs.get[f"v{i}"]) for i, v in enumerate(values)}
+        counts = {labels[i]: int(obs.get[f"v{i}"]) for i in range(len(values))}
         parts = [] if base is None else list(base[1]["tables"][table]["parts"])
-        for v in values:
-            if counts[str(v)]:
-                parts.append({"name": f"{name}/{column}={v}", "rows": counts[str(v)], "meta": {"load": str(v)}})
+        for i, label in enumerate(labels):
+            if counts[label]:
+                parts.append({"name": f"{name}/__load={i + 1}", "rows": counts[label], "meta": {"load": label}})
         entry = {"parts": parts, "schema": stored.jsonValue()}
         try:
             self._commit(table, base, {table: entry}, dict({} if base is None else base[1].get("meta", {}), **(meta or {})))

@@ -128,9 +128,16 @@ def test_header_drift_and_types(spark, medium):
     assert types[(first, "make")] == "string"
 
 
-def test_inbox_load_keeps_first_file_of_an_id(spark, medium):
-    rows = queries.inbox_vehicles_load(spark, medium).collect()
-    first_file = {}
-    for r in sorted(rows, key=lambda r: r.file_name):
-        first_file.setdefault(r.id, r.file_name)
-    assert all(r.file_name == first_file[r.id] for r in rows)
+@pytest.mark.parametrize("dataset", ["vehicles", "emissions"])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_inbox_load_equals_files_applied_in_order(spark, request, which, dataset):
+    folder = request.getfixturevalue(which)
+    records, _ = brute_scan(Landing(spark, folder).lines(), dataset)
+    want, known = [], set()
+    for name in sorted({r[0] for r in records}):
+        load = [r for r in records if r[0] == name]
+        want += [r for r in load if r[2 if dataset == "vehicles" else 3] not in known]
+        known |= {r[2 if dataset == "vehicles" else 3] for r in load}
+    query = queries.inbox_vehicles_load if dataset == "vehicles" else queries.inbox_emissions_load
+    got = [tuple(r) for r in query(spark, folder).collect()]
+    assert rows_equal(got, want) is None, rows_equal(got, want)
