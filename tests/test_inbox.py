@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+import re
 
 import pytest
 
@@ -141,3 +142,115 @@ def test_inbox_load_equals_files_applied_in_order(spark, request, which, dataset
     query = queries.inbox_vehicles_load if dataset == "vehicles" else queries.inbox_emissions_load
     got = [tuple(r) for r in query(spark, folder).collect()]
     assert rows_equal(got, want) is None, rows_equal(got, want)
+
+
+def _number(v: str) -> bool:
+    if "_" in v or v != v.strip():
+        return False
+    try:
+        float(v)
+    except ValueError:
+        return False
+    return True
+
+
+def brute_records(lines_df, dataset):
+    """(file, first line, header, fields) per record, read by csv.reader."""
+    out = []
+    for name, lines in _files(lines_df).items():
+        if not name.startswith(f"inbox/{dataset}/"):
+            continue
+        texts = [t[:-1] if t.endswith("\r") else t for _, t in lines]
+        texts[0] = texts[0].lstrip("﻿")
+        reader = csv.reader(io.StringIO("\n".join(texts)))
+        header = next(reader)
+        last = reader.line_num
+        for rec in reader:
+            first, last = last + 1, reader.line_num
+            if rec:
+                out.append((name, lines[first - 1][0], header, rec))
+    return out
+
+
+def _na(v):
+    return None if v is None or v == "" or v in MISSING_SPELLINGS else v
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_quarantine_reasons(spark, request, which):
+    folder = request.getfixturevalue(which)
+    lines = Landing(spark, folder).lines()
+    want = []
+    for dataset in ("vehicles", "emissions"):
+        fields = inbox.FIELDS[dataset]
+        for name, line_no, header, rec in brute_records(lines, dataset):
+            pos = {h: i for i, h in reversed(list(enumerate(header)))}
+            value = {c: _na(rec[pos[c]]) if c in pos and pos[c] < len(rec) else None for c in fields}
+            if len(rec) > len(header):
+                reason = "too_many_fields"
+            elif len(rec) < len(header):
+                reason = "too_few_fields"
+            elif any(value[c] is not None and not _number(value[c]) for c, t in fields.items() if t in ("bigint", "double")):
+                reason = "bad_number"
+            elif any(
+                value[c] is not None and math.isfinite(float(value[c])) and float(value[c]) != int(float(value[c]))
+                for c in inbox.SCORES if c in fields
+            ):
+                reason = "fractional_score"
+            else:
+                continue
+            want.append((name, line_no, reason))
+    got = [tuple(r) for r in queries.csv_quarantine(spark, folder).collect()]
+    assert rows_equal(got, want) is None, rows_equal(got, want)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_header_drift_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    files = _files(Landing(spark, folder).lines())
+    heads = {}
+    for name, lines in files.items():
+        text = lines[0][1]
+        text = text[:-1] if text.endswith("\r") else text
+        heads[name] = text.lstrip("﻿").split(",")
+    want = []
+    for name, h in heads.items():
+        dataset = name.split("/")[1]
+        ref = heads[min(n for n in heads if n.split("/")[1] == dataset)]
+        shared_here = [x for x in h if x in ref]
+        shared_ref = [x for x in ref if x in h]
+        want.append((name, dataset, sorted(set(ref) - set(h)), sorted(set(h) - set(ref)), shared_here != shared_ref))
+    got = [tuple(r) for r in queries.csv_header_drift(spark, folder).collect()]
+    assert rows_equal(got, want) is None, rows_equal(got, want)
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_infer_types_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    lines = Landing(spark, folder).lines()
+    want = []
+    for dataset in ("vehicles", "emissions"):
+        recs = brute_records(lines, dataset)
+        rejected = {r[0] for r in recs if len(r[3]) > len(r[2])}
+        headers = {r[0]: r[2] for r in recs}
+        for name, lines_ in _files(lines).items():
+            if name.startswith(f"inbox/{dataset}/") and name not in headers:
+                headers[name] = lines_[0][1].rstrip("\r").lstrip("﻿").split(",")
+        for name, header in headers.items():
+            for col in dict.fromkeys(header):
+                i = header.index(col)
+                vals = [_na(r[3][i]) if i < len(r[3]) else None for r in recs if r[0] == name and name not in rejected]
+                vals = [v for v in vals if v is not None]
+                if not vals:
+                    kind = "string"
+                elif all(re.fullmatch(r"[+-]?[0-9]+", v) for v in vals):
+                    kind = "bigint"
+                elif all(_number(v) for v in vals):
+                    kind = "double"
+                elif all(v in ("True", "TRUE", "true", "False", "FALSE", "false") for v in vals):
+                    kind = "boolean"
+                else:
+                    kind = "string"
+                want.append((name, col, kind))
+    got = [tuple(r) for r in queries.csv_infer_types(spark, folder).collect()]
+    assert rows_equal(got, want) is None, rows_equal(got, want)
