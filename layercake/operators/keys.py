@@ -43,7 +43,14 @@ def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
     added, names = {}, []
     for i, k in enumerate(keys):
         t = types[k]
-        zero = F.lit("") if t == "string" else F.lit(False) if t == "boolean" else F.lit(0).cast(t)
+        if t == "string":
+            zero = F.lit("")
+        elif t == "boolean":
+            zero = F.lit(False)
+        elif t in ("date", "timestamp", "timestamp_ntz"):
+            zero = F.lit("1970-01-01").cast(t)
+        else:
+            zero = F.lit(0).cast(t)
         added[f"__kn{i}"] = F.col(k).isNull()
         added[f"__kv{i}"] = F.coalesce(F.col(k), zero)
         names += [f"__kn{i}", f"__kv{i}"]

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.operators.keys import rows_not_in
 from layercake.plans.daily import apply_load, merge_silver, Names
 from layercake.plans.layers import clean_emissions
 from layercake.sources.landing import LOAD_DATE, SCORE_COLUMNS
