@@ -32,6 +32,15 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
     return incoming.join(known, cond, "left_anti")
 
 
+def shares_a_key(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key of ``rows`` occurs in ``existing`` (NULL keys match); reads keys only."""
+    renamed = [f"__known_{i}" for i in range(len(keys))]
+    known = existing.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    probe = rows.select(*keys).distinct()
+    hit = probe.join(known, null_safe_match(probe, known, list(zip(keys, renamed))), "left_semi")
+    return hit.limit(1).count() > 0
+
+
 def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add, per key, a NULL flag and the value with NULL replaced by a typed zero.
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.keys import first_load_rows, new_rows, rows_not_in
+from layercake.operators.keys import first_load_rows, new_rows, rows_not_in, shares_a_key
 from layercake.plans.layers import clean_emissions, gold_tables, silver_emissions, silver_vehicles
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
@@ -151,13 +151,18 @@ def rebuild_silver(store: TableStore, names: Names, emissions: bool) -> int:
 def merge_silver(store: TableStore, names: Names, delta: DataFrame, emissions: bool) -> int:
     """Add to silver the distinct rows of a load's appended bronze rows that silver lacks.
 
-    A failed merge (a fractional score) commits nothing and leaves silver as it was.
+    Appended rows carry ids no earlier load brought, so silver usually holds none of them: a
+    key-only probe of silver checks that, and then the rows are appended without reading silver
+    further. Only when some id is already present (a load split over several runs) are the rows
+    compared whole. A failed merge (a fractional score) commits nothing and leaves silver as it was.
     """
     rows = clean_emissions(delta.distinct()) if emissions else delta.distinct()
     if store.current(names.silver) is None:
         return store.create(names.silver, rows) or 0
-    fresh = rows_not_in(rows, store.read(names.silver), rows.columns)
-    return store.append(names.silver, fresh)
+    silver = store.read(names.silver)
+    if not shares_a_key(delta, silver, ["id"]):
+        return store.append(names.silver, rows)
+    return store.append(names.silver, rows_not_in(rows, silver, rows.columns))
 
 
 def run_branch(landing: Landing, dataset: str, store: TableStore, names: Names, keys: Sequence[str] = ("id",)) -> LoadReport:

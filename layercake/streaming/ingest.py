@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.plans.daily import apply_load, merge_silver, Names
+from layercake.operators.keys import shares_a_key
+from layercake.plans.daily import Names, apply_load, merge_silver
 from layercake.plans.layers import clean_emissions
 from layercake.sources.landing import LOAD_DATE, SCORE_COLUMNS
 from layercake.sources.tables import TableStore
@@ -129,10 +130,17 @@ def stream_silver(
 
 
 def upsert(store: TableStore, table: str, rows: DataFrame, key: str) -> int:
-    """Replace the rows of ``table`` whose key occurs in ``rows``, as one new version."""
+    """Replace the rows of ``table`` whose key occurs in ``rows``, as one new version.
+
+    When no key of ``rows`` is in the table yet (the usual case: a load brings new ids), a
+    key-only probe shows it and the rows are appended; otherwise the table is rewritten.
+    """
     if store.current(table) is None:
         return store.create(table, rows) or 0
-    kept = store.read(table).join(rows.select(key), key, "left_anti")
+    current = store.read(table)
+    if not shares_a_key(rows, current, [key]):
+        return store.append(table, rows)
+    kept = current.join(rows.select(key), key, "left_anti")
     return store.replace(table, kept.unionByName(rows))
 
 
