@@ -255,7 +255,7 @@ def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Make texts that differ only in case or surrounding white space, with their silver rows."""
     v = silver_vehicles(Landing(spark, folder)).filter(F.col("make").isNotNull())
     per_make = v.groupBy("make").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "folded", F.lower(F.regexp_replace("make", r"^\s+|\s+$", ""))
+        "folded", F.lower(F.regexp_replace("make", r"(?U)^\s+|\s+$", ""))
     )
     variants = per_make.groupBy("folded").agg(F.count(F.lit(1)).alias("__texts")).filter("__texts >= 2")
     return per_make.join(variants.select("folded"), "folded", "left_semi").select("folded", "make", "rows")
