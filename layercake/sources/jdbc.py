@@ -11,25 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_by_id_ranges(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    column: str,
-    lower: int,
-    upper: int,
-    partitions: int,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read ``table`` in ``partitions`` parallel ranges of ``column`` between ``lower`` and ``upper``.
+def id_range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
+    """WHERE clauses splitting a table into ``partitions`` ranges of ``column`` plus its NULLs.
 
-    The first and last ranges are open-ended, so values outside the bounds are still read; a
-    separate ``IS NULL`` predicate reads the NULL ids.
+    The first range is open below and the last open above, so every non-NULL value falls in
+    exactly one range whatever the bounds; the last clause reads the NULLs.
     """
-    props = dict(properties or {})
     quoted = f'"{column}"'
-    step = max(1, (upper - lower + partitions) // partitions)
-    bounds = [lower + i * step for i in range(1, partitions)]
+    if partitions <= 1 or upper <= lower:
+        return [f"{quoted} IS NOT NULL", f"{quoted} IS NULL"]
+    step = max(1, -(-(upper - lower) // partitions))
+    bounds = sorted({lower + i * step for i in range(1, partitions) if lower + i * step < upper})
     predicates = []
     prev = None
     for b in bounds:
@@ -37,7 +29,22 @@ def read_by_id_ranges(
         prev = b
     predicates.append(f"{quoted} >= {prev}" if prev is not None else f"{quoted} IS NOT NULL")
     predicates.append(f"{quoted} IS NULL")
-    return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    return predicates
+
+
+def read_by_id_ranges(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read ``table`` in parallel ranges of ``column`` (one task each) plus one task for NULLs."""
+    predicates = id_range_predicates(column, lower, upper, partitions)
+    return spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
