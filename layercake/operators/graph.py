@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake.session import ensure_checkpoint_dir
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
     """Label every ``left`` vertex with the smallest ``left`` value of its connected component.
@@ -17,6 +19,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     and lets a lost executor resume from the last round. Rounds are bounded by the component
     diameter; the loop stops when no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
     for _ in range(max_rounds):

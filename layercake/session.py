@@ -26,6 +26,12 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder: the cluster's, or our scratch one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/layercake/{name}-{uuid.uuid4().hex[:12]}"
