@@ -1,11 +1,12 @@
 """The daily run: incremental bronze loads, silver rebuilds or merges, and the gold publish.
 
-Each load (one dataset's files of one UTC arrival day) is applied on its own: the first load
-creates bronze, and each later load appends the rows whose key no earlier load brought. Progress
-is recorded in bronze's commit log together with the appended rows, so a stopped run resumes
-with the first load not done, and a load is never applied twice or in part. Silver is rebuilt
-from the finished bronze (or merged load by load), and gold is published as one version of
-three tables once both branches have succeeded.
+A load is one dataset's files of one UTC arrival day. The first load creates bronze, and each
+later load appends the rows whose key no earlier load brought. A daily run applies its one new
+load; a backlog of several pending loads is applied in one job with the same result
+(:func:`catch_up`). Progress is recorded in bronze's commit log together with the appended rows,
+so a stopped run resumes with the first load not done, and a load is never applied twice or in
+part. Silver is rebuilt from the finished bronze (or merged load by load), and gold is published
+as one version of three tables once both branches have succeeded.
 """
 
 from __future__ import annotations
