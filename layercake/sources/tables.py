@@ -260,6 +260,18 @@ class TableStore:
             raise
         return counts
 
+    def compact(self, table: str) -> int:
+        """Rewrite a table's many parts as one, keeping its metadata (such as the loads done).
+
+        The compacted part carries no load tag, which reads as "earlier than any load", so later
+        loads still see its keys as known. Readers switch to the compacted version in one step.
+        """
+        cur = self.current(table)
+        if cur is None:
+            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
+        meta = {k: v for k, v in cur[1].get("meta", {}).items() if k != "rows"}
+        return self.replace(table, self.read(table), meta=meta)
+
     def record(self, table: str, meta: dict) -> None:
         """Commit metadata only (for example a load that added no rows) as a new version."""
         base = self.current(table)

@@ -35,3 +35,21 @@ def test_upsert_appends_or_rewrites(spark):
     upsert(store, "m", spark.createDataFrame([(2, 5.0)], "id bigint, v double"), "id")
     got = sorted(tuple(r) for r in store.read("m").collect())
     assert got == [(1, 1.0), (2, 5.0), (3, 3.0)]
+
+
+def test_compaction_keeps_rows_and_progress(spark, small):
+    from layercake.sources.landing import VEHICLES, Landing
+
+    landing = Landing(spark, small)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"))
+    daily.ingest(landing, VEHICLES, store, "bronze", max_loads=2)
+    before = [tuple(r) for r in store.read("bronze").collect()]
+    done = store.meta("bronze")["loads_done"]
+    store.compact("bronze")
+    assert len(store.current("bronze")[1]["tables"]["bronze"]["parts"]) == 1
+    assert store.meta("bronze")["loads_done"] == done
+    assert rows_equal([tuple(r) for r in store.read("bronze").collect()], before) is None
+    daily.ingest(landing, VEHICLES, store, "bronze", one_job_backlog=False)
+    reference = TableStore(spark, tempfile.mkdtemp(prefix="compact-ref-"))
+    daily.ingest(landing, VEHICLES, reference, "bronze")
+    assert rows_equal([tuple(r) for r in store.read("bronze").collect()], [tuple(r) for r in reference.read("bronze").collect()]) is None
