@@ -11,7 +11,6 @@ as one version of three tables once both branches have succeeded.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -359,8 +358,3 @@ def silver_vehicles_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def silver_emissions_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Silver emissions maintained by merging each load's appended bronze rows, with the casts."""
     return _incremental_silver(spark, folder, EMISSIONS, EMISSION_TABLES, "silver-emissions-incremental")
-
-
-def loads_of(report: LoadReport) -> list[tuple[dt.date, int]]:
-    """A report's appended rows per load as (date, rows) pairs in load order."""
-    return [(dt.date.fromisoformat(k), v) for k, v in sorted(report.appended.items())]
