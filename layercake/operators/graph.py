@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph by min-label propagation on DataFrames."""
+"""Connected components of a bipartite graph, in a logarithmic number of Spark rounds."""
 
 from __future__ import annotations
 
@@ -8,30 +8,60 @@ from pyspark.sql import functions as F
 from layercake.session import ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        e.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _undirected(e: DataFrame) -> DataFrame:
+    return e.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node of its neighbourhood."""
+    both = _both_ways(e)
+    smallest = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    linked = both.filter(F.col("v") > F.col("u")).join(smallest, "u")
+    return _undirected(linked.select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of them."""
+    smaller = _both_ways(e).filter(F.col("v") < F.col("u"))
+    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    linked = smaller.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _undirected(linked.unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
     """Label every ``left`` vertex with the smallest ``left`` value of its connected component.
 
     ``edges`` holds (left, right) pairs; two left vertices are connected when they share a right
-    vertex, directly or through others. Each round sends the smallest label across each edge
-    twice (left -> right -> left) with grouped minimums, which Spark aggregates partially, so a
-    right vertex shared by a large share of all edges costs one row per map task. The labels are
-    checkpointed every round to the cluster's checkpoint folder, which cuts the growing lineage
-    and lets a lost executor resume from the last round. Rounds are bounded by the component
-    diameter; the loop stops when no label changes.
+    vertex, directly or through others. Each right vertex first becomes a star: its left
+    vertices link to its smallest one (a grouped minimum joined back, so the edge count stays
+    linear and a right vertex shared by a large share of all edges never emits all pairs). The
+    left-vertex graph is then reduced by alternating large-star and small-star steps (Kiveris
+    et al., "Connected Components in MapReduce and Beyond", 2014), which turn every component
+    into a star around its smallest vertex in a logarithmic number of rounds, where plain
+    min-label propagation needs one round per hop of the longest path. Edges are checkpointed
+    every round to the cluster's checkpoint folder, cutting the lineage and letting a lost
+    executor resume from the last round; the loop ends when a round changes no edge.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
+    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    hub = pairs.groupBy("r").agg(F.min("l").alias("h"))
+    e = _undirected(pairs.join(hub, "r").select(F.col("l").alias("a"), F.col("h").alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        right_min = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        left_min = pairs.join(right_min, "r").groupBy("l").agg(F.min("label").alias("candidate"))
-        updated = (
-            labels.join(left_min, "l", "left")
-            .select("l", F.least("label", F.coalesce("candidate", "label")).alias("label"), (F.col("candidate") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("moved")).limit(1).count()
-        labels = updated.select("l", "label")
+        nxt = _small_star(_large_star(e)).checkpoint()
+        changed = nxt.subtract(e).limit(1).count() + e.subtract(nxt).limit(1).count()
+        e = nxt
         if changed == 0:
             break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("group_id"))
+    centre = e.groupBy("a").agg(F.min("b").alias("g"))
+    nodes = pairs.select(F.col("l").alias("u")).distinct()
+    return nodes.join(centre, nodes["u"] == centre["a"], "left").select(
+        F.col("u").alias(left), F.coalesce("g", "u").alias("group_id")
+    )

@@ -91,7 +91,9 @@ def test_null_profile(spark, medium):
             assert got[(table, c)] == (n, nulls)
 
 
-def test_engine_family_groups_union_find(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_engine_family_groups_union_find(spark, request, which):
+    small = request.getfixturevalue(which)
     e = silver_emissions(Landing(spark, small)).filter(F.col("id").isNotNull() & F.col("efid").isNotNull())
     parent = {}
 
@@ -136,3 +138,15 @@ def test_segments_assign_each_row_to_its_nearest_centre(spark, small):
 @pytest.mark.parametrize("query", [models.vehicle_clusters, models.co2_from_specs, models.smog_score_from_specs])
 def test_model_queries_run(spark, small, query):
     assert query(spark, small).count() >= 0
+
+
+def test_components_of_a_long_chain(spark):
+    from layercake.operators.graph import bipartite_components
+
+    # made-up chain: id i shares family i with id i+1, so one component 600 hops long,
+    # plus a separate pair and a lone id
+    n = 300
+    rows = [(i, f"f{i}") for i in range(n)] + [(i + 1, f"f{i}") for i in range(n)] + [(1000, "x"), (1001, "x"), (2000, "y")]
+    edges = spark.createDataFrame(rows, "id bigint, efid string")
+    got = {r.id: r.group_id for r in bipartite_components(edges, "id", "efid").collect()}
+    assert got == {**{i: 0 for i in range(n + 1)}, 1000: 1000, 1001: 1000, 2000: 2000}
