@@ -254,3 +254,11 @@ def test_infer_types_brute_force(spark, request, which):
                 want.append((name, col, kind))
     got = [tuple(r) for r in queries.csv_infer_types(spark, folder).collect()]
     assert rows_equal(got, want) is None, rows_equal(got, want)
+
+
+def test_copied_lines_are_read_once(spark, medium):
+    lines = Landing(spark, medium).lines()
+    doubled = lines.unionByName(lines.filter("line_no % 2 = 0"))
+    once = [tuple(r) for r in inbox.scan(lines, "vehicles").rows.collect()]
+    twice = [tuple(r) for r in inbox.scan(doubled, "vehicles").rows.collect()]
+    assert rows_equal(twice, once) is None
