@@ -105,14 +105,31 @@ def distinct_first_load_rows(
 
 def later_load_rows(rows: DataFrame, keys: Sequence[str], load_col: str = "load_date") -> DataFrame:
     """The complement of :func:`first_load_rows`: rows rejected because an earlier load held the key."""
+    return split_by_first_load(rows, keys, load_col)[1]
+
+
+def split_by_first_load(
+    rows: DataFrame, keys: Sequence[str], load_col: str = "load_date"
+) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected): rows of the first load holding their key, and the rows of later loads.
+
+    Both halves probe the same first-load table, so a plan using both computes it once (the
+    planner reuses the identical exchange).
+    """
     keyed, key_cols = null_safe_keys(rows, keys)
     first = _first_loads(keyed, key_cols, load_col)
-    cond = [keyed[c] == first[f"{c}_f"] for c in key_cols] + [keyed[load_col] > first["__first_load"]]
-    return keyed.join(first, cond, "left_semi").drop(*key_cols)
+    same = [keyed[c] == first[f"{c}_f"] for c in key_cols]
+    kept = keyed.join(first, same + [keyed[load_col] == first["__first_load"]], "left_semi").drop(*key_cols)
+    rejected = keyed.join(first, same + [keyed[load_col] > first["__first_load"]], "left_semi").drop(*key_cols)
+    return kept, rejected
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``rows`` equal (NULL-safe, on ``columns``) to no row of ``other``."""
+    """Rows of ``rows`` equal (NULL-safe, on ``columns``) to no row of ``other``.
+
+    The anti-join is keyed on every column, so equal rows meet in one partition and a key shared
+    by many different rows never pairs them up; repeats in ``other`` need no removal first.
+    """
     renamed = [f"__o_{i}" for i in range(len(columns))]
-    o = other.select(*[F.col(c).alias(r) for c, r in zip(columns, renamed)]).distinct()
+    o = other.select(*[F.col(c).alias(r) for c, r in zip(columns, renamed)])
     return rows.join(o, null_safe_match(rows, o, list(zip(columns, renamed))), "left_anti")

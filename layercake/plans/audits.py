@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.casts import text_date
-from layercake.operators.keys import first_load_rows, later_load_rows, rows_not_in
+from layercake.operators.keys import first_load_rows, rows_not_in, split_by_first_load
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
 
 DATASETS = (VEHICLES, EMISSIONS)
@@ -119,10 +119,9 @@ def rejected_vehicle_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle rows dropped by first-load-wins although they differ from every bronze row of their id."""
     landing = Landing(spark, folder)
     cols = landing.columns(VEHICLES)
-    rows = landing.rows_with_load(VEHICLES)
-    bronze = first_load_rows(rows, ["id"]).select(*cols)
-    rejected = later_load_rows(rows, ["id"]).filter(F.col("id").isNotNull())
-    changed = rows_not_in(rejected, bronze.filter(F.col("id").isNotNull()), cols)
+    kept, rejected = split_by_first_load(landing.rows_with_load(VEHICLES), ["id"])
+    bronze = kept.select(*cols).filter(F.col("id").isNotNull())
+    changed = rows_not_in(rejected.filter(F.col("id").isNotNull()), bronze, cols)
     return changed.select("file_id", "id", "modifiedOn", "co2", "barrels08", "comb08")
 
 
@@ -130,10 +129,9 @@ def rejected_emission_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle id, emission rows lost to first-load-wins that bronze does not hold."""
     landing = Landing(spark, folder)
     cols = landing.columns(EMISSIONS)
-    rows = landing.rows_with_load(EMISSIONS)
-    bronze = first_load_rows(rows, ["id"]).select(*cols)
-    rejected = later_load_rows(rows, ["id"]).filter(F.col("id").isNotNull())
-    lost = rows_not_in(rejected, bronze.filter(F.col("id").isNotNull()), cols)
+    kept, rejected = split_by_first_load(landing.rows_with_load(EMISSIONS), ["id"])
+    bronze = kept.select(*cols).filter(F.col("id").isNotNull())
+    lost = rows_not_in(rejected.filter(F.col("id").isNotNull()), bronze, cols)
     return lost.groupBy("id").agg(
         F.count(F.lit(1)).alias("lost_rows"), F.countDistinct("efid").alias("lost_families")
     )
