@@ -2,8 +2,10 @@
 
 A *load* is every file of one dataset whose ``arrived_at`` falls on one UTC calendar day; loads
 apply in ascending day. The file manifest (``extract_files``) is one row per delivered file, so
-it stays small next to the rows; joining it to the rows lets the planner broadcast it only when
-its measured size is under the broadcast threshold, and shuffle otherwise.
+it stays small next to the rows. Attaching the load day to each row is a join with the manifest;
+the manifest side is counted first and broadcast only when its rows times their width fit
+``BROADCAST_LIMIT_BYTES``, so the extract rows are never shuffled for it. Beyond the limit the
+join is an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ VEHICLE_MEASURES = ["co2", "barrels08"]
 
 LOAD_DATE = "load_date"
 
+#: largest manifest projection broadcast to every executor (bytes, as rows x estimated row width)
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+#: generous width of one broadcast manifest row (file_id, load date, arrival time, hash overhead)
+MANIFEST_ROW_BYTES = 64
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table ``<folder>/<name>.parquet`` with its stored schema."""
@@ -70,12 +77,22 @@ class Landing:
         """The provider's columns of a dataset, in stored order, without ``file_id``."""
         return [c for c in self.extracts(dataset).columns if c != "file_id"]
 
+    def manifest_rows(self, dataset: str | None = None) -> int:
+        """Number of delivered files of a dataset (counted once per handle)."""
+        key = f"__count_{dataset}"
+        if key not in self._tables:
+            self._tables[key] = self.files(dataset).count()
+        return self._tables[key]
+
     def rows_with_load(self, dataset: str, extra: tuple[str, ...] = ()) -> DataFrame:
         """Each extract row with ``file_id`` and the load date of the file it came in.
 
-        Rows of a file missing from the manifest belong to no load and are left out.
+        Rows of a file missing from the manifest belong to no load and are left out. The
+        manifest side is broadcast when its checked size fits the limit.
         """
         files = self.files(dataset).select("file_id", LOAD_DATE, *extra)
+        if self.manifest_rows(dataset) * MANIFEST_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+            files = F.broadcast(files)
         return self.extracts(dataset).join(files, "file_id", "inner")
 
     def lines(self) -> DataFrame:

@@ -50,3 +50,17 @@ def test_group_key_filter_reaches_the_scan(spark, small):
 def test_measures_scan_prunes_columns(spark, small):
     plan = _plan(reports.approx_frequent_ids(spark, small))
     assert "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_manifest_broadcast_only_within_its_checked_size(spark, small, monkeypatch):
+    from layercake.sources import landing as landing_module
+
+    plan = _plan(Landing(spark, small).rows_with_load("vehicles"))
+    assert "BroadcastHashJoin" in plan
+    monkeypatch.setattr(landing_module, "BROADCAST_LIMIT_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Landing(spark, small).rows_with_load("vehicles"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
