@@ -27,7 +27,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from layercake.operators.align import SchemaMismatch, align_to_schema
 
@@ -227,27 +227,38 @@ class TableStore:
         """Append ``df`` as one part per value of ``column`` (dropped from the rows), in one write and one commit.
 
         ``values`` lists the loads in order (a bounded list: days or file names); each part's
-        metadata records its load as text. Creates the table when it does not exist (with
-        ``schema``, or the rows' own). Returns the rows written per value; values without rows
-        get no part. Counting happens during the write.
+        metadata records its load as text. A row finds its part through a broadcast join with
+        that list (its size is known on the driver), and the rows per part are counted from the
+        written files, so the cost per row does not grow with the number of loads. Creates the
+        table when it does not exist (with ``schema``, or the rows' own). Returns the rows
+        written per value; values without rows get no part.
         """
         base = self.current(table)
         stored = schema if base is None else StructType.fromJson(base[1]["tables"][table]["schema"])
         aligned = align_to_schema(df, stored, keep=(column,)) if stored is not None else df
         stored = aligned.drop(column).schema
         labels = [v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values]
-        index = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(column)).cast("int")
+        key_type = dict(aligned.dtypes)[column]
+        index = self.spark.createDataFrame(
+            [(v, i + 1) for i, v in enumerate(values)], f"`{column}` {key_type}, __load int"
+        )
+        out = aligned.join(F.broadcast(index), column).drop(column)
         name = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{table}/{name}"
-        obs = Observation(f"rows_{name}")
-        metrics = [F.count(F.when(F.col("__load") == i + 1, 1)).alias(f"v{i}") for i in range(len(values))]
-        out = aligned.withColumn("__load", index).drop(column)
         try:
-            out.observe(obs, *metrics).write.partitionBy("__load").parquet(path)
+            out.write.partitionBy("__load").parquet(path)
+            written = {
+                r["__load"]: r["count"]
+                for r in self.spark.read.schema(StructType(stored.fields + [StructField("__load", IntegerType())]))
+                .parquet(path)
+                .groupBy("__load")
+                .count()
+                .collect()
+            }
         except BaseException:
             self._delete(path)
             raise
-        counts = {labels[i]: int(obs.get[f"v{i}"]) for i in range(len(values))}
+        counts = {labels[i]: int(written.get(i + 1, 0)) for i in range(len(values))}
         parts = [] if base is None else list(base[1]["tables"][table]["parts"])
         for i, label in enumerate(labels):
             if counts[label]:
