@@ -9,6 +9,10 @@ its new ids, because known ids are read only from earlier days' parts.
 ``foreachBatch`` may replay an epoch after a failure. Each applied (epoch, load) is recorded in
 the table's commit log together with the rows, so a replayed epoch skips what it already did.
 The bronze table itself is the state: no state store or watermark is needed.
+
+The ``files`` argument of the jobs is called once per micro-batch and should read the manifest
+afresh (a new :class:`~layercake.sources.landing.Landing` handle), so files delivered after the
+stream started are found.
 """
 
 from __future__ import annotations

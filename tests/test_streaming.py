@@ -34,12 +34,12 @@ def test_stream_equals_batch_with_one_file_per_trigger(spark, small):
     _land_each_file(spark, landing, f"{base}/landing")
     store = TableStore(spark, f"{base}/tables")
     schema = landing.extracts(VEHICLES).schema
-    ingest.ingest_arrivals(spark, f"{base}/landing", schema, lambda: landing.files(VEHICLES), store,
+    ingest.ingest_arrivals(spark, f"{base}/landing", schema, lambda: Landing(spark, landing.folder).files(VEHICLES), store,
                            VEHICLE_TABLES.bronze, f"{base}/checkpoint", max_files_per_trigger=1)
     got = [tuple(r) for r in store.read(VEHICLE_TABLES.bronze).collect()]
     assert rows_equal(got, _batch_bronze(landing)) is None
     # a restart over the same landing folder processes nothing again
-    ingest.ingest_arrivals(spark, f"{base}/landing", schema, lambda: landing.files(VEHICLES), store,
+    ingest.ingest_arrivals(spark, f"{base}/landing", schema, lambda: Landing(spark, landing.folder).files(VEHICLES), store,
                            VEHICLE_TABLES.bronze, f"{base}/checkpoint")
     assert store.read(VEHICLE_TABLES.bronze).count() == len(got)
 
@@ -50,7 +50,7 @@ def test_stream_silver_on_the_fixture(spark):
     base = tempfile.mkdtemp(prefix="stream-silver-")
     _land_each_file(spark, landing, f"{base}/landing")
     store = TableStore(spark, f"{base}/tables")
-    ingest.stream_silver(spark, f"{base}/landing", landing.extracts(VEHICLES).schema, lambda: landing.files(VEHICLES),
+    ingest.stream_silver(spark, f"{base}/landing", landing.extracts(VEHICLES).schema, lambda: Landing(spark, landing.folder).files(VEHICLES),
                          store, VEHICLE_TABLES, f"{base}/checkpoint", max_files_per_trigger=1)
     assert store.read(VEHICLE_TABLES.bronze).count() == 12
     assert store.read(VEHICLE_TABLES.silver).count() == 10
