@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from layercake.functions.casts import text_date
 from layercake.operators.keys import first_load_rows, rows_not_in, split_by_first_load
+from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
+from layercake.sources.tables import TableStore
 
 DATASETS = (VEHICLES, EMISSIONS)
 
@@ -137,26 +139,39 @@ def rejected_emission_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame, columns: list[str]) -> DataFrame:
+def latest_versions(rows: DataFrame, columns: list[str], arrived: str = "arrived_at", file_id: str = "file_id") -> DataFrame:
     """One row per id: the newest modifiedOn date wins, then the later arrival, then the larger file.
 
-    This is an upsert rule that ignores stale versions: merging in any order gives the same
-    table, so a current table and a new load merge with the same call. The winner is a grouped
-    max over a struct, aggregated partially before the shuffle.
+    The rule ignores stale versions and gives the same table in any merge order, so a current
+    table and a new load merge with the same call. The winner is a grouped max over a struct,
+    aggregated partially before the shuffle. The result keeps ``arrived`` and ``file_id``.
     """
-    order = F.struct(
-        text_date("modifiedOn").alias("d"), F.col("arrived_at").alias("a"), F.col("file_id").alias("f")
-    )
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*columns), order).alias("__v"))
+    order = F.struct(text_date("modifiedOn").alias("d"), F.col(arrived).alias("a"), F.col(file_id).alias("f"))
+    value = F.struct(*columns, F.col(arrived).alias(arrived), F.col(file_id).alias(file_id))
+    best = rows.groupBy("id").agg(F.max_by(value, order).alias("__v"))
     return best.select("__v.*")
 
 
+def upsert_latest(store: TableStore, table: str, rows: DataFrame, columns: list[str]) -> int:
+    """Merge delivered versions into the id-keyed table, keeping only each id's newest version."""
+    incoming = rows.select(*columns, "arrived_at", "file_id")
+    if store.current(table) is not None:
+        incoming = store.read(table).unionByName(incoming)
+    return store.replace(table, latest_versions(incoming, columns))
+
+
 def latest_vehicle_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per vehicle id from every delivered version."""
+    """One current row per vehicle id, upserted load by load into an id-keyed table."""
     landing = Landing(spark, folder)
     cols = landing.columns(VEHICLES)
     rows = landing.rows_with_load(VEHICLES, extra=("arrived_at",)).filter(F.col("id").isNotNull())
-    return latest_versions(rows, cols)
+    store = TableStore(spark, fresh_path(spark, "latest-versions"))
+    days = landing.load_dates(VEHICLES)
+    if days:
+        upsert_latest(store, "vehicles_current", rows.filter(F.col(LOAD_DATE) == F.lit(days[0])), cols)
+        upsert_latest(store, "vehicles_current", rows.filter(F.col(LOAD_DATE) > F.lit(days[0])), cols)
+        return store.read("vehicles_current").select(*cols)
+    return latest_versions(rows, cols).select(*cols)
 
 
 def vehicle_change_log(spark: SparkSession, folder: str) -> DataFrame:

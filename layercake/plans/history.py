@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from layercake.functions.casts import skip_nan
 from layercake.operators.keys import first_load_rows
 from layercake.plans.layers import clean_emissions
+from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, SCORE_COLUMNS, VEHICLE_MEASURES, VEHICLES, Landing
+from layercake.sources.tables import TableStore
 
 MEASURES = VEHICLE_MEASURES + SCORE_COLUMNS
 
@@ -26,8 +28,14 @@ def _sum_n(c) -> tuple:
 
 
 def daily_gold_history(spark: SparkSession, folder: str) -> DataFrame:
+    """gold_vehicles_emissions as of each load date, kept as one stored snapshot per load date."""
+    store = TableStore(spark, fresh_path(spark, "gold-history"))
+    store.replace("gold_history", gold_history(Landing(spark, folder)), partition_by=("load_date",))
+    return store.read("gold_history")
+
+
+def gold_history(landing: Landing) -> DataFrame:
     """gold_vehicles_emissions as of each load date, one row per (date, make, year)."""
-    landing = Landing(spark, folder)
     v_cols = landing.columns(VEHICLES)
     e_cols = landing.columns(EMISSIONS)
 

@@ -121,17 +121,18 @@ class TableStore:
         if not chosen:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{group or table}/{table}/{p['name']}" for p in chosen]
-        return self.spark.read.schema(schema).parquet(*paths)
+        # partition folders are read back as trailing columns; restore the stored order
+        return self.spark.read.schema(schema).parquet(*paths).select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
 
     # -- writing -------------------------------------------------------------------------------
 
-    def _write_part(self, group: str, table: str, df: DataFrame) -> tuple[str, int]:
+    def _write_part(self, group: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[str, int]:
         """Write ``df`` as a new part; return its name and row count. Nothing is left on failure."""
         name = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{group}/{table}/{name}"
         obs = Observation(f"rows_{name}")
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(path)
         except BaseException:
             self._delete(path)
             raise
@@ -144,16 +145,23 @@ class TableStore:
         self._write_log(group, version, {"tables": merged, "meta": meta})
         return version
 
-    def replace_group(self, group: str, frames: Mapping[str, DataFrame], meta: dict | None = None) -> dict[str, int]:
+    def replace_group(
+        self,
+        group: str,
+        frames: Mapping[str, DataFrame],
+        meta: dict | None = None,
+        partition_by: Mapping[str, tuple[str, ...]] | None = None,
+    ) -> dict[str, int]:
         """Replace several tables of a group together: all become visible in one step, or none.
 
-        Returns the row count written per table.
+        ``partition_by`` names, per table, columns whose values become folders of the part (one
+        folder per value, for example one snapshot per day). Returns the rows written per table.
         """
         base = self.current(group)
         written, counts = {}, {}
         try:
             for table, df in frames.items():
-                name, n = self._write_part(group, table, df)
+                name, n = self._write_part(group, table, df, tuple((partition_by or {}).get(table, ())))
                 written[table] = {"parts": [{"name": name, "rows": n, "meta": {}}], "schema": df.schema.jsonValue()}
                 counts[table] = n
             self._commit(group, base, written, dict(meta or {}, rows=counts))
@@ -164,9 +172,9 @@ class TableStore:
             raise
         return counts
 
-    def replace(self, table: str, df: DataFrame, meta: dict | None = None) -> int:
+    def replace(self, table: str, df: DataFrame, meta: dict | None = None, partition_by: tuple[str, ...] = ()) -> int:
         """Replace a table's rows and schema; readers see the old or the new version, never a mix."""
-        return self.replace_group(table, {table: df}, meta)[table]
+        return self.replace_group(table, {table: df}, meta, {table: partition_by})[table]
 
     def create(self, table: str, df: DataFrame, meta: dict | None = None, part_meta: dict | None = None) -> int | None:
         """Create the table from ``df`` when it has no version yet; return rows written, else None."""

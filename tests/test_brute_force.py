@@ -150,3 +150,25 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(rows, "id bigint, efid string")
     got = {r.id: r.group_id for r in bipartite_components(edges, "id", "efid").collect()}
     assert got == {**{i: 0 for i in range(n + 1)}, 1000: 1000, 1001: 1000, 2000: 2000}
+
+
+def test_stale_version_never_replaces_a_newer_one(spark):
+    import tempfile
+
+    from layercake.plans.audits import upsert_latest
+    from layercake.sources.tables import TableStore
+
+    # made-up versions of vehicle 1: the later delivery carries an older modification date
+    schema = "id bigint, co2 bigint, modifiedOn string, arrived_at timestamp, file_id bigint"
+    import datetime as dt
+
+    newer = (1, 300, "Tue Oct 07 00:00:00 EDT 2025", dt.datetime(2025, 10, 8), 1)
+    stale = (1, 999, "Mon Oct 06 00:00:00 EDT 2025", dt.datetime(2025, 10, 9), 2)
+    same_day_later_file = (2, 5, "Tue Oct 07 00:00:00 EDT 2025", dt.datetime(2025, 10, 9), 4)
+    same_day = (2, 6, "Tue Oct 07 00:00:00 EDT 2025", dt.datetime(2025, 10, 9), 3)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="latest-"))
+    cols = ["id", "co2", "modifiedOn"]
+    upsert_latest(store, "t", spark.createDataFrame([newer, same_day], schema), cols)
+    upsert_latest(store, "t", spark.createDataFrame([stale, same_day_later_file], schema), cols)
+    got = {r.id: r.co2 for r in store.read("t").collect()}
+    assert got == {1: 300, 2: 5}
