@@ -30,7 +30,9 @@ def _sum_n(c) -> tuple:
 def daily_gold_history(spark: SparkSession, folder: str) -> DataFrame:
     """gold_vehicles_emissions as of each load date, kept as one stored snapshot per load date."""
     store = TableStore(spark, fresh_path(spark, "gold-history"))
-    store.replace("gold_history", gold_history(Landing(spark, folder)), partition_by=("load_date",))
+    # a day's snapshot has one row per make and year, so one task per day writes it
+    snapshots = gold_history(Landing(spark, folder)).repartition("load_date")
+    store.replace("gold_history", snapshots, partition_by=("load_date",))
     return store.read("gold_history")
 
 
