@@ -129,10 +129,51 @@ def test_co2_model_beats_the_mean_on_held_out_rows(spark, medium):
 
 
 def test_segments_assign_each_row_to_its_nearest_centre(spark, small):
-    scored = models.segment_vehicles(silver_vehicles(Landing(spark, small)))
-    centres = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert 1 < len(centres) <= models.SEGMENTS
-    assert scored.count() == silver_vehicles(Landing(spark, small)).dropna(subset=["comb08", "barrels08"]).count()
+    vehicles = silver_vehicles(Landing(spark, small))
+    model = models.fit_segments(vehicles)
+    centres = [list(c) for c in model.stages[-1].clusterCenters()]
+    scored = model.transform(models.segment_rows(vehicles)).select("features", "cluster").collect()
+    assert 1 < len({r.cluster for r in scored}) <= models.SEGMENTS
+    for r in scored:
+        x = r.features.toArray()
+        dist = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centres]
+        assert dist[r.cluster] <= min(dist) + 1e-9
+    assert len(scored) == vehicles.dropna(subset=["comb08", "barrels08"]).count()
+
+
+def test_smog_model_beats_the_mean_on_held_out_rows(spark, medium):
+    landing = Landing(spark, medium)
+    rows = models.score_training_rows(silver_vehicles(landing), silver_emissions(landing))
+    rows = rows.filter(F.col("score").isNotNull() & (F.col("score") >= 1))
+    train, test = rows.randomSplit([0.8, 0.2], seed=11)
+    model = models.fit_score_model(train)
+    pred = model.transform(models._numeric(test, models.SPEC_NUMBERS)).select("score", "prediction").collect()
+    mean = sum(r.score for r in train.select("score").collect()) / train.count()
+    model_err = sum((r.score - r.prediction) ** 2 for r in pred)
+    mean_err = sum((r.score - mean) ** 2 for r in pred)
+    # in these tables the rating is independent of every specification, so the best possible
+    # model is the mean: the trees must not fit noise beyond it
+    assert model_err <= 1.02 * mean_err
+
+
+def test_smog_model_learns_a_rating_that_depends_on_the_standard(spark):
+    import random
+
+    rng = random.Random(5)
+    # made-up emission rows whose rating is set by the standard, plus noise in the specs
+    standards = {"T3B30": 9, "T3B70": 6, "B5": 4, "L2": 2}
+    rows = []
+    for i in range(4000):
+        std = rng.choice(list(standards))
+        rows.append((i, std, float(standards[std]), rng.uniform(1, 6), rng.choice([4, 6, 8]), rng.randint(1990, 2025),
+                     rng.choice(["Regular", "Premium"]), rng.choice(["Compact Cars", "Vans"]), rng.choice(["FWD", "4WD"])))
+    df = spark.createDataFrame(
+        rows, "id bigint, standard string, score double, displ double, cylinders bigint, year bigint, fuelType string, VClass string, drive string"
+    )
+    train, test = df.randomSplit([0.8, 0.2], seed=3)
+    model = models.fit_score_model(train)
+    pred = model.transform(models._numeric(test, models.SPEC_NUMBERS)).select("score", "prediction").collect()
+    assert max(abs(r.score - r.prediction) for r in pred) < 0.5
 
 
 @pytest.mark.parametrize("query", [models.vehicle_clusters, models.co2_from_specs, models.smog_score_from_specs])
