@@ -1,5 +1,7 @@
 """Reports over the silver tables: counts, shares, rollups, trends, rankings and percentiles.
 
+Each report is a function of the silver tables (``<name>_from_silver``), so it runs as well over
+stored silver tables as over silver rebuilt from a landing folder (``<name>(spark, folder)``).
 All of them are grouped aggregates or small windows over already aggregated rows. Windows only
 ever run over one row per group (per make and year, per size class, per distinct value), never
 over raw rows, so a make holding a tenth of all vehicles does not make one task hold it.
@@ -30,18 +32,22 @@ def _silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return silver_vehicles(landing), silver_emissions(landing)
 
 
-def make_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+def make_year_counts_from_silver(vehicles: DataFrame) -> DataFrame:
     """Distinct vehicle ids and silver rows per make and model year."""
-    v = silver_vehicles(Landing(spark, folder)).dropna(subset=["make", "year"])
+    v = vehicles.dropna(subset=["make", "year"])
     return v.groupBy("make", "year").agg(
         F.countDistinct("id").alias("vehicles"), F.count(F.lit(1)).alias("rows")
     )
 
 
-def class_year_co2(spark: SparkSession, folder: str) -> DataFrame:
+def make_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vehicle ids and silver rows per make and model year, over silver rebuilt from a landing folder."""
+    return make_year_counts_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def class_year_co2_from_silver(vehicles: DataFrame) -> DataFrame:
     """Row count, mean, min and max of valid CO2 per size class and model year."""
-    v = silver_vehicles(Landing(spark, folder))
-    v = v.filter(valid_co2() & F.col("VClass").isNotNull() & F.col("year").isNotNull())
+    v = vehicles.filter(valid_co2() & F.col("VClass").isNotNull() & F.col("year").isNotNull())
     return v.groupBy("VClass", "year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("co2").alias("mean_co2"),
@@ -50,10 +56,14 @@ def class_year_co2(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fuel_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+def class_year_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, mean, min and max of valid CO2 per size class and model year, over silver rebuilt from a landing folder."""
+    return class_year_co2_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def fuel_type_mix_from_silver(vehicles: DataFrame) -> DataFrame:
     """Share of a year's vehicle ids per fuel type (an id under two fuel types counts in both)."""
-    v = silver_vehicles(Landing(spark, folder))
-    pairs = v.select("year", "fuelType", "id").dropna().distinct()
+    pairs = vehicles.select("year", "fuelType", "id").dropna().distinct()
     per_type = pairs.groupBy("year", "fuelType").agg(F.count(F.lit(1)).alias("vehicles"))
     per_year = pairs.select("year", "id").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("__all"))
     return per_type.join(per_year, "year").select(
@@ -61,15 +71,24 @@ def fuel_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def smog_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def fuel_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a year's vehicle ids per fuel type (an id under two fuel types counts in both), over silver rebuilt from a landing folder."""
+    return fuel_type_mix_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def smog_score_histogram_from_silver(emissions: DataFrame) -> DataFrame:
     """Silver emission rows per sales area and smog score, NULLs kept as their own groups."""
-    e = silver_emissions(Landing(spark, folder))
-    return e.groupBy("salesArea", "score").agg(F.count(F.lit(1)).alias("rows"))
+    return emissions.groupBy("salesArea", "score").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def standard_share(spark: SparkSession, folder: str) -> DataFrame:
+def smog_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver emission rows per sales area and smog score, NULLs kept as their own groups, over silver rebuilt from a landing folder."""
+    return smog_score_histogram_from_silver(silver_emissions(Landing(spark, folder)))
+
+
+def standard_share_from_silver(emissions: DataFrame) -> DataFrame:
     """Vehicles per emission standard and their share of all vehicles with emission rows."""
-    e = silver_emissions(Landing(spark, folder)).filter(F.col("id").isNotNull())
+    e = emissions.filter(F.col("id").isNotNull())
     total = e.select(F.countDistinct("id")).scalar()
     return (
         e.groupBy("standard")
@@ -78,15 +97,25 @@ def standard_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def make_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def standard_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles per emission standard and their share of all vehicles with emission rows, over silver rebuilt from a landing folder."""
+    return standard_share_from_silver(silver_emissions(Landing(spark, folder)))
+
+
+def make_year_rollup_from_silver(vehicles: DataFrame) -> DataFrame:
     """Rows and mean valid CO2 per make and year, per make (year NULL) and overall (both NULL)."""
-    v = silver_vehicles(Landing(spark, folder)).dropna(subset=["make", "year"])
+    v = vehicles.dropna(subset=["make", "year"])
     return v.rollup("make", "year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.when(valid_co2(), F.col("co2"))).alias("mean_co2"),
     )
 
 
+def make_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and mean valid CO2 per make and year, per make (year NULL) and overall (both NULL), over silver rebuilt from a landing folder."""
+    return make_year_rollup_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
 def _make_year_valid_co2(v: DataFrame) -> DataFrame:
     return (
         v.filter(valid_co2() & F.col("make").isNotNull() & F.col("year").isNotNull())
@@ -95,9 +124,9 @@ def _make_year_valid_co2(v: DataFrame) -> DataFrame:
     )
 
 
-def make_co2_trend(spark: SparkSession, folder: str) -> DataFrame:
+def make_co2_trend_from_silver(vehicles: DataFrame) -> DataFrame:
     """Change in a make's mean valid CO2 against its nearest earlier model year with data."""
-    means = _make_year_valid_co2(silver_vehicles(Landing(spark, folder)))
+    means = _make_year_valid_co2(vehicles)
     w = Window.partitionBy("make").orderBy("year")
     return (
         means.withColumn("prev_year", F.lag("year").over(w))
@@ -106,48 +135,82 @@ def make_co2_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lowest_co2_makes(spark: SparkSession, folder: str) -> DataFrame:
+def make_co2_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in a make's mean valid CO2 against its nearest earlier model year with data, over silver rebuilt from a landing folder."""
+    return make_co2_trend_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def lowest_co2_makes_from_silver(vehicles: DataFrame) -> DataFrame:
     """The five makes with the lowest mean valid CO2 per model year; ties share a rank."""
-    means = _make_year_valid_co2(silver_vehicles(Landing(spark, folder)))
+    means = _make_year_valid_co2(vehicles)
     ranked = means.withColumn("rank", F.rank().over(Window.partitionBy("year").orderBy("mean_co2")))
     return ranked.filter(F.col("rank") <= 5).select("year", "make", "mean_co2", "rank")
 
 
-def best_in_class(spark: SparkSession, folder: str) -> DataFrame:
+def lowest_co2_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five makes with the lowest mean valid CO2 per model year; ties share a rank, over silver rebuilt from a landing folder."""
+    return lowest_co2_makes_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def best_in_class_from_silver(vehicles: DataFrame) -> DataFrame:
     """Silver rows with the highest combined MPG of their size class and model year, ties kept.
 
     The maximum is a grouped aggregate joined back on (class, year, value): no window has to
     hold a whole class.
     """
-    v = silver_vehicles(Landing(spark, folder)).dropna(subset=["VClass", "year", "comb08"])
+    v = vehicles.dropna(subset=["VClass", "year", "comb08"])
     best = v.groupBy("VClass", "year").agg(F.max("comb08").alias("comb08"))
     return v.join(best, ["VClass", "year", "comb08"], "left_semi").select(
         "VClass", "year", "id", "make", "model", "comb08"
     )
 
 
-def co2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def best_in_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with the highest combined MPG of their size class and model year, ties kept.
+
+    The maximum is a grouped aggregate joined back on (class, year, value): no window has to
+    hold a whole class.
+    , over silver rebuilt from a landing folder."""
+    return best_in_class_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def co2_percentiles_from_silver(vehicles: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of valid CO2 per model year."""
-    v = silver_vehicles(Landing(spark, folder)).filter(valid_co2() & F.col("year").isNotNull())
+    v = vehicles.filter(valid_co2() & F.col("year").isNotNull())
     return exact_percentiles(v, ["year"], "co2", {"p50": 50, "p90": 90})
 
 
-def approx_co2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def co2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of valid CO2 per model year, over silver rebuilt from a landing folder."""
+    return co2_percentiles_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def approx_co2_percentiles_from_silver(vehicles: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of valid CO2 per model year (rank error 1/10000)."""
-    v = silver_vehicles(Landing(spark, folder)).filter(valid_co2() & F.col("year").isNotNull())
+    v = vehicles.filter(valid_co2() & F.col("year").isNotNull())
     return approx_percentiles(v, ["year"], "co2", {"p50": 50, "p90": 90})
 
 
-def emissions_rows_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+def approx_co2_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of valid CO2 per model year (rank error 1/10000), over silver rebuilt from a landing folder."""
+    return approx_co2_percentiles_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def emissions_rows_per_vehicle_from_silver(emissions: DataFrame) -> DataFrame:
     """How many vehicles have n silver emission rows, for each n."""
-    e = silver_emissions(Landing(spark, folder)).filter(F.col("id").isNotNull())
+    e = emissions.filter(F.col("id").isNotNull())
     per_id = e.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     return per_id.groupBy("n").agg(F.count(F.lit(1)).alias("vehicles"))
 
 
-def electric_share(spark: SparkSession, folder: str) -> DataFrame:
+def emissions_rows_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vehicles have n silver emission rows, for each n, over silver rebuilt from a landing folder."""
+    return emissions_rows_per_vehicle_from_silver(silver_emissions(Landing(spark, folder)))
+
+
+def electric_share_from_silver(vehicles: DataFrame) -> DataFrame:
     """Share of a model year's vehicle ids that have an all-electric (atvType 'EV') row."""
-    v = silver_vehicles(Landing(spark, folder)).filter(F.col("year").isNotNull())
+    v = vehicles.filter(F.col("year").isNotNull())
     out = v.groupBy("year").agg(
         F.countDistinct("id").alias("vehicles"),
         F.countDistinct(F.when(F.col("atvType") == "EV", F.col("id"))).alias("electric"),
@@ -155,26 +218,41 @@ def electric_share(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("share", F.try_divide(F.col("electric"), F.col("vehicles")))
 
 
-def area_score_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def electric_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a model year's vehicle ids that have an all-electric (atvType 'EV') row, over silver rebuilt from a landing folder."""
+    return electric_share_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
+def area_score_pivot_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """Mean smog rating per make, one column per sales area."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     pairs = v.select("id", "make").dropna().distinct()
     joined = pairs.join(e.select("id", "salesArea", "score"), "id")
     pivot = joined.groupBy("make").pivot("salesArea", SALES_AREAS).agg(F.avg("score"))
     return pivot.select("make", *[F.col(str(a)).alias(f"area_{a}") for a in SALES_AREAS])
 
 
-def vehicle_emissions_detail(spark: SparkSession, folder: str) -> DataFrame:
+def area_score_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean smog rating per make, one column per sales area, over silver rebuilt from a landing folder."""
+    return area_score_pivot_from_silver(*_silver(spark, folder))
+
+
+def vehicle_emissions_detail_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """Each silver vehicle row joined to each silver emission row of its id (unmatched kept once)."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     return v.select("id", "make", "year", "co2").join(
         e.select("id", "efid", "salesArea", "score", "standard"), "id", "left"
     )
 
 
-def standard_co2(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_emissions_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silver vehicle row joined to each silver emission row of its id (unmatched kept once), over silver rebuilt from a landing folder."""
+    return vehicle_emissions_detail_from_silver(*_silver(spark, folder))
+
+
+def standard_co2_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """Vehicles and mean valid CO2 per emission standard they are certified to."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     pairs = e.filter(F.col("id").isNotNull()).select("id", "standard").distinct()
     joined = pairs.join(v.filter(valid_co2()).select("id", "co2"), "id")
     return joined.groupBy("standard").agg(
@@ -182,9 +260,14 @@ def standard_co2(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def flat_score_means(spark: SparkSession, folder: str) -> DataFrame:
+def standard_co2(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles and mean valid CO2 per emission standard they are certified to, over silver rebuilt from a landing folder."""
+    return standard_co2_from_silver(*_silver(spark, folder))
+
+
+def flat_score_means_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """Per make and year, score means over all joined emission rows (vehicles weighted by rows)."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     pairs = v.select("id", "make", "year").dropna().distinct()
     joined = pairs.join(e.select("id", "score", "scoreAlt", "smartwayScore"), "id")
     return joined.groupBy("make", "year").agg(
@@ -195,16 +278,30 @@ def flat_score_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_models(spark: SparkSession, folder: str) -> DataFrame:
+def flat_score_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per make and year, score means over all joined emission rows (vehicles weighted by rows), over silver rebuilt from a landing folder."""
+    return flat_score_means_from_silver(*_silver(spark, folder))
+
+
+def approx_distinct_models_from_silver(vehicles: DataFrame) -> DataFrame:
     """Approximate distinct model names per make, from mergeable HLL sketches.
 
     The sketch (lgConfigK 12, about 1.6% standard error) keeps an exact list of values while a
     make has few models, so small counts come out exact; it is built per partition and merged.
     """
-    v = silver_vehicles(Landing(spark, folder)).dropna(subset=["make", "model"])
+    v = vehicles.dropna(subset=["make", "model"])
     return v.groupBy("make").agg(F.hll_sketch_estimate(F.hll_sketch_agg("model", 12)).alias("models"))
 
 
+def approx_distinct_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct model names per make, from mergeable HLL sketches.
+
+    The sketch (lgConfigK 12, about 1.6% standard error) keeps an exact list of values while a
+    make has few models, so small counts come out exact; it is built per partition and merged.
+    , over silver rebuilt from a landing folder."""
+    return approx_distinct_models_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
 def approx_frequent_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle ids carrying at least 1% of all raw emission rows, with their row counts.
 
@@ -217,20 +314,30 @@ def approx_frequent_ids(spark: SparkSession, folder: str) -> DataFrame:
     return per_id.filter(F.col("rows") >= total * F.lit(0.01))
 
 
-def orphan_emissions(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_emissions_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """Vehicle ids with silver emission rows but no silver vehicle row, with their row counts."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     per_id = e.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     return per_id.join(v.select("id").filter(F.col("id").isNotNull()), "id", "left_anti")
 
 
-def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle ids with silver emission rows but no silver vehicle row, with their row counts, over silver rebuilt from a landing folder."""
+    return orphan_emissions_from_silver(*_silver(spark, folder))
+
+
+def conflicting_versions_from_silver(vehicles: DataFrame) -> DataFrame:
     """Vehicle ids with two or more distinct silver rows."""
-    v = silver_vehicles(Landing(spark, folder)).filter(F.col("id").isNotNull())
+    v = vehicles.filter(F.col("id").isNotNull())
     per_id = v.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     return per_id.filter(F.col("versions") >= 2)
 
 
+def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle ids with two or more distinct silver rows, over silver rebuilt from a landing folder."""
+    return conflicting_versions_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
 def _sentinels(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
@@ -243,17 +350,22 @@ def _sentinels(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     ).select("table_name", "column_name", "rows", "minus_one", "nulls")
 
 
-def sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
+def sentinel_counts_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
     """-1 'not available' values and NULLs in the silver measures gold averages or reports."""
-    v, e = _silver(spark, folder)
+    v, e = vehicles, emissions
     return _sentinels(v, "silver_vehicles", ["co2", "feScore", "ghgScore"]).unionByName(
         _sentinels(e, "silver_emissions", ["score", "scoreAlt", "smartwayScore"])
     )
 
 
-def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """-1 'not available' values and NULLs in the silver measures gold averages or reports, over silver rebuilt from a landing folder."""
+    return sentinel_counts_from_silver(*_silver(spark, folder))
+
+
+def make_name_variants_from_silver(vehicles: DataFrame) -> DataFrame:
     """Make texts that differ only in case or surrounding white space, with their silver rows."""
-    v = silver_vehicles(Landing(spark, folder)).filter(F.col("make").isNotNull())
+    v = vehicles.filter(F.col("make").isNotNull())
     per_make = v.groupBy("make").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "folded", F.lower(F.regexp_replace("make", r"(?U)^\s+|\s+$", ""))
     )
@@ -261,6 +373,11 @@ def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return per_make.join(variants.select("folded"), "folded", "left_semi").select("folded", "make", "rows")
 
 
+def make_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Make texts that differ only in case or surrounding white space, with their silver rows, over silver rebuilt from a landing folder."""
+    return make_name_variants_from_silver(silver_vehicles(Landing(spark, folder)))
+
+
 def _null_counts(df: DataFrame, table: str) -> DataFrame:
     cols = df.columns
     one = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}") for i, c in enumerate(cols)])
