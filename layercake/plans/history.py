@@ -22,6 +22,12 @@ from layercake.sources.tables import TableStore
 MEASURES = VEHICLE_MEASURES + SCORE_COLUMNS
 
 
+def _distinct_with_load(landing: Landing, dataset: str, columns: list[str]) -> DataFrame:
+    kept = first_load_rows(landing.rows_with_load(dataset), ["id"], keep_keys=True)
+    key_cols = [c for c in kept.columns if c.startswith("__kn") or c.startswith("__kv")]
+    return kept.select(*columns, *key_cols, LOAD_DATE).distinct().select(*columns, LOAD_DATE)
+
+
 def _sum_n(c) -> tuple:
     v = skip_nan(c)
     return F.coalesce(v, F.lit(0.0)), F.when(v.isNotNull(), 1).otherwise(0)
@@ -41,15 +47,15 @@ def gold_history(landing: Landing) -> DataFrame:
     v_cols = landing.columns(VEHICLES)
     e_cols = landing.columns(EMISSIONS)
 
-    bronze_v = first_load_rows(landing.rows_with_load(VEHICLES), ["id"])
+    # all copies of a row share its id and so its load: the distinct rows, grouped with the key
+    # and load columns, reuse the first-load join's partitioning, and the load day is the day
+    # the row first appears in silver
     silver_v = (
-        bronze_v.groupBy(*v_cols)
-        .agg(F.min(LOAD_DATE).alias("since"))
-        .select("id", "make", "year", *VEHICLE_MEASURES, "since")
+        _distinct_with_load(landing, VEHICLES, v_cols)
+        .select("id", "make", "year", *VEHICLE_MEASURES, F.col(LOAD_DATE).alias("since"))
         .dropna(subset=["make", "year"])
     )
-    bronze_e = first_load_rows(landing.rows_with_load(EMISSIONS), ["id"])
-    silver_e = clean_emissions(bronze_e.select(*e_cols, LOAD_DATE).distinct())
+    silver_e = clean_emissions(_distinct_with_load(landing, EMISSIONS, e_cols))
     means = silver_e.filter(F.col("id").isNotNull()).groupBy("id").agg(
         F.min(LOAD_DATE).alias("scored_since"), *[F.avg(skip_nan(c)).alias(c) for c in SCORE_COLUMNS]
     )
