@@ -209,11 +209,16 @@ def emissions_rows_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def electric_share_from_silver(vehicles: DataFrame) -> DataFrame:
-    """Share of a model year's vehicle ids that have an all-electric (atvType 'EV') row."""
+    """Share of a model year's vehicle ids that have an all-electric (atvType 'EV') row.
+
+    Aggregated per (year, id) first and then per year, which counts distinct ids without the
+    row duplication Spark uses for two different distinct counts in one aggregate.
+    """
     v = vehicles.filter(F.col("year").isNotNull())
-    out = v.groupBy("year").agg(
-        F.countDistinct("id").alias("vehicles"),
-        F.countDistinct(F.when(F.col("atvType") == "EV", F.col("id"))).alias("electric"),
+    per_id = v.groupBy("year", "id").agg(F.max(F.coalesce(F.col("atvType") == "EV", F.lit(False))).alias("ev"))
+    out = per_id.groupBy("year").agg(
+        F.count("id").alias("vehicles"),
+        F.count(F.when(F.col("ev") & F.col("id").isNotNull(), 1)).alias("electric"),
     )
     return out.withColumn("share", F.try_divide(F.col("electric"), F.col("vehicles")))
 
