@@ -2,9 +2,7 @@
 
 :func:`file_lines` turns delivered CSV files into (file_name, line_no, line) rows, the input of
 :mod:`layercake.sources.inbox`, so header drift, quoted line breaks and quarantine work the same on
-files as on stored lines. Each file is read by one task, as Spark's own multi-line CSV reader does;
-the provider shards large extracts into many files, so the number of files grows with the data,
-not their size.
+files as on stored lines.
 
 :func:`read_csv` is the direct path for files that share one header: Spark's CSV reader with every
 column read as text, then the usual missing-value spellings turned into NULL (Spark's reader takes
@@ -15,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions import csvtext
@@ -26,17 +24,30 @@ def file_lines(spark: SparkSession, path: str, name_from: str | None = None) ->
     """One row per physical line of the CSV files at ``path`` (a file, folder or glob).
 
     ``file_name`` is the file's path, relative to ``name_from`` when given; ``line_no`` counts
-    from 1, and the line excludes its ``\\n``.
+    from 1, and the line excludes its ``\\n`` (a carriage return before it is kept for the parser; a
+    leading byte-order mark may be dropped by the reader, which the parser ignores either way).
+    Files are read in byte-range splits like any text input, so no task holds a whole file:
+    lines are numbered within their split, and each split is offset by the line counts of the
+    earlier splits of its file (one row per split).
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    name = F.col("path")
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+            F.col("value").alias("line"),
+        )
+    )
     if name_from is not None:
-        name = F.substring_index(name, name_from.rstrip("/") + "/", -1)
-    text = F.decode(F.col("content"), "UTF-8")
-    # a final newline ends the last line rather than starting an empty one
-    body = F.regexp_replace(text, "\n$", "")
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+        raw = raw.withColumn("file_name", F.substring_index("file_name", name_from.rstrip("/") + "/", -1))
+    numbered = raw.withColumn("pos", F.row_number().over(Window.partitionBy("file_name", "block").orderBy("seq")))
+    blocks = numbered.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return numbered.join(offsets, ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("pos")).cast("bigint").alias("line_no"), "line"
     )
 
 

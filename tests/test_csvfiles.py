@@ -23,18 +23,44 @@ def _write_inbox(spark, folder: str, target: str) -> None:
             f.write("\n".join(t for _, t in sorted(lines)) + "\n")
 
 
+def _without_bom(rows):
+    """The text reader may drop a leading byte-order mark; the CSV parser ignores it either way."""
+    return [(f, n, t.lstrip("\ufeff") if n == 1 else t) for f, n, t in (tuple(r) for r in rows)]
+
+
 def test_file_lines_round_trip(spark, medium):
     target = tempfile.mkdtemp(prefix="csvfiles-")
     _write_inbox(spark, medium, target)
     lines = csvfiles.file_lines(spark, f"{target}/inbox/*/*.csv", name_from=target)
-    got = [tuple(r) for r in lines.collect()]
-    want = [tuple(r) for r in Landing(spark, medium).lines().select("file_name", "line_no", "line").collect()]
+    got = _without_bom(lines.collect())
+    want = _without_bom(Landing(spark, medium).lines().select("file_name", "line_no", "line").collect())
     assert rows_equal(got, want) is None
     scanned = [tuple(r) for r in inbox.scan(lines, "emissions").rows.collect()]
     stored = [tuple(r) for r in inbox.scan(Landing(spark, medium).lines(), "emissions").rows.collect()]
     assert rows_equal(scanned, stored) is None
 
 
+def test_line_numbers_across_many_splits(spark, medium):
+    target = tempfile.mkdtemp(prefix="csvsplits-")
+    _write_inbox(spark, medium, target)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = csvfiles.file_lines(spark, f"{target}/inbox/*/*.csv", name_from=target)
+        got = _without_bom(lines.collect())
+        blocks = (
+            spark.read.text(f"{target}/inbox/*/*.csv")
+            .select("_metadata.file_path", "_metadata.file_block_start")
+            .distinct()
+            .count()
+        )
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = _without_bom(Landing(spark, medium).lines().select("file_name", "line_no", "line").collect())
+    assert blocks > 10
+    assert rows_equal(got, want) is None
+
+
 def test_read_csv_types_and_missing_spellings(spark):
     folder = tempfile.mkdtemp(prefix="csvread-")
     # a made-up emissions file with missing-value spellings and a quoted field
