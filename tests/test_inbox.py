@@ -262,3 +262,15 @@ def test_copied_lines_are_read_once(spark, medium):
     once = [tuple(r) for r in inbox.scan(lines, "vehicles").rows.collect()]
     twice = [tuple(r) for r in inbox.scan(doubled, "vehicles").rows.collect()]
     assert rows_equal(twice, once) is None
+
+
+def test_unclosed_quote_stays_on_its_line(spark):
+    # made-up file for the test: the quote opened on line 3 is never closed
+    text = ["id,make,year", "1,Acme,2020", '2,"Bolt,2021', "3,Core,2019", "4,Dart,2022"]
+    lines = spark.createDataFrame(
+        [("inbox/vehicles/v_9.csv", i + 1, t) for i, t in enumerate(text)], "file_name string, line_no bigint, line string"
+    )
+    rows = {r.line_no: r for r in inbox.scan(lines, "vehicles").rows.collect()}
+    assert sorted(rows) == [2, 3, 4, 5]
+    assert rows[3].make == '"Bolt' and rows[3].year == 2021
+    assert rows[4].make == "Core" and rows[5].year == 2022
