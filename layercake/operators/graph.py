@@ -36,7 +36,13 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))))
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def _edge_set(e: DataFrame) -> tuple:
+    """Count and two order-free hash sums of distinct edges: equal for equal sets."""
+    half = lambda seed: F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(38,0)"))
+    return tuple(e.agg(F.count("*"), half(1), half(2)).first())
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` vertex with the smallest ``left`` value of its connected component.
 
     ``edges`` holds (left, right) pairs; two left vertices are connected when they share a right
@@ -54,12 +60,10 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
     hub = pairs.groupBy("r").agg(F.min("l").alias("h"))
     e = _undirected(pairs.join(hub, "r").select(F.col("l").alias("a"), F.col("h").alias("b"))).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.subtract(e).limit(1).count() + e.subtract(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    before, now = None, _edge_set(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _edge_set(e)
     centre = e.groupBy("a").agg(F.min("b").alias("g"))
     nodes = pairs.select(F.col("l").alias("u")).distinct()
     return nodes.join(centre, nodes["u"] == centre["a"], "left").select(
