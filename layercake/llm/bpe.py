@@ -8,7 +8,6 @@ Fragments are short and repeat often, so each task keeps the ids of those it has
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 from collections.abc import Iterable
@@ -109,13 +108,6 @@ class FragmentEncoder:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text."""
-        gc.disable()  # nothing here is cyclic, and hundreds of thousands of new lists would keep it busy
-        try:
-            return self._encode(texts)
-        finally:
-            gc.enable()
-
-    def _encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.seen) > REMEMBERED or not self.seen:
             self.seen = {t: np.int32(i).tobytes() for t, i in self.special.items()}
         split = [self._pieces(t) for t in texts]
