@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, at_least: int = 200_000) -> Iterator[pd.DataFrame]:
@@ -39,3 +40,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def computed_once(column: Column) -> Column:
+    """The same column, kept from being copied into every filter and expression that uses it.
+
+    The condition always holds. Spark does not move expressions that depend on the partition.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)

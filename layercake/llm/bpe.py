@@ -145,7 +145,7 @@ def with_ids(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "i
     def encode(texts: pa.Array) -> pa.Array:
         return _encoder(name).encode([t or "" for t in texts.to_pylist()])
 
-    return docs.withColumn(into, encode(F.col(f"`{text}`").cast("string")))
+    return docs.withColumn(into, encode.asNondeterministic()(F.col(f"`{text}`").cast("string")))
 
 
 def with_decoded(docs: DataFrame, tokenizer: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.batches import unused_name
+from layercake.llm.batches import computed_once, unused_name
 from layercake.session import fresh_path
 
 # Each pattern finds leftmost matches. A run of characters is entered only at its start or where the
@@ -96,9 +96,8 @@ def revealing_terms(
     near = (
         marked.filter(F.size(spans) > 0)
         .select(F.explode(F.split(body, "\n")).alias("line"), F.col(spans).alias("spans"))
-        .select("line", F.filter("spans", lambda s: F.contains(F.col("line"), s["value"])).alias("spans"))
-        .filter(F.size("spans") > 0)
         .select("line", F.explode("spans.value").alias("entity"))
+        .filter(F.contains("line", "entity"))
         .distinct()
     )
     of_entity = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
@@ -125,9 +124,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans",
     ``into`` is replaced.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    marked = docs.withColumn(into, identifier_spans(body))
+    marked = docs.withColumn(into, computed_once(identifier_spans(body)))
     plain = docs.select(body.alias("text"))
-    terms = revealing_terms(plain.withColumn("spans", identifier_spans(F.col("text"))), "text", "spans", **thresholds)
+    terms = revealing_terms(plain.withColumn("spans", computed_once(identifier_spans(F.col("text")))), "text", "spans", **thresholds)
     path = fresh_path(docs.sparkSession, "terms")
     terms.select("term").write.parquet(path)
     terms = docs.sparkSession.read.parquet(path)
@@ -136,7 +135,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans",
         block = [r.term for r in terms.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == b).collect()]
         if block:
             pattern = "(?iu)" + BEFORE + "(?:" + "|".join(sorted(block)) + ")" + BEHIND
-            marked = marked.withColumn(into, F.concat(F.col(into), _located(body, F.lit(pattern), "term")))
+            marked = marked.withColumn(into, computed_once(F.concat(F.col(into), _located(body, F.lit(pattern), "term"))))
     return marked
 
 

@@ -244,7 +244,7 @@ def with_main_text(pages: DataFrame, html: str = "html", into: str = "text", tag
     def extract(rows: pd.Series) -> pd.Series:
         return pd.Series([shared.value.main_text(x) if x else "" for x in rows], dtype=object)
 
-    return pages.withColumn(into, extract(F.col(f"`{html}`").cast("string")))
+    return pages.withColumn(into, extract.asNondeterministic()(F.col(f"`{html}`").cast("string")))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

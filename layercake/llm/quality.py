@@ -16,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.llm.batches import computed_once
+
 #: Share of each character class among the non-space characters of ordinary prose. Digits count
 #: as plain, so that a number or a key in a short text does not make it unlike prose.
 PROSE_CLASSES = {"plain": 0.935, "capital": 0.030, "punctuation": 0.034, "symbol": 0.001}
@@ -162,7 +164,7 @@ def with_quality(
         col("word_distance").alias("word_distance"),
         (~failed & ~unlike).alias("kept"),
     )
-    out = out.withColumn(into, verdict)
+    out = out.withColumn(into, computed_once(verdict))
     return out.drop(*[c for c in out.columns if c.startswith(f"{held}_")])
 
 

@@ -60,7 +60,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t or b"", shingle) for t in texts], dtype="int64")
 
-    return docs.withColumn(into, simhash(F.col(f"`{text}`").cast("string").cast("binary")))
+    return docs.withColumn(into, simhash.asNondeterministic()(F.col(f"`{text}`").cast("string").cast("binary")))
 
 
 def _labels(n: int, a: np.ndarray, b: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
