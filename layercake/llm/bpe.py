@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-#: Words whose ids a task remembers from one batch to the next.
-REMEMBERED = 400_000
+#: Words whose ids a task remembers, and characters of text that it splits into words at a time.
+REMEMBERED, AT_ONCE = 200_000, 2_000_000
 
 #: Up to here all versions of Unicode agree on what is a letter.
 LATIN_END = "\u0250"
@@ -108,6 +108,11 @@ class FragmentEncoder:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text."""
+        ends = np.cumsum([0, *map(len, texts)]) // AT_ONCE
+        cuts = [0, *np.flatnonzero(np.diff(ends[:-1])) + 1, len(texts)] if texts else [0, 0]
+        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.seen) > REMEMBERED or not self.seen:
             self.seen = {t: np.int32(i).tobytes() for t, i in self.special.items()}
         split = [self._pieces(t) for t in texts]
