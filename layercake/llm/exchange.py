@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block, and keys in a range, that one task holds at a time.
-BLOCK_BYTES, RANGE_KEYS = 8 << 20, 4_000_000
+BLOCK_BYTES, RANGE_KEYS = 8 << 20, 2_500_000
 NO_ID = (1 << 63) - 1
 SENT = "block int, part int, keys binary, counts binary"
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from layercake.llm.exchange import NO_ID, SENT, answered, answers, in_blocks, questions
 
-#: A difference cover: every difference modulo 31 occurs between two of these residues.
-PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
+#: A difference cover: every difference modulo 21 occurs between two of these residues.
+PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
 
