@@ -27,7 +27,7 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
     is neither ``subtract`` nor ``exceptAll``. Only the key columns of ``existing`` are read.
     """
     renamed = [f"__known_{i}" for i in range(len(keys))]
-    known = existing.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    known = existing.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).distinct()
     cond = null_safe_match(incoming, known, list(zip(keys, renamed)))
     return incoming.join(known, cond, "left_anti")
 
@@ -35,7 +35,7 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
 def shares_a_key(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any key of ``rows`` occurs in ``existing`` (NULL keys match); reads keys only."""
     renamed = [f"__known_{i}" for i in range(len(keys))]
-    known = existing.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    known = existing.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).distinct()
     probe = rows.select(*keys).distinct()
     hit = probe.join(known, null_safe_match(probe, known, list(zip(keys, renamed))), "left_semi")
     return hit.limit(1).count() > 0
@@ -72,7 +72,7 @@ def _first_loads(keyed: DataFrame, key_cols: list[str], load_col: str) -> DataFr
 
 
 def first_load_rows(
-    rows: DataFrame, keys: Sequence[str], load_col: str = "load_date", keep_keys: bool = False
+    rows: DataFrame, keys: Sequence[str], load_col: str = "load_date"
 ) -> DataFrame:
     """Rows whose load is the earliest load holding their key; NULL keys count as one key.
 
@@ -80,32 +80,23 @@ def first_load_rows(
     pass: the earliest load per key is a grouped minimum (partially aggregated before the shuffle,
     so a hot key costs one row per map task), and a semi-join keeps the rows of that load. Both
     join sides are shuffle stages, so adaptive execution can split a key holding a large share
-    of all rows. ``keep_keys`` keeps the helper key columns for a following grouping.
+    of all rows.
     """
     keyed, key_cols = null_safe_keys(rows, keys)
     first = _first_loads(keyed, key_cols, load_col)
     cond = [keyed[c] == first[f"{c}_f"] for c in key_cols] + [keyed[load_col] == first["__first_load"]]
-    out = keyed.join(first, cond, "left_semi")
-    return out if keep_keys else out.drop(*key_cols)
+    return keyed.join(first, cond, "left_semi").drop(*key_cols)
 
 
 def distinct_first_load_rows(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], load_col: str = "load_date"
 ) -> DataFrame:
-    """Distinct ``columns`` of :func:`first_load_rows`, deduplicated within the join's partitions.
+    """Distinct ``columns`` of :func:`first_load_rows`.
 
-    All copies of a row share its key and so its load; grouping by the row plus the key and load
-    columns gives the same distinct rows, and that grouping is already satisfied by the join's
-    partitioning, so the wide rows are shuffled once, not twice.
+    The rows are shuffled again by their own values. Grouping them within the join's partitions
+    would save that, but would also keep adaptive execution from splitting a hot key's join.
     """
-    kept = first_load_rows(rows, keys, load_col, keep_keys=True)
-    key_cols = [c for c in kept.columns if c.startswith("__kn") or c.startswith("__kv")]
-    return kept.select(*columns, *key_cols, load_col).distinct().select(*columns)
-
-
-def later_load_rows(rows: DataFrame, keys: Sequence[str], load_col: str = "load_date") -> DataFrame:
-    """The complement of :func:`first_load_rows`: rows rejected because an earlier load held the key."""
-    return split_by_first_load(rows, keys, load_col)[1]
+    return first_load_rows(rows, keys, load_col).select(*columns).distinct()
 
 
 def split_by_first_load(

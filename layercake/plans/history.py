@@ -23,9 +23,7 @@ MEASURES = VEHICLE_MEASURES + SCORE_COLUMNS
 
 
 def _distinct_with_load(landing: Landing, dataset: str, columns: list[str]) -> DataFrame:
-    kept = first_load_rows(landing.rows_with_load(dataset), ["id"], keep_keys=True)
-    key_cols = [c for c in kept.columns if c.startswith("__kn") or c.startswith("__kv")]
-    return kept.select(*columns, *key_cols, LOAD_DATE).distinct().select(*columns, LOAD_DATE)
+    return first_load_rows(landing.rows_with_load(dataset), ["id"]).select(*columns, LOAD_DATE).distinct()
 
 
 def _sum_n(c) -> tuple:

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
-
-
 def work_root(spark: SparkSession) -> str:
     """Folder for tables and checkpoints, shared by all executors.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none (a laptop or a
-    test) does the library make a scratch folder of its own and register it as the checkpoint dir.
+    It is the cluster's ``spark.checkpoint.dir``, or else the folder that the caller gave to
+    ``setCheckpointDir``. Only a local session that has neither gets a scratch folder; on a cluster
+    executors could not share one, so that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="layercake-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_FALLBACK[key])
-    return _LOCAL_FALLBACK[key]
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="layercake-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

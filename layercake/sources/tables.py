@@ -8,8 +8,8 @@ leaves no table at all, and the default catalog has no transactions. Tables here
     <root>/<group>/<table>/part-<uuid>/              parquet written by Spark
 
 A version's log file lists, per table, the parts that make it up, its schema and free-form
-metadata (load dates, row counts). Writers write new parts first and then create the next log
-file with create-if-absent, the single step that makes the version visible; readers take the
+metadata (load dates, row counts). Writers write new parts first, then the next log file under
+another name, and rename it unless that version exists, the single step that makes it visible; readers take the
 newest log file. A failed write never reaches the log, so readers keep the previous version, and
 two writers racing for one version number cannot both win. A group holding several tables (the
 gold layer) publishes them in one log file, so they change together.
@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -72,15 +73,33 @@ class TableStore:
             stream.close()
 
     def _write_log(self, group: str, version: int, entry: dict) -> None:
-        fs, p = self._fs(f"{self._log_dir(group)}/{version:020d}.json")
-        try:
-            out = fs.create(p, False)
-        except Exception as e:  # the file exists: someone else committed this version
-            raise ConcurrentCommit(f"{group} version {version} already committed") from e
+        """Publish a version: the log is written under another name and renamed once complete.
+
+        A writer that stops half-way leaves a file that no reader looks at.
+        """
+        final = f"{self._log_dir(group)}/{version:020d}.json"
+        draft = f"{self._log_dir(group)}/_{version:020d}-{uuid.uuid4().hex}.draft"
+        fs, source = self._fs(draft)
+        out = fs.create(source, False)
         try:
             out.write(bytearray(json.dumps(entry, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        self._publish(source, self._fs(final)[1], f"{group} version {version}")
+
+    def _publish(self, source, target, name: str) -> None:
+        jvm = self.spark._jvm
+        mode = jvm.org.apache.hadoop.fs.Options.Rename
+        modes = self.spark.sparkContext._gateway.new_array(mode, 1)
+        modes[0] = mode.valueOf("NONE")  # never replaces a file
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.getFileSystem(self._conf).getUri(), self._conf)
+        try:
+            files.rename(source, target, modes)
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" not in e.java_exception.getClass().getName():
+                raise
+            files.delete(source, False)
+            raise ConcurrentCommit(f"{name} already committed") from e
 
     def _delete(self, path: str) -> None:
         fs, p = self._fs(path)

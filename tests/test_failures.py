@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from layercake.operators.align import SchemaMismatch
 from layercake.plans import daily
+from layercake.session import work_root
 from layercake.sources.landing import EMISSIONS, VEHICLES, Landing
-from layercake.sources.tables import TableStore
+from layercake.sources.tables import ConcurrentCommit, TableStore
 
 from . import fixtures
 from .compare import rows_equal
@@ -125,3 +126,34 @@ def test_backlog_in_one_job_equals_load_by_load(spark, medium):
     want = [tuple(r) for r in many.read("bronze_emissions").collect()]
     assert rows_equal(got, want) is None
     assert daily.ingest(landing, EMISSIONS, one, "bronze_emissions").appended == {}
+
+
+def test_stop_between_writing_and_publishing_the_log(spark, monkeypatch):
+    store = _store(spark)
+    store.replace("t", spark.range(3))
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace("t", spark.range(5))
+    assert store.read("t").count() == 3
+    store.replace("t", spark.range(7))
+    assert store.read("t").count() == 7
+
+
+def test_a_version_is_published_once(spark):
+    store = _store(spark)
+    store.replace("t", spark.range(3))
+    version, entry = store.current("t")
+    with pytest.raises(ConcurrentCommit):
+        store._write_log("t", version, entry)
+    assert store.read("t").count() == 3
+
+
+def test_work_folder_is_the_callers(spark):
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        before = spark.sparkContext.getCheckpointDir()
+        assert work_root(spark) == before == spark.sparkContext.getCheckpointDir()

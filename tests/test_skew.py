@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from layercake.operators.keys import first_load_rows
+from layercake.operators.keys import distinct_first_load_rows, first_load_rows
 
 from .compare import rows_equal
 
@@ -54,3 +54,8 @@ def test_hot_key_is_split_and_exact(spark, skew_conf):
     assert sum(1 for r in got if r[0] == -1) == n // 9 + (1 if n % 9 else 0)
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "skew=true" in plan, plan
+
+    # the deduplicated rows, as silver reads them, split the same join
+    different = distinct_first_load_rows(rows, ["id"], ["id", "v"])
+    assert sorted(tuple(r) for r in different.collect()) == sorted({(r[0], r[2]) for r in want})
+    assert "skew=true" in different._jdf.queryExecution().executedPlan().toString()
