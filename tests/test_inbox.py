@@ -274,3 +274,16 @@ def test_unclosed_quote_stays_on_its_line(spark):
     assert sorted(rows) == [2, 3, 4, 5]
     assert rows[3].make == '"Bolt' and rows[3].year == 2021
     assert rows[4].make == "Core" and rows[5].year == 2022
+
+
+def test_quotes_inside_fields_and_long_fields(spark):
+    # made-up lines: inch marks, text behind a closing quote, a long field and a line break in quotes
+    text = (
+        'a,b,c\n1,Truck 8" bed,x\n2,"Acme" Ltd,y\n3,"' + 'long, ""text"" ' * 8000 + '",z\n4,"two\nlines, one ""field""",w\n'
+        '5,12" wheels,v\n6,"a","open\nuntil "" here"\n7,"x" y "z,u\n8,,\n'
+    )
+    want = [r for r in csv.reader(io.StringIO(text))][1:]
+    rows = [("inbox/vehicles/q.csv", n, line) for n, line in enumerate(text.split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = [r.fields for r in inbox.fielded(lines, "vehicles").orderBy("line_no").collect()]
+    assert got == want
