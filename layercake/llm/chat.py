@@ -94,19 +94,23 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate | None = None)
     t = template or ChatTemplate()
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
+        current, state, rows = None, None, []
 
-        def row() -> pd.DataFrame:
+        def end_conversation() -> None:
             n, whole, chars, trained, written, valid = state
-            values = [current[0], n, whole.hexdigest(), chars, trained.hexdigest(), written, valid]
-            return pd.DataFrame([values], columns=names).astype({"conv_id": "Int64"})
+            rows.append((current[0], n, whole.hexdigest(), chars, trained.hexdigest(), written, valid))
+
+        def finished() -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+            rows.clear()
+            return out
 
         for batch in batches:
             for conv_id, in_order, segments in zip(batch["conv_id"], batch["in_order"], batch["segments"], strict=True):
                 key = (None if pd.isna(conv_id) else int(conv_id),)
                 if key != current:
                     if current is not None:
-                        yield row()
+                        end_conversation()
                     current, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
                 role, text = t.read_turn("".join(s["text"] for s in segments))
                 state[0] += 1
@@ -118,8 +122,11 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate | None = None)
                         state[2] += len(plain)
                         state[3].update(plain.encode())
                 state[5] &= bool(in_order)
+            if rows:
+                yield finished()
         if current is not None:
-            yield row()
+            end_conversation()
+            yield finished()
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean"
