@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +60,18 @@ def in_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keys_
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of 64-bit integers by significance, so that unused ones compress to nothing."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed by significance of their bytes, so that unused ones take no room."""
+    return zstandard.compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def different(keys: np.ndarray) -> np.ndarray:
+    """Sorted different keys; for millions of them this is many times faster than ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
 
 
 def questions(block: int, keys: np.ndarray, parts: int, bits: int, counts: np.ndarray | None = None) -> pd.DataFrame:

@@ -16,36 +16,40 @@ and comparing neighbours needs no total order over the corpus.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.exchange import NO_ID, SENT, answered, answers, in_blocks, questions
+from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in_blocks, questions
 
 #: A difference cover: every difference modulo 21 occurs between two of these residues.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int, base: int) -> np.ndarray:
+    """``base`` to the powers 0, 1, ... modulo 2**64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the name of any string in ``data`` follows in one step."""
+    size = 1 << max(20, len(data).bit_length())
+    return np.r_[np.uint64(0), np.cumsum(_BYTES[data] * _powers(size, _BASE)[: len(data)])]
 
 
-def prefix_names(data: np.ndarray, length: int) -> np.ndarray:
-    """64-bit name of the string of ``length`` bytes at every position where one fits."""
-    names, span, taken, out = _BYTES[data], 1, 0, None
-    while True:
-        if length & span:
-            part = names[taken:]
-            out = part if out is None else (out[: len(part)] * np.uint64(0xD6E8FEB86659FD93)) ^ part
-            taken += span
-        if 2 * span > length or len(names) <= span:
-            break
-        names = names[:-span] * np.uint64(0x9E3779B97F4A7C15) + names[span:]
-        names ^= names >> np.uint64(31)
-        span *= 2
-    n = max(0, len(data) - length + 1)
-    if not n:
-        return np.zeros(0, np.uint64)
-    out = out[:n] * np.uint64(0xFF51AFD7ED558CCD)
-    return out ^ (out >> np.uint64(33))
+def names_at(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """64-bit names of the strings of ``length`` bytes that start at the places ``at``."""
+    size = 1 << max(20, (len(sums) - 1).bit_length())
+    names = (sums[at + length] - sums[at]) * _powers(size, pow(_BASE, -1, 1 << 64))[at]
+    names ^= names >> np.uint64(32)
+    names *= np.uint64(0xD6E8FEB86659FD93)
+    return names ^ (names >> np.uint64(32))
 
 
 class _Block:
@@ -55,6 +59,7 @@ class _Block:
         self.rows = rows.sort_values("id", kind="stable")
         self.length, self.short_bits, self.bits = length, short_bits, bits
         self.data = [np.frombuffer(t, np.uint8) for t in self.rows["text"]]
+        self.sums = [prefix_sums(d) for d in self.data]
         ids = self.rows["id"].to_numpy()
         self.order = np.cumsum(np.r_[0, ids[1:] != ids[:-1]]) if len(ids) else ids
 
@@ -62,12 +67,12 @@ class _Block:
         """Sampled positions of each document and the short names there."""
         short = self.length - PERIOD + 1
         places, names = [], []
-        for data in self.data:
+        for data, sums in zip(self.data, self.sums, strict=True):
             n = max(0, len(data) - short + 1)
             at = (np.arange(0, n, PERIOD)[:, None] + np.array(COVER)).ravel()
             at = at[at < n]
             places.append(at)
-            names.append(prefix_names(data, short)[at] >> np.uint64(64 - self.short_bits))
+            names.append(names_at(sums, at, short) >> np.uint64(64 - self.short_bits))
         return places, np.concatenate([np.zeros(0, np.uint64), *names])
 
     def staying(self, elsewhere: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -82,7 +87,7 @@ class _Block:
         np.maximum.at(high, which, owner)
         repeated = np.split((elsewhere | (low < high))[which], np.cumsum(sizes)[:-1]) if sizes else []
         at, full = [], []
-        for data, place, hit in zip(self.data, places, repeated, strict=True):
+        for data, sums, place, hit in zip(self.data, self.sums, places, repeated, strict=True):
             n = max(0, len(data) - self.length + 1)
             edge = np.zeros(n + PERIOD + 1, np.int32)
             found = place[hit]
@@ -90,7 +95,7 @@ class _Block:
             np.add.at(edge, np.minimum(found + 1, n), -1)
             stay = np.flatnonzero(np.cumsum(edge[:n]) > 0)
             at.append(stay)
-            full.append(prefix_names(data, self.length)[stay] >> np.uint64(64 - self.bits) if len(stay) else np.zeros(0, np.uint64))
+            full.append(names_at(sums, stay, self.length) >> np.uint64(64 - self.bits))
         return at, np.concatenate([np.zeros(0, np.uint64), *full])
 
     def covered(self, elsewhere: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
@@ -123,17 +128,17 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if length <= PERIOD:
         raise ValueError(f"length must be over {PERIOD}")
     blocks = in_blocks(docs, doc_id, text)
-    parts, short_bits, bits = blocks.parts, blocks.key_bits(12), blocks.key_bits(34)
+    parts, short_bits, bits = blocks.parts, blocks.key_bits(8), blocks.key_bits(34)
     open_block = lambda rows: _Block(rows, length, short_bits, bits)
 
     def ask_short(rows: pd.DataFrame) -> pd.DataFrame:
-        return questions(int(rows["block"].iloc[0]), np.unique(open_block(rows).sampled()[1]), parts, short_bits)
+        return questions(int(rows["block"].iloc[0]), different(open_block(rows).sampled()[1]), parts, short_bits)
 
     def ask_full(rows: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return questions(0, np.zeros(0, np.uint64), parts, bits)
         _, names = open_block(rows).staying(answered(elsewhere))
-        return questions(int(rows["block"].iloc[0]), np.unique(names), parts, bits)
+        return questions(int(rows["block"].iloc[0]), different(names), parts, bits)
 
     def cut(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         block = open_block(rows)
