@@ -55,23 +55,47 @@ def apply_load(
     keys: Sequence[str],
     load: str,
     extra_meta: dict | None = None,
+    known: DataFrame | None = None,
 ) -> int:
     """Apply one load to a bronze table: create it, or append the rows of keys no earlier load holds.
 
     Known keys are read from the parts of earlier loads only (a key-only scan), so re-applying
     a load's remaining files, or a load split over several runs, still keeps all rows of its new
-    keys. Returns the rows appended.
+    keys. ``known`` gives the keys of earlier loads where they are kept elsewhere. Returns the
+    rows appended.
     """
     done = list(store.meta(table).get(DONE, []))
     if store.current(table) is None:
         n = store.create(table, rows, meta={DONE: [load], **(extra_meta or {})}, part_meta={"load": load})
         return n or 0
-    known = store.read(table, parts=lambda m: m.get("load", "") < load)
+    if known is None:
+        known = store.read(table, parts=lambda m: m.get("load", "") < load)
     delta = new_rows(rows, known, keys)
     meta = {DONE: sorted(set(done) | {load}), **(extra_meta or {})}
     return store.append(table, delta, meta=meta, part_meta={"load": load})
 
 
+def apply_load_by_ledger(store: TableStore, table: str, ledger: str, rows: DataFrame, load: str) -> int:
+    """Apply one load as :func:`apply_load` does, with the known ids taken from a ledger.
+
+    The ledger is a table of its own with one row per id (NULL is one id) and ``first_load``, the
+    load that first brought it, so a daily load reads no bronze rows. Bronze comes first: after a
+    stop between the two, running the load again leaves bronze as it is and adds the missing ids.
+    Returns the rows appended to bronze.
+    """
+    exists = store.current(ledger) is not None
+    appended = 0
+    if load not in store.meta(table).get(DONE, []):
+        known = store.read(ledger).filter(F.col("first_load") < F.lit(load).cast("date")) if exists else None
+        appended = apply_load(store, table, rows, ["id"], load, known=known)
+    ids = rows.select("id").distinct().withColumn("first_load", F.lit(load).cast("date"))
+    if exists:
+        store.append(ledger, new_rows(ids, store.read(ledger), ["id"]))
+    else:
+        store.create(ledger, ids)
+    return appended
+
+
 def ingest(
     landing: Landing,
     dataset: str,
@@ -239,6 +263,31 @@ def bronze_emissions_composite_key(spark: SparkSession, folder: str) -> DataFram
     return store.read(EMISSION_TABLES.bronze)
 
 
+def bronze_vehicle_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger of the vehicle ids in bronze and the load that first brought each, kept load by load."""
+    landing = Landing(spark, folder)
+    store = _store(spark, "bronze-vehicle-ids")
+    cols, rows = landing.columns(VEHICLES), landing.rows_with_load(VEHICLES)
+    for day in landing.load_dates(VEHICLES):
+        part = rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*cols)
+        apply_load_by_ledger(store, VEHICLE_TABLES.bronze, "bronze_vehicle_ids", part, day.isoformat())
+    return store.read("bronze_vehicle_ids")
+
+
+def replaced_silver_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver vehicles rebuilt from all loads, stored as one new version and read back."""
+    store = _store(spark, "silver-vehicles")
+    store.replace(VEHICLE_TABLES.silver, silver_vehicles(Landing(spark, folder)))
+    return store.read(VEHICLE_TABLES.silver)
+
+
+def replaced_silver_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver emissions rebuilt and stored as one new version; a fractional score stores nothing."""
+    store = _store(spark, "silver-emissions")
+    store.replace(EMISSION_TABLES.silver, silver_emissions(Landing(spark, folder)))
+    return store.read(EMISSION_TABLES.silver)
+
+
 def create_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze vehicles created from the first load; a second attempt leaves it unchanged."""
     landing = Landing(spark, folder)

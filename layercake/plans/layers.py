@@ -102,11 +102,6 @@ def gold_tables(silver_v: DataFrame, silver_e: DataFrame) -> dict[str, DataFrame
 # -- queries over a landing folder ------------------------------------------------------------
 
 
-def silver_vehicles_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver vehicles rebuilt from all loads in one pass."""
-    return silver_vehicles(Landing(spark, folder))
-
-
 def silver_emissions_query(spark: SparkSession, folder: str) -> DataFrame:
     """Silver emissions rebuilt from all loads in one pass."""
     return silver_emissions(Landing(spark, folder))

@@ -273,7 +273,8 @@ class TableStore:
         name = f"part-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{table}/{name}"
         try:
-            out.write.partitionBy("__load").parquet(path)
+            # few files per load; a load with very many rows is still written by several tasks
+            out.hint("rebalance", "__load").write.partitionBy("__load").parquet(path)
             written = {
                 r["__load"]: r["count"]
                 for r in self.spark.read.schema(StructType(stored.fields + [StructField("__load", IntegerType())]))

@@ -6,9 +6,12 @@ manifest) and applied in ascending day with the same rule as the batch job, so t
 not depend on where batch boundaries fall: a day split over two batches still keeps every row of
 its new ids, because known ids are read only from earlier days' parts.
 
-``foreachBatch`` may replay an epoch after a failure. Each applied (epoch, load) is recorded in
-the table's commit log together with the rows, so a replayed epoch skips what it already did.
-The bronze table itself is the state: no state store or watermark is needed.
+``foreachBatch`` may replay an epoch after a failure. The loads applied by the newest epoch are
+recorded in the table's commit log together with the rows, so a replayed epoch does not append them
+again. Work that follows a load (silver, means) comes next and may run twice with one result; only
+then are the load's files listed as finished in a table of their own. A finished ``file_id`` that lands
+again, in a later batch or twice in one, adds nothing. A landed parquet file must therefore hold all
+rows of the extract files in it.
 
 The ``files`` argument of the jobs is called once per micro-batch and should read the manifest
 afresh (a new :class:`~layercake.sources.landing.Landing` handle), so files delivered after the
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.operators.keys import shares_a_key
+from layercake.operators.keys import new_rows, shares_a_key
 from layercake.plans.daily import Names, apply_load, merge_silver
 from layercake.plans.layers import clean_emissions
 from layercake.sources.landing import LOAD_DATE, SCORE_COLUMNS
@@ -31,10 +34,8 @@ from layercake.sources.tables import TableStore
 from layercake.functions.casts import skip_nan
 
 PROGRESS = "stream_progress"
-
-
-def _applied(store: TableStore, table: str) -> set[str]:
-    return set(store.meta(table).get(PROGRESS, []))
+#: Column with the landed file that a streamed row came in.
+LANDED = "__landed_file"
 
 
 def run_stream(
@@ -51,6 +52,7 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
+        .select("*", F.col("_metadata.file_path").alias(LANDED))
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -72,20 +74,28 @@ def apply_batch(
     after_load: Callable[[str], None] | None = None,
 ) -> dict[str, int]:
     """Apply a micro-batch's loads in ascending day; returns rows appended per load."""
-    rows = batch.join(files().select("file_id", LOAD_DATE), "file_id")
-    days = [r[0] for r in rows.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
-    done = _applied(store, table)
+    finished = f"{table}_files"
+    # of a file that landed twice, the first landing counts
+    landed = batch.groupBy("file_id").agg(F.min(LANDED).alias(LANDED))
+    if store.current(finished) is not None:
+        landed = new_rows(landed, store.read(finished), ["file_id"])
+    landed = landed.join(files().select("file_id", LOAD_DATE), "file_id")
+    rows = batch.join(landed, ["file_id", LANDED])
+    days = [r[0] for r in landed.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
+    progress = store.meta(table).get(PROGRESS, {})
+    done = set(progress["loads"]) if progress.get("epoch") == epoch else set()
     out = {}
     for day in days:
         load = day.isoformat()
-        tag = f"{epoch}:{load}"
-        if tag in done:
-            continue
-        part = rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*columns)
-        out[load] = apply_load(store, table, part, keys, load, extra_meta={PROGRESS: sorted(done | {tag})})
-        done.add(tag)
+        if load not in done:
+            done.add(load)
+            part = rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*columns)
+            out[load] = apply_load(store, table, part, keys, load, extra_meta={PROGRESS: {"epoch": epoch, "loads": sorted(done)}})
         if after_load is not None:
             after_load(load)
+        names = landed.filter(F.col(LOAD_DATE) == F.lit(day)).select("file_id")
+        if store.create(finished, names) is None:
+            store.append(finished, names)
     return out
 
 

@@ -10,8 +10,8 @@ from layercake.plans.sql import available, statement
 from .compare import assert_same, duck
 
 QUERIES = {
-    "silver_vehicles": layers.silver_vehicles_query,
-    "silver_emissions": layers.silver_emissions_query,
+    "silver_vehicles": daily.replaced_silver_vehicles,
+    "silver_emissions": daily.replaced_silver_emissions,
     "gold_vehicles_agg": layers.gold_vehicles_agg,
     "gold_emissions_agg": layers.gold_emissions_agg,
     "gold_vehicles_emissions": layers.gold_vehicles_emissions,
@@ -55,6 +55,7 @@ QUERIES = {
     "bronze_vehicles": daily.bronze_vehicles,
     "bronze_emissions": daily.bronze_emissions,
     "bronze_emissions_composite_key": daily.bronze_emissions_composite_key,
+    "bronze_vehicle_ids": daily.bronze_vehicle_ids,
     "create_if_absent": daily.create_if_absent,
     "append_rows": daily.append_rows,
     "replace_table": daily.replace_table,

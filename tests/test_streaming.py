@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.keys import first_load_rows
@@ -57,3 +58,32 @@ def test_stream_silver_on_the_fixture(spark):
     assert set(store.meta(VEHICLE_TABLES.bronze)["loads_done"]) == {
         d.isoformat() for d in landing.files(VEHICLES).select(LOAD_DATE).distinct().toPandas()[LOAD_DATE]
     }
+
+
+def test_a_stop_between_bronze_and_silver_and_a_file_landed_again(spark, monkeypatch):
+    """Made-up fault: the first silver merge fails once, then a file is delivered a second time."""
+    folder = fixtures.write_landing(spark, tempfile.mkdtemp() + "/landing")
+    landing = Landing(spark, folder)
+    base = tempfile.mkdtemp(prefix="stream-stop-")
+    _land_each_file(spark, landing, f"{base}/landing")
+    store, merge, calls = TableStore(spark, f"{base}/tables"), ingest.merge_silver, []
+
+    def failing_once(*args):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        return merge(*args)
+
+    def run():
+        ingest.stream_silver(spark, f"{base}/landing", landing.extracts(VEHICLES).schema, lambda: Landing(spark, folder).files(VEHICLES),
+                             store, VEHICLE_TABLES, f"{base}/checkpoint", max_files_per_trigger=1)
+
+    monkeypatch.setattr(ingest, "merge_silver", failing_once)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    first = landing.files(VEHICLES).orderBy("arrived_at", "file_id").first()
+    landing.extracts(VEHICLES).filter(F.col("file_id") == first.file_id).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    run()
+    assert store.read(VEHICLE_TABLES.bronze).count() == 12
+    assert store.read(VEHICLE_TABLES.silver).count() == 10
