@@ -79,7 +79,7 @@ def apply_batch(
     landed = batch.groupBy("file_id").agg(F.min(LANDED).alias(LANDED))
     if store.current(finished) is not None:
         landed = new_rows(landed, store.read(finished), ["file_id"])
-    landed = landed.join(files().select("file_id", LOAD_DATE), "file_id")
+    landed = landed.join(files().select("file_id", LOAD_DATE), "file_id").persist()
     rows = batch.join(landed, ["file_id", LANDED])
     days = [r[0] for r in landed.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
     progress = store.meta(table).get(PROGRESS, {})
@@ -96,6 +96,7 @@ def apply_batch(
         names = landed.filter(F.col(LOAD_DATE) == F.lit(day)).select("file_id")
         if store.create(finished, names) is None:
             store.append(finished, names)
+    landed.unpersist()
     return out
 
 
