@@ -29,6 +29,8 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 SECTIONS = {"article", "aside", "body", "footer", "form", "header", "main", "nav", "section"}
 #: An opening tag on the left ends an open element of the same set on its own level.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that leave an open head open; anything else begins the body.
+IN_HEAD = {"base", "head", "html", "link", "meta", "noscript", "script", "style", "template", "title"}
 MARK = "data-main"
 
 
@@ -48,6 +50,11 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self._features(text), any(m for _, _, m in self.stack)))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        """A head may lack its end tag: the first thing that cannot stand in it ends it."""
+        if self.stack and self.stack[-1][0] == "head":
+            self.stack.pop()
+
     def _features(self, text: str) -> list[str]:
         tags = [t for t, _, _ in self.stack if t not in INLINE]
         near = next((t for t in reversed(tags) if t in SECTIONS), "none")
@@ -60,6 +67,8 @@ class _Blocks(HTMLParser):
         return sorted(found)
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -93,6 +102,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not any(t in UNSEEN for t, _, _ in self.stack):
             self.parts.append(data)
             if any(t == "a" for t, _, _ in self.stack):

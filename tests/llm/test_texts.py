@@ -64,6 +64,14 @@ def test_main_text(spark):
     assert [r.text for r in rows] == ["A & B\n\nOne bold word. Next\n\nTwo", "", ""]
 
 
+@pytest.mark.parametrize("body", ["<body>", ""])
+def test_main_text_of_a_page_without_head_end(body):
+    article = "<article><h1>Boats</h1><p>One boat left the harbour in the morning.</p></article>"
+    page = f"<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p {{}}</style>{body}{article}"
+    assert default_tagger().main_text(page) == "Boats\n\nOne boat left the harbour in the morning."
+    assert [t for t, _, _ in text_blocks(f"<head><title>T</title>{body}Bare text<p>more")] == ["Bare text", "more"]
+
+
 def test_notices(spark):
     text = "The driver must show a license before the car is released.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0."
     rows = with_notices(spark.createDataFrame([(text,), (None,)], "text string")).collect()
