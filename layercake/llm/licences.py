@@ -4,13 +4,18 @@ Paragraphs are classified by logistic regression over the words and word pairs t
 one class per licence family and one for everything else. The threshold of that unknown class is
 calibrated on held-out paragraphs. A predicted family counts only if the paragraph also holds most
 word pairs of one of the family's notice templates.
+
+Each line is a paragraph of its own, as notices often follow each other line by line. Longer notices
+are usually wrapped, so neighbouring lines are also read on: wherever a stretch of words over several
+lines holds most word pairs of a template, that stretch is classified as well.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -123,6 +128,12 @@ class NoticeClassifier:
         self.words = frozenset(f for f in index if isinstance(f, str))
         self.bias = w[-1]
         self.templates = {name: [_features(t) - set(WORD.findall(t.lower())) for t in texts] for name, texts in notices.items()}
+        self.sizes: list[int] = []
+        self.holders: dict[tuple, list[int]] = defaultdict(list)
+        for template in (t for family in self.templates.values() for t in family):
+            for pair in template:
+                self.holders[pair].append(len(self.sizes))
+            self.sizes.append(len(template))
         # the threshold that tells most held-out paragraphs apart: between the unknown and the notices
         held, y = sample(4)
         best = np.array([self.probabilities(f)[1:].max() for f in held])
@@ -146,16 +157,74 @@ class NoticeClassifier:
         near = max(len(t & features) / len(t) for t in self.templates[name])
         return (name if near >= self.similarity else UNKNOWN), float(p[k]), near
 
-    def notices(self, text: str) -> list[dict]:
+    def _stretches(self, words: list[str], lines: list[int]) -> Iterator[tuple[int, int]]:
+        """First and last word of each stretch over several lines that holds most of a template.
+
+        A stretch may have a quarter more words than the template.
+        """
+        hits = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:], strict=False)):
+            for k in self.holders.get(pair, ()):
+                hits[k].append((at, pair))
+        for k, found in hits.items():
+            size, held, start = self.sizes[k], Counter(), 0
+            if len(found) < self.similarity * size:
+                continue
+            best = None
+            for at, pair in found:
+                if best and at > best[1] + size:
+                    yield best[1:]
+                    best = None
+                held[pair] += 1
+                # pairs that stand too far back, or again later, are not needed
+                while at - found[start][0] > 1.25 * size + 1 or held[found[start][1]] > 1:
+                    first = found[start][1]
+                    held[first] -= 1
+                    if not held[first]:
+                        del held[first]
+                    start += 1
+                first = found[start][0]
+                if len(held) >= self.similarity * size and lines[first] < lines[at + 1] and (not best or len(held) > best[0]):
+                    best = (len(held), first, at + 1)
+            if best:
+                yield best[1:]
+
+    def _wrapped(self, words: list[str], lines: list[int], taken: set[int]) -> Iterator[dict]:
+        """Notices in consecutive lines; ``taken`` are lines that hold a notice by themselves."""
         found = []
-        for n, paragraph in enumerate(text.split("\n")):
+        for first, last in self._stretches(words, lines):
+            if taken.isdisjoint(range(lines[first], lines[last] + 1)):
+                family, probability, near = self.classify(" ".join(words[first : last + 1]))
+                if family != UNKNOWN:
+                    found.append((-near, -probability, first, last, family))
+        # templates resemble each other: of stretches that overlap, the most similar counts
+        kept: list[tuple[int, int]] = []
+        for near, probability, first, last, family in sorted(found):
+            if all(last < a or b < first for a, b in kept):
+                kept.append((first, last))
+                yield {"paragraph": lines[first], "family": family, "probability": -probability, "similarity": -near}
+
+    def notices(self, text: str) -> list[dict]:
+        found, words, lines = [], [], []
+        taken: set[int] = set()
+        for n, paragraph in enumerate([*text.split("\n"), ""]):
+            here = WORD.findall(paragraph.lower())
+            if here:
+                words += here
+                lines += [n] * len(here)
+            elif words:
+                # a line without words, comment marks or not, ends what belongs together
+                if lines[0] < lines[-1]:
+                    found += self._wrapped(words, lines, taken)
+                words, lines = [], []
             # a template's word pairs need at least two of its words
             if len(self.words.intersection(paragraph.lower().split())) < 2:
                 continue
             family, probability, near = self.classify(paragraph)
             if family != UNKNOWN:
+                taken.add(n)
                 found.append({"paragraph": n, "family": family, "probability": probability, "similarity": near})
-        return found
+        return sorted(found, key=lambda notice: notice["paragraph"])
 
 
 @lru_cache(maxsize=1)
@@ -165,7 +234,8 @@ def default_classifier() -> NoticeClassifier:
 
 def with_notices(docs: DataFrame, text: str = "text", into: str = "notices", classifier: NoticeClassifier | None = None) -> DataFrame:
     """Add the licence notices of each text: structs of ``paragraph`` (from 0), ``family``,
-    ``probability`` and ``similarity``. Paragraphs are lines. Null and empty texts have none; rows are
+    ``probability`` and ``similarity``. Paragraphs are lines; a wrapped notice has the number of its first
+    line. Null and empty texts have none; rows are
     independent and keep their other columns, but one named ``into`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier or default_classifier())

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from layercake.llm.bpe import with_decoded, with_ids
 from layercake.llm.chat import ChatTemplate, conversation_digests, format_turns
-from layercake.llm.licences import with_notices
+from layercake.llm.licences import default_classifier, with_notices
 from layercake.llm.maintext import default_tagger, labelled_pages, text_blocks, with_main_text
 
 # made up: control strings and escapes inside ordinary turns
@@ -76,3 +76,43 @@ def test_notices(spark):
     text = "The driver must show a license before the car is released.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0."
     rows = with_notices(spark.createDataFrame([(text,), (None,)], "text string")).collect()
     assert [[(n.paragraph, n.family) for n in r.notices] for r in rows] == [[(1, "mit"), (2, "cc-by-nc")], []]
+
+
+WRAPPED = {
+    "mit": """Copyright (c) A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "gpl": """A program for boats
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "lgpl": """A library for boats
+
+This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "bsd": """All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+@pytest.mark.parametrize("family", WRAPPED)
+def test_wrapped_notices(family, mark):
+    text = "\n".join(mark + line for line in WRAPPED[family].split("\n"))
+    assert [(n["paragraph"], n["family"]) for n in default_classifier().notices(text)] == [(2, family)]
+
+
+def test_a_notice_in_narrow_lines_between_others():
+    words = WRAPPED["mit"].split("\n\n")[1].split()
+    narrow = "\n".join(" ".join(words[i : i + 5]) for i in range(0, len(words), 5))
+    text = f"Released under CC0 1.0, dedicated to the public domain.\nThe boat left the harbour.\n{narrow}\nThe fish was good."
+    assert [(n["paragraph"], n["family"]) for n in default_classifier().notices(text)] == [(0, "cc0"), (2, "mit")]
