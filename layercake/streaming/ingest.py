@@ -20,9 +20,10 @@ stream started are found.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,8 +35,16 @@ from layercake.sources.tables import TableStore
 from layercake.functions.casts import skip_nan
 
 PROGRESS = "stream_progress"
-#: Column with the landed file that a streamed row came in.
-LANDED = "__landed_file"
+#: Columns with the landed file that a streamed row came in, the delivery it is part of, and its time.
+LANDED, DELIVERY, LANDED_AT = "__landed_file", "__delivery", "__landed_at"
+
+
+def delivery_of(path: Column, source: str) -> Column:
+    """Id of the delivery that a landed file is part of; the file's own path if nothing tells."""
+    write = F.regexp_extract(path, r"/part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$", 1)
+    root = re.sub("^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", source).rstrip("/")
+    folder = F.regexp_extract(path, re.escape(root) + "/+(.+)/[^/]+$", 1)
+    return F.when(write != "", write).when(folder != "", folder).otherwise(path)
 
 
 def run_stream(
@@ -52,7 +61,12 @@ def run_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
-        .select("*", F.col("_metadata.file_path").alias(LANDED))
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias(LANDED),
+            delivery_of(F.col("_metadata.file_path"), source).alias(DELIVERY),
+            F.col("_metadata.file_modification_time").alias(LANDED_AT),
+        )
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -75,13 +89,27 @@ def apply_batch(
 ) -> dict[str, int]:
     """Apply a micro-batch's loads in ascending day; returns rows appended per load."""
     finished = f"{table}_files"
-    # of a file that landed twice, the first landing counts
-    landed = batch.groupBy("file_id").agg(F.min(LANDED).alias(LANDED))
+    landed = batch.select("file_id", LANDED, DELIVERY, LANDED_AT).distinct()
+    first = landed.groupBy("file_id").agg(F.min(F.struct(LANDED_AT, DELIVERY))[DELIVERY].alias("first"))
     if store.current(finished) is not None:
-        landed = new_rows(landed, store.read(finished), ["file_id"])
-    landed = landed.join(files().select("file_id", LOAD_DATE), "file_id").persist()
-    rows = batch.join(landed, ["file_id", LANDED])
-    days = [r[0] for r in landed.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
+        known = store.read(finished)
+        if DELIVERY not in known.columns:
+            # listed without their deliveries: nothing can be added to these files
+            store.replace(finished, known.select("file_id", F.lit("").alias(LANDED), F.lit("").alias(DELIVERY)))
+            known = store.read(finished)
+        landed = new_rows(landed, known, ["file_id", LANDED])
+        earlier = known.groupBy("file_id").agg(F.min(DELIVERY).alias("earlier"))
+        first = first.join(earlier, "file_id", "left").select("file_id", F.coalesce("earlier", "first").alias("first"))
+    landed = landed.join(first, "file_id").join(files().select("file_id", LOAD_DATE), "file_id")
+    landed = landed.withColumn("again", F.col(DELIVERY) != F.col("first")).persist()
+    unclear = F.col("again") & (F.col(DELIVERY) == F.col(LANDED)) & (F.col("first") != "")
+    found = landed.groupBy(LOAD_DATE).agg(F.min("again"), F.max(F.when(unclear, F.col(LANDED)))).orderBy(LOAD_DATE).collect()
+    for _, _, path in found:
+        if path is not None:
+            raise ValueError(f"{path} holds rows of an extract file that landed before: land each delivery in a folder of its own")
+    days = [day for day, again, _ in found if not again]
+    landed_once = landed.filter(~F.col("again")).select("file_id", LANDED, DELIVERY, LOAD_DATE)
+    rows = batch.drop(DELIVERY).join(landed_once, ["file_id", LANDED])
     progress = store.meta(table).get(PROGRESS, {})
     done = set(progress["loads"]) if progress.get("epoch") == epoch else set()
     out = {}
@@ -93,7 +121,7 @@ def apply_batch(
             out[load] = apply_load(store, table, part, keys, load, extra_meta={PROGRESS: {"epoch": epoch, "loads": sorted(done)}})
         if after_load is not None:
             after_load(load)
-        names = landed.filter(F.col(LOAD_DATE) == F.lit(day)).select("file_id")
+        names = landed_once.filter(F.col(LOAD_DATE) == F.lit(day)).select("file_id", LANDED, DELIVERY)
         if store.create(finished, names) is None:
             store.append(finished, names)
     landed.unpersist()

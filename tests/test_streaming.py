@@ -87,3 +87,29 @@ def test_a_stop_between_bronze_and_silver_and_a_file_landed_again(spark, monkeyp
     run()
     assert store.read(VEHICLE_TABLES.bronze).count() == 12
     assert store.read(VEHICLE_TABLES.silver).count() == 10
+
+
+@pytest.mark.parametrize("files_at_once", [1, None])
+def test_a_file_landed_in_parts_keeps_all_rows_and_its_repeat_adds_none(spark, files_at_once):
+    """Made-up delivery: every extract file lands as three parquet files, and then all of it again."""
+    landing = Landing(spark, fixtures.write_landing(spark, tempfile.mkdtemp() + "/landing"))
+    base = tempfile.mkdtemp(prefix="stream-parts-")
+    store = TableStore(spark, f"{base}/tables")
+    rows = landing.extracts(VEHICLES)
+    for _ in range(2):
+        for day in landing.load_dates(VEHICLES):
+            of_day = landing.rows_with_load(VEHICLES).filter(F.col(LOAD_DATE) == F.lit(day)).select(*rows.columns)
+            of_day.repartition(3).write.mode("append").parquet(f"{base}/landing")
+        ingest.ingest_arrivals(spark, f"{base}/landing", rows.schema, lambda: Landing(spark, landing.folder).files(VEHICLES), store,
+                               VEHICLE_TABLES.bronze, f"{base}/checkpoint", max_files_per_trigger=files_at_once)
+        got = [tuple(r) for r in store.read(VEHICLE_TABLES.bronze).collect()]
+        assert rows_equal(got, _batch_bronze(landing)) is None
+
+
+def test_what_tells_a_delivery(spark):
+    write = "0a1b2c3d-0000-4000-8000-00000000000f"
+    names = [f"part-00000-{write}-c000.snappy.parquet", f"day=1/part-00001-{write}.c000.parquet", "first/a.parquet", "first/b.parquet", "a.parquet"]
+    paths = spark.createDataFrame([(f"file:///data/landing/{n}",) for n in names], "path string")
+    for source in ("/data/landing", "file:///data/landing/", "file:/data/landing"):
+        got = [r[0] for r in paths.select(ingest.delivery_of(F.col("path"), source)).collect()]
+        assert got == [write, write, "first", "first", "file:///data/landing/a.parquet"]
