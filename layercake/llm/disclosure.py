@@ -2,20 +2,24 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern. Other words can identify
 a person as well: a term that hardly ever occurs without the same entity tells a reader who is
-meant. Over the whole corpus, the information a term gives about an entity is estimated from how
-often both stand in the same line:
+meant. An entity is a set of identifiers that stand in the same texts. Over the whole corpus, the
+information a term gives about an entity is estimated from how often both stand in the same text:
 
-    disclosure = log2(n(term, entity) * N / (n(term) * n(entity))) / log2(N / n(entity))
+    sure = (n(term, entity) + DOUBT * n(entity) / N) / (n(term) + DOUBT)
+    disclosure = 1 + log2(sure) / log2(N / n(entity))
 
-where ``n`` counts different lines and ``N`` is their number. It is 1 when the term occurs with the
-entity only, and 0 when it tells nothing. Terms above one threshold are generalised, those above a
-higher one removed. Repeated lines count once, so copies of a document prove nothing.
+where ``n`` counts different texts and ``N`` is their number. ``sure`` is how surely the term tells the
+entity, drawn towards the entity's share of all texts as long as the term is rare. So an entity seen
+once has terms too, but needs more texts around it. Disclosure is 0 when the term tells nothing and
+nears 1 the more often it occurs, and with the entity only. Terms above one threshold are generalised
+to a mark, those above a higher one removed. Copies of a text count once, so they prove nothing.
 
-All of it is DataFrame expressions; only words of lines that hold an entity are ever shuffled.
+All of it is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +38,13 @@ PATTERNS = {
 }
 #: What a text must contain for a pattern to be worth a look.
 HINTS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][0-9 -]{14}", "phone": "[+][0-9]"}
-KINDS = [*PATTERNS, "term"]
+#: Kinds of words that give an entity away, by what is done to them.
+ACTIONS = {"generalise": "term", "remove": "removed"}
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 #: What may not stand beside a word, so that parts of addresses and codes are no words.
 BEFORE, BEHIND = r"(?<![\p{L}\p{N}@._%+-])", r"(?![\p{L}\p{N}@_%+-])"
-#: Words that are compared within one pass over the documents.
-TERMS_AT_ONCE = 2_000
+#: Texts without the entity that a term is taken to stand in besides those seen.
+DOUBT = 0.7
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -53,8 +58,8 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: Column, kind: str) -> Column:
-    """All matches of a pattern as spans; starts are summed up from the pieces between them."""
+def _located(text: Column, pattern: Column, kind_of: Callable[[Column], Column]) -> Column:
+    """Matches of a pattern that have a kind, as spans; starts are summed up from the pieces between matches."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     steps = F.zip_with(F.split(text, pattern), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     steps = F.filter(steps, lambda s: s["value"].isNotNull())
@@ -63,8 +68,10 @@ def _located(text: Column, pattern: Column, kind: str) -> Column:
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + step["gap"]
         end = start + F.length(step["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span.cast(SPAN)).alias("spans"))
+        kind = kind_of(step["value"])
+        span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
+        spans = F.when(kind.isNotNull(), F.array_append(state["spans"], span.cast(SPAN))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     return F.aggregate(steps, start, add, lambda state: state["spans"])
@@ -76,71 +83,81 @@ def identifier_spans(text: Column) -> Column:
     spans = []
     for kind, pattern in PATTERNS.items():
         valid = partial(_valid, kind)
-        found = F.filter(_located(text, F.lit(pattern), kind), lambda s: valid(s["value"]))
+        found = F.filter(_located(text, F.lit(pattern), lambda _, kind=kind: F.lit(kind)), lambda s: valid(s["value"]))
         spans.append(F.when(text.rlike(HINTS[kind]), found).otherwise(none))
     return F.concat(*spans)
 
 
-def revealing_terms(
-    marked: DataFrame, text: str, spans: str, generalise: float = 0.9, remove: float = 0.98, min_lines: int = 3, min_chars: int = 3
-) -> DataFrame:
+def _word(min_chars: int) -> Column:
+    return F.lit(BEFORE + rf"\p{{L}}{{{min_chars},}}+" + BEHIND)
+
+
+def _terms(text: str, min_chars: int) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.col(text), _word(min_chars), F.lit(0)), F.lower))
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def revealing_terms(texts: DataFrame, generalise: float = 0.9, remove: float = 0.98, min_chars: int = 3) -> DataFrame:
     """Terms that disclose an entity: ``term``, ``disclosure`` and ``action``.
 
-    ``marked`` holds texts with their identifier spans. A term is a word of letters. It needs
-    ``min_lines`` different lines with the entity.
+    ``texts`` has the columns ``text`` and ``key``, a hash of the text. A term is a word of at least
+    ``min_chars`` letters.
     """
-    spark = marked.sparkSession
-    word = F.lit(BEFORE + rf"\p{{L}}{{{min_chars},}}+" + BEHIND)
-    words = lambda line: F.array_distinct(F.regexp_extract_all(F.lower(line), word, F.lit(0)))
-    body = F.col(text)
-    near = (
-        marked.filter(F.size(spans) > 0)
-        .select(F.explode(F.split(body, "\n")).alias("line"), F.col(spans).alias("spans"))
-        .select("line", F.explode("spans.value").alias("entity"))
-        .filter(F.contains("line", "entity"))
-        .distinct()
+    n_texts = F.lit(texts.agg(F.approx_count_distinct("key", 0.01)).first()[0])
+    copies = _stored(texts.groupBy("key").agg(F.count("*").alias("copies")).filter("copies > 1"), "copies")
+    marked = texts.withColumn("found", computed_once(identifier_spans(F.col("text")))).filter(F.size("found") > 0)
+    marked = marked.select("key", _terms("text", min_chars).alias("terms"), F.array_distinct("found.value").alias("found"))
+    marked = _stored(marked.dropDuplicates(["key"]), "marked")
+
+    # identifiers that stand in the same texts have all counts in common, so they are one entity
+    places = marked.select("key", F.explode("found").alias("identifier"))
+    texts_of = places.groupBy("identifier").agg(
+        F.count("*").alias("n_entity"), F.bit_xor("key").alias("a"), F.bit_xor(F.xxhash64("key")).alias("b")
     )
-    of_entity = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = near.select("entity", F.explode(words(F.col("line"))).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = pairs.filter(F.col("n_both") >= min_lines).join(of_entity, "entity")
-    path = fresh_path(spark, "revealing")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    terms = pairs.select("term").distinct()
-    lines = marked.select(F.explode(F.split(body, "\n")).alias("line"))
-    n_lines = F.lit(lines.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0])
-    seen = lines.select(F.xxhash64("line").alias("line"), F.explode(words(F.col("line"))).alias("term")).join(terms, "term")
-    of_term = seen.distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    gain = F.log2(F.col("n_both") * n_lines / (F.col("n_term") * F.col("n_entity"))) / F.log2(n_lines / F.col("n_entity"))
-    told = pairs.join(of_term, "term").groupBy("term").agg(F.max(gain).alias("disclosure")).filter(F.col("disclosure") >= generalise)
+    entities = places.join(texts_of, "identifier").select("key", "n_entity", "a", "b").distinct()
+    pairs = entities.join(marked, "key").select("n_entity", "a", "b", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("n_entity", "a", "b", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_entity") < n_texts)
+
+    share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
+    seen = texts.join(copies, "key", "left").select(share, F.explode(_terms("text", min_chars)).alias("term"))
+    of_term = seen.groupBy("term").agg(F.sum("share").alias("n_term"))
+    sure = (F.col("n_both") + DOUBT * F.col("n_entity") / n_texts) / (F.col("n_term") + DOUBT)
+    disclosure = 1 + F.log2(sure) / F.log2(n_texts / F.col("n_entity"))
+    told = pairs.join(of_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure")).filter(F.col("disclosure") >= generalise)
     return told.withColumn("action", F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise"))
 
 
-def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans", **thresholds) -> DataFrame:
+def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans", min_chars: int = 3, **thresholds) -> DataFrame:
     """Add all spans of personal data in each text as an array of structs, by kind and start.
 
-    Fields: ``kind`` (email, ip, card, phone or term), ``start``, ``end`` (code points, exclusive) and
-    ``value``. Null and empty texts have none. All rows and other columns stay; a column named
-    ``into`` is replaced.
+    Fields: ``kind`` (email, ip, card, phone, term for a word to generalise or removed for one to
+    remove), ``start``, ``end`` (code points, exclusive) and ``value``; words of both kinds stand in one order. Null and empty texts
+    have none. All rows and other columns stay; a column named ``into`` is replaced.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    marked = docs.withColumn(into, computed_once(identifier_spans(body)))
-    plain = docs.select(body.alias("text"))
-    terms = revealing_terms(plain.withColumn("spans", computed_once(identifier_spans(F.col("text")))), "text", "spans", **thresholds)
-    path = fresh_path(docs.sparkSession, "terms")
-    terms.select("term").write.parquet(path)
-    terms = docs.sparkSession.read.parquet(path)
-    blocks = 1 + (terms.count() - 1) // TERMS_AT_ONCE
-    for b in range(blocks):
-        block = [r.term for r in terms.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == b).collect()]
-        if block:
-            pattern = "(?iu)" + BEFORE + "(?:" + "|".join(sorted(block)) + ")" + BEHIND
-            marked = marked.withColumn(into, computed_once(F.concat(F.col(into), _located(body, F.lit(pattern), "term"))))
-    return marked
+    texts = docs.select(body.alias("text")).withColumn("key", F.xxhash64("text"))
+    terms = _stored(revealing_terms(texts, min_chars=min_chars, **thresholds), "terms")
+    held = texts.select("key", F.explode(_terms("text", min_chars)).alias("term")).join(terms, "term")
+    listed = [F.collect_set(F.when(F.col("action") == action, F.col("term"))).alias(action) for action in ACTIONS]
+    key, words = unused_name(docs, "key"), unused_name(docs, "words")
+    held = _stored(held.groupBy(F.col("key").alias(key)).agg(F.struct(*listed).alias(words)), "held")
+
+    def kind_of(word: Column) -> Column:
+        kinds = [F.when(F.array_contains(F.col(words)[action], F.lower(word)), kind) for action, kind in ACTIONS.items()]
+        return F.coalesce(*kinds)
+
+    told = F.when(F.col(words).isNotNull(), _located(body, _word(min_chars), kind_of)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    marked = docs.withColumn(key, F.xxhash64(body)).join(held, key, "left")
+    return marked.withColumn(into, computed_once(F.concat(identifier_spans(body), told))).drop(key, words)
 
 
 def without_personal_data(docs: DataFrame, text: str = "text", **thresholds) -> DataFrame:
-    """Replace every span of personal data in the texts by its kind in angle brackets.
+    """Replace every span of personal data in the texts by its kind in angle brackets, or by nothing if it is to be removed.
 
     Where spans overlap, the one that starts first and then the longest counts, and the rest of the
     others goes with it. Texts without personal data, null ones included, stay as they are.
@@ -152,7 +169,8 @@ def without_personal_data(docs: DataFrame, text: str = "text", **thresholds) ->
 
     def put(state: Column, s: Column) -> Column:
         end = -s["end"]
-        added = F.concat(state["text"], F.substring(body, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        mark = F.when(s["kind"] == ACTIONS["remove"], "").otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+        added = F.concat(state["text"], F.substring(body, state["at"] + 1, s["start"] - state["at"]), mark)
         return F.struct(
             F.greatest(state["at"], end).alias("at"), F.when(s["start"] >= state["at"], added).otherwise(state["text"]).alias("text")
         )
@@ -166,11 +184,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document of the folder's ``documents`` table."""
     docs = with_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda *kinds: F.size(F.filter("spans", lambda s: s["kind"].isin(*kinds))).cast("long").alias(f"n_{kinds[0]}")
     return docs.select(
         "doc_id",
-        *[count(k) for k in KINDS[:4]],
-        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        *[count(k) for k in PATTERNS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
-        count("term"),
+        count(*ACTIONS.values()),
     )

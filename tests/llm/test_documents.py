@@ -162,6 +162,18 @@ def test_terms_that_stand_with_one_address_are_removed(spark):
     assert all(clean[i] == lines[i] for i in [*range(4, 204), 205, 206])
 
 
+def test_terms_of_addresses_seen_once_and_often(spark):
+    # made up: nobody has these names and addresses
+    texts = ["Mr Quillfeather went home\nmail q.f@c.org, +1 (555) 010-9999"] * 3 + [f"Vondrake{'!' * i} or v@c.org" for i in range(9)]
+    texts += [f"went home by mail {i}" for i in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in without_personal_data(rows).collect()}
+    # one text, though copied, makes a word doubtful enough to leave a mark; nine leave nothing of it
+    assert {clean[i] for i in range(3)} == {"Mr <TERM> went home\nmail <EMAIL>, <PHONE>"}
+    assert [clean[i] for i in range(3, 12)] == [f"{'!' * i} or <EMAIL>" for i in range(9)]
+    assert all(clean[i] == texts[i] for i in range(12, len(texts)))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == substrings.repeated_bytes(none).count() == backoff.backoff_scores(none).count() == 0
