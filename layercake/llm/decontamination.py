@@ -3,7 +3,8 @@
 An item of ``m`` characters may differ from its copy by ``k`` edits. Cut into ``k + 1`` pieces, at
 least one piece must then occur unchanged, because ``k`` edits cannot touch them all. All pieces of
 all items are searched in one pass over a text; each hit proposes a place, and the bit-parallel edit
-distance of Myers decides over it.
+distance of Myers decides over it. In short items an edit can change everything, so they must occur
+unchanged and as whole words.
 
 Items are a query set: they are handed to the tasks in blocks of bounded size, and every block is
 matched against every document.
@@ -53,11 +54,17 @@ def best_match(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best
 
 
+def _parted(text: str, at: int) -> bool:
+    """Whether no word goes on across this place."""
+    return not (0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum())
+
+
 class ItemMatcher:
-    """Finds a block of items in texts."""
+    """Finds a block of items in texts; those under ``min_chars`` characters only as they are."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float):
-        self.items = [(i, t, int(edits * len(t))) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], edits: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(i, t, int(edits * len(t)) if len(t) >= min_chars else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, k) in enumerate(self.items):
             cuts = [len(text) * j // (k + 1) for j in range(k + 2)]
@@ -77,6 +84,10 @@ class ItemMatcher:
         out = []
         for n, found in starts.items():
             item_id, item, k = self.items[n]
+            if len(item) < self.min_chars:
+                if any(_parted(text, a) and _parted(text, a + len(item)) for a in found):
+                    out.append({"item_id": item_id, "edits": 0})
+                continue
             windows: list[list[int]] = []
             for start in sorted(found):
                 a, b = max(0, start - k), start + len(item) + k
@@ -90,18 +101,18 @@ class ItemMatcher:
         return sorted(out, key=lambda x: x["item_id"])
 
 
-def _blocks(items: DataFrame, item_id: str, text: str, min_chars: int) -> list[list[tuple[int, str]]]:
-    """The items in blocks of about ``BLOCK_BYTES``, without those too short to tell."""
+def _blocks(items: DataFrame, item_id: str, text: str) -> list[list[tuple[int, str]]]:
+    """The items in blocks of about ``BLOCK_BYTES``, without empty ones."""
     rows = items.select(F.col(f"`{item_id}`").cast("long").alias("i"), F.col(f"`{text}`").cast("string").alias("t"))
-    rows = rows.filter(F.col("i").isNotNull() & (F.length("t") >= min_chars))
+    rows = rows.filter(F.col("i").isNotNull() & F.col("t").isNotNull())
     size = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
     block = F.pmod(F.xxhash64("i", "t"), F.lit(count))
     blocks = ([(r.i, plain(r.t)) for r in rows.filter(block == b).distinct().collect()] for b in range(count))
-    return [[x for x in b if len(x[1]) >= min_chars] for b in blocks]
+    return [[x for x in b if x[1]] for b in blocks]
 
 
-def _search(spark: SparkSession, block: list[tuple[int, str]], edits: float):
+def _search(spark: SparkSession, block: list[tuple[int, str]], edits: float, min_chars: int):
     """A function of text columns that finds the items of one block."""
     shared = spark.sparkContext.broadcast(block)
     matcher: list[ItemMatcher] = []
@@ -109,7 +120,7 @@ def _search(spark: SparkSession, block: list[tuple[int, str]], edits: float):
     @F.pandas_udf("array<struct<item_id: long, edits: int>>")
     def search(texts: pd.Series) -> pd.Series:
         if not matcher:
-            matcher.append(ItemMatcher(shared.value, edits))
+            matcher.append(ItemMatcher(shared.value, edits, min_chars))
         return pd.Series([matcher[0].matches(t or "") for t in texts], dtype=object)
 
     return search
@@ -126,12 +137,12 @@ def item_matches(
 ) -> Column:
     """Array column of the items found in each text: structs of ``item_id`` and ``edits``.
 
-    Up to ``edits`` times an item's length may differ. Null, empty and short items (under
-    ``min_chars`` characters) are not searched for; a null or empty text has no match. Items that
-    share an id count as one.
+    Up to ``edits`` times an item's length may differ. Short items (under ``min_chars`` characters)
+    count only where they stand unchanged and as whole words. Null and empty items are not searched
+    for; a null or empty text has no match. Items that share an id count as one.
     """
-    blocks = [b for b in _blocks(items, item_id, item_text, min_chars) if b]
-    found = [_search(docs.sparkSession, b, edits)(F.col(f"`{text}`").cast("string")) for b in blocks]
+    blocks = [b for b in _blocks(items, item_id, item_text) if b]
+    found = [_search(docs.sparkSession, b, edits, min_chars)(F.col(f"`{text}`").cast("string")) for b in blocks]
     return F.concat(*found) if found else F.array().cast("array<struct<item_id: long, edits: int>>")
 
 

@@ -125,6 +125,14 @@ def test_items_with_edits(spark, docs):
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_short_items_count_as_whole_words(spark):
+    texts = ["Q: who  built\nThe boat?", "who built the boat", "who built the boats?", "somewho built the boat?", "who build the boat?", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who built the boat?"), (2, "built the boat"), (3, " ")], "item_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.m] for r in rows.select("doc_id", item_matches(rows, items).alias("m")).collect()}
+    assert found == {0: [(1, 0), (2, 0)], 1: [(2, 0)], 2: [], 3: [(2, 0)], 4: [], 5: []}
+
+
 def test_edit_distance():
     rng = random.Random(5)
 
