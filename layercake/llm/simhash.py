@@ -172,7 +172,7 @@ def fingerprint_links(fingerprints: DataFrame, column: str, max_distance: int, s
             turn = offset[block].astype(np.uint64)
             back = np.where(turn > 0, (spun >> turn) | (spun << ((np.uint64(64) - turn) % np.uint64(64))), spun)
             hub = [f"{u}:{v}" for u, v in zip(unit[kept], spun[label[kept]], strict=True)]
-            yield pd.DataFrame({column: back[kept].view(np.int64), "hub": hub})
+            yield pd.DataFrame({column: back[kept].view(np.int64), "hub": pd.Series(hub, dtype=object)})
 
     return rows.repartition("unit").sortWithinPartitions("unit").mapInPandas(walk, f"`{column}` long, hub string")
 

@@ -88,6 +88,13 @@ def test_near_duplicate_groups(docs):
     assert sorted(i for i in kept if i is not None) == sorted({c for c in smallest if c is not None})
 
 
+def test_documents_without_near_duplicates(spark):
+    rng = random.Random(8)
+    texts = [(i, " ".join(str(rng.random()) for _ in range(30))) for i in range(40)]
+    groups = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(i, i) for i in range(40)]
+
+
 def test_repeated_bytes(docs, small_blocks):
     rows = [(exchange.NO_ID if i is None else i, (t or "").encode()) for i, t in made_up_texts()]
     first: dict[bytes, int] = {}
