@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from layercake.session import fresh_path
 
-#: Different lines in a shard, and lines that one copy of a shard looks up.
-SHARD_KEYS, QUESTIONS = 1 << 20, 1 << 21
+#: Lines in a shard on average.
+SHARD_LINES = 1 << 20
 #: Rows that leave a task at a time.
 ROWS = 100_000
 SPACES = b" \t\n\x0b\f\r"
@@ -182,13 +182,15 @@ def without_common_lines(
     """
     if min_docs < 2:
         raise ValueError("min_docs must be 2 or more")
-    spark, questions = docs.sparkSession, QUESTIONS
+    spark = docs.sparkSession
     rows = docs.select(
         F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).cast("binary").alias("text"),
     )
     lines = _written(_hashed_lines(rows, min_chars, ROWS), "lines")
-    shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), lines.count() // SHARD_KEYS)
+    n = lines.count()
+    shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n // SHARD_LINES)
+    questions = 2 * (1 + n // shards)  # for one copy of a shard
     lines = lines.withColumn("shard", F.pmod("a", F.lit(shards)))
     different = lines.groupBy("shard", "a", "b").agg(
         F.count_if("first").alias("docs"), F.count("*").alias("lines"), F.max("id").alias("last")

@@ -48,9 +48,8 @@ def by_hand(rows: list[tuple], min_docs: int) -> Counter:
     return want
 
 
-@pytest.mark.parametrize(("min_docs", "questions"), [(5, 1 << 21), (2, 7)])
-def test_common_lines(spark, monkeypatch, min_docs, questions):
-    monkeypatch.setattr(commonlines, "QUESTIONS", questions)  # few questions: shards are copied
+@pytest.mark.parametrize("min_docs", [5, 2])
+def test_common_lines(spark, monkeypatch, min_docs):
     monkeypatch.setattr(commonlines, "ROWS", 50)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, copies int, kept string")
