@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+import random
 import re
 
 import pytest
@@ -231,7 +232,6 @@ def test_infer_types_brute_force(spark, request, which):
     want = []
     for dataset in ("vehicles", "emissions"):
         recs = brute_records(lines, dataset)
-        rejected = {r[0] for r in recs if len(r[3]) > len(r[2])}
         headers = {r[0]: r[2] for r in recs}
         for name, lines_ in _files(lines).items():
             if name.startswith(f"inbox/{dataset}/") and name not in headers:
@@ -239,7 +239,7 @@ def test_infer_types_brute_force(spark, request, which):
         for name, header in headers.items():
             for col in dict.fromkeys(header):
                 i = header.index(col)
-                vals = [_na(r[3][i]) if i < len(r[3]) else None for r in recs if r[0] == name and name not in rejected]
+                vals = [_na(r[3][i]) if i < len(r[3]) else None for r in recs if r[0] == name and len(r[3]) <= len(header)]
                 vals = [v for v in vals if v is not None]
                 if not vals:
                     kind = "string"
@@ -256,6 +256,23 @@ def test_infer_types_brute_force(spark, request, which):
     assert rows_equal(got, want) is None, rows_equal(got, want)
 
 
+@pytest.mark.parametrize("range_lines", [1, 3, 16])
+def test_records_do_not_depend_on_the_ranges(spark, range_lines):
+    # made-up lines: most of them open or close a quote, and one file never closes its last one
+    rng = random.Random(range_lines)
+    pieces = ['"', '""', '"a', 'b"', 'c,"d', 'e",f', "g", "", 'h" i', '"j"', ',"', '",']
+    for closed in (True, False):
+        texts = {}
+        while len(texts) < 12:
+            text = "\n".join(rng.choices(pieces, k=40))
+            if (list(csv.reader(io.StringIO(text + "\nx,y")))[-1] == ["x", "y"]) == closed:
+                texts[f"inbox/vehicles/{len(texts)}.csv"] = text
+        rows = [(name, n, line) for name, text in texts.items() for n, line in enumerate(text.split("\n"), 1)]
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        got, want = ([tuple(r) for r in inbox.records(lines, n).collect()] for n in (range_lines, 1 << 40))
+        assert rows_equal(got, want) is None
+
+
 def test_copied_lines_are_read_once(spark, medium):
     lines = Landing(spark, medium).lines()
     doubled = lines.unionByName(lines.filter("line_no % 2 = 0"))
