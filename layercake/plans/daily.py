@@ -11,15 +11,17 @@ as one version of three tables once both branches have succeeded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.keys import first_load_rows, new_rows, rows_not_in, shares_a_key
-from layercake.plans.layers import clean_emissions, gold_tables, silver_emissions, silver_vehicles
+from layercake.plans.layers import clean_emissions, gold_tables, silver_emissions, silver_vehicles, vehicle_score_means
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -38,10 +40,14 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Names:
-    """Table names of one dataset's branch (parameters, so several pipelines can share a store)."""
+    """Table names of one dataset's branch (parameters, so several pipelines can share a store).
+
+    ``sources`` are bronze columns that tell where a row came from; silver leaves them out.
+    """
 
     bronze: str
     silver: str
+    sources: tuple[str, ...] = ()
 
 
 VEHICLE_TABLES = Names("bronze_vehicles", "silver_vehicles")
@@ -124,7 +130,6 @@ def ingest(
         report.skipped = sorted(done)
         return report
     report = LoadReport()
-    rows = landing.rows_with_load(dataset)
     for day in landing.load_dates(dataset):
         load = day.isoformat()
         if load in done:
@@ -132,7 +137,7 @@ def ingest(
             continue
         if max_loads is not None and len(report.appended) >= max_loads:
             break
-        report.appended[load] = apply_load(store, table, rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*cols), keys, load)
+        report.appended[load] = apply_load(store, table, landing.rows_with_load(dataset, days=[day]).select(*cols), keys, load)
     return report
 
 
@@ -142,21 +147,24 @@ def catch_up(
     store: TableStore,
     table: str,
     keys: Sequence[str] = ("id",),
+    max_loads: int | None = None,
 ) -> LoadReport:
     """Apply every pending load in one Spark job, with the same result as applying them one by one.
 
+    ``max_loads`` takes only so many of them, the earliest first.
+
     Among the pending loads, a row survives when its load is the first pending load holding its
     key; then rows whose key bronze already holds are dropped. The survivors are written as one
     part per load in a single partitioned write and committed together, with the loads recorded
     as done, so a backfill of many days costs one job and still never applies a load partly.
     """
     done = set(store.meta(table).get(DONE, []))
-    pending = [d for d in landing.load_dates(dataset) if d.isoformat() not in done]
+    pending = [d for d in landing.load_dates(dataset) if d.isoformat() not in done][:max_loads]
     report = LoadReport(skipped=sorted(done))
     if not pending:
         return report
     cols = landing.columns(dataset)
-    rows = landing.rows_with_load(dataset).filter(F.col(LOAD_DATE).isin(pending))
+    rows = landing.rows_with_load(dataset, days=pending)
     kept = first_load_rows(rows, list(keys)).select(*cols, LOAD_DATE)
     if store.current(table) is not None:
         kept = new_rows(kept, store.read(table), list(keys))
@@ -166,10 +174,10 @@ def catch_up(
     return report
 
 
-def rebuild_silver(store: TableStore, names: Names, emissions: bool) -> int:
+def rebuild_silver(store: TableStore, names: Names, emissions: bool, meta: dict | None = None) -> int:
     """Replace silver with the distinct bronze rows (and the emissions casts) as one new version."""
-    distinct = store.read(names.bronze).distinct()
-    return store.replace(names.silver, clean_emissions(distinct) if emissions else distinct)
+    distinct = store.read(names.bronze).drop(*names.sources).distinct()
+    return store.replace(names.silver, clean_emissions(distinct) if emissions else distinct, meta)
 
 
 def merge_silver(store: TableStore, names: Names, delta: DataFrame, emissions: bool) -> int:
@@ -196,10 +204,58 @@ def run_branch(landing: Landing, dataset: str, store: TableStore, names: Names,
     return report
 
 
-def publish_gold(store: TableStore, vehicles: Names = VEHICLE_TABLES, emissions: Names = EMISSION_TABLES) -> dict[str, int]:
-    """Build the three gold tables from silver and publish them together."""
-    frames = gold_tables(store.read(vehicles.silver), store.read(emissions.silver))
-    return store.replace_group(GOLD, frames)
+def add_silver_loads(store: TableStore, names: Names, emissions: bool) -> dict[str, int]:
+    """Bring silver up to the loads that bronze holds; returns the rows added per load.
+
+    All rows of an id are in the load that first brought it, so the distinct rows of a load are new to
+    silver, and are compared before any conversion. The loads are recorded as done together with their
+    rows: after a stop between the bronze and the silver step, the next call adds what is missing, and
+    no load is added twice.
+    """
+    done = set(store.meta(names.silver).get(DONE, []))
+    missing = [date.fromisoformat(x) for x in store.meta(names.bronze).get(DONE, []) if x not in done]
+    if not missing:
+        return {}
+    of_load = lambda day: store.read(names.bronze, parts=lambda m: m.get("load") == day.isoformat()).withColumn(LOAD_DATE, F.lit(day))
+    rows = reduce(DataFrame.unionByName, [of_load(day) for day in missing]).drop(*names.sources).distinct()
+    rows = clean_emissions(rows) if emissions else rows
+    return store.append_by_value(names.silver, rows, LOAD_DATE, missing, meta={DONE: sorted(done | {d.isoformat() for d in missing})})
+
+
+def keep_up(landing: Landing, dataset: str, store: TableStore, names: Names, max_loads: int | None = None, silver: bool = True) -> None:
+    """Apply pending loads to bronze, then to silver, picking up wherever an earlier run stopped.
+
+    ``max_loads`` bounds how many new loads this run takes on; ``silver=False`` leaves silver for the next run.
+    """
+    catch_up(landing, dataset, store, names.bronze, max_loads=max_loads)
+    if silver:
+        add_silver_loads(store, names, emissions=dataset == EMISSIONS)
+
+
+def load_counts(store: TableStore, branches: Mapping[str, Names]) -> DataFrame:
+    """Rows that every finished load added to bronze and silver, from the tables' own records of their loads."""
+    rows = []
+    for dataset, names in branches.items():
+        added = []
+        for table in (names.bronze, names.silver):
+            parts = store.current(table)[1]["tables"][table]["parts"] if store.exists(table) else []
+            added.append({p["meta"].get("load"): p["rows"] for p in parts})
+        for load in store.meta(names.silver).get(DONE, []):
+            rows.append((date.fromisoformat(load), dataset, *[a.get(load, 0) for a in added]))
+    return store.spark.createDataFrame(rows, "load_date date, dataset string, bronze_rows long, silver_rows long")
+
+
+def publish_gold(
+    store: TableStore, vehicles: Names = VEHICLE_TABLES, emissions: Names = EMISSION_TABLES, meta: dict | None = None
+) -> dict[str, int]:
+    """Build the three gold tables from silver and publish them together.
+
+    The means per vehicle are computed once, and both tables that need them read the result.
+    """
+    path = fresh_path(store.spark, "vehicle-means")
+    vehicle_score_means(store.read(emissions.silver)).write.parquet(path)
+    frames = gold_tables(store.read(vehicles.silver), store.spark.read.parquet(path))
+    return store.replace_group(GOLD, frames, meta)
 
 
 @dataclass
@@ -267,9 +323,8 @@ def bronze_vehicle_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger of the vehicle ids in bronze and the load that first brought each, kept load by load."""
     landing = Landing(spark, folder)
     store = _store(spark, "bronze-vehicle-ids")
-    cols, rows = landing.columns(VEHICLES), landing.rows_with_load(VEHICLES)
     for day in landing.load_dates(VEHICLES):
-        part = rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*cols)
+        part = landing.rows_with_load(VEHICLES, days=[day]).select(*landing.columns(VEHICLES))
         apply_load_by_ledger(store, VEHICLE_TABLES.bronze, "bronze_vehicle_ids", part, day.isoformat())
     return store.read("bronze_vehicle_ids")
 
@@ -293,7 +348,7 @@ def create_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     landing = Landing(spark, folder)
     store = _store(spark, "create-if-absent")
     first = landing.load_dates(VEHICLES)[0]
-    rows = landing.rows_with_load(VEHICLES).filter(F.col(LOAD_DATE) == F.lit(first)).select(*landing.columns(VEHICLES))
+    rows = landing.rows_with_load(VEHICLES, days=[first]).select(*landing.columns(VEHICLES))
     store.create(VEHICLE_TABLES.bronze, rows)
     store.create(VEHICLE_TABLES.bronze, rows)
     return store.read(VEHICLE_TABLES.bronze)
@@ -386,14 +441,26 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(VEHICLE_TABLES.bronze)
 
 
+def silver_run_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per load added to bronze and silver by runs that stop between the two steps, and midway."""
+    landing = Landing(spark, folder)
+    store = _store(spark, "silver-run-resume")
+    branches = {VEHICLES: VEHICLE_TABLES, EMISSIONS: EMISSION_TABLES}
+    for dataset, names in branches.items():
+        keep_up(landing, dataset, store, names, max_loads=1, silver=False)
+        keep_up(landing, dataset, store, names, max_loads=max(1, len(landing.load_dates(dataset)) // 2))
+        keep_up(landing, dataset, store, names)
+        keep_up(landing, dataset, store, names)
+    return load_counts(store, branches)
+
+
 def _incremental_silver(spark: SparkSession, folder: str, dataset: str, names: Names, name: str) -> DataFrame:
     landing = Landing(spark, folder)
     store = _store(spark, name)
     cols = landing.columns(dataset)
-    rows = landing.rows_with_load(dataset)
     for day in landing.load_dates(dataset):
         load = day.isoformat()
-        apply_load(store, names.bronze, rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*cols), ["id"], load)
+        apply_load(store, names.bronze, landing.rows_with_load(dataset, days=[day]).select(*cols), ["id"], load)
         delta = store.read(names.bronze, parts=lambda m, load=load: m.get("load") == load)
         merge_silver(store, names, delta, emissions=dataset == EMISSIONS)
     return store.read(names.silver)

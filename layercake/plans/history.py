@@ -40,8 +40,16 @@ def daily_gold_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("gold_history")
 
 
+def gold_history_by_extract_date(spark: SparkSession, folder: str) -> DataFrame:
+    """gold_vehicles_emissions as of each extract date: files count from the day they were cut, however late they land."""
+    store = TableStore(spark, fresh_path(spark, "gold-by-extract-date"))
+    snapshots = gold_history(Landing(spark, folder, by_extract_date=True)).withColumnRenamed("load_date", "extract_date")
+    store.replace("gold_history", snapshots.repartition("extract_date"), partition_by=("extract_date",))
+    return store.read("gold_history")
+
+
 def gold_history(landing: Landing) -> DataFrame:
-    """gold_vehicles_emissions as of each load date, one row per (date, make, year)."""
+    """gold_vehicles_emissions as of each load date of either dataset, one row per (date, make, year)."""
     v_cols = landing.columns(VEHICLES)
     e_cols = landing.columns(EMISSIONS)
 

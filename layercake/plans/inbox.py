@@ -13,14 +13,21 @@ from layercake.sources.landing import Landing
 from layercake.sources.tables import TableStore
 
 
+def scan_and_report(lines: DataFrame, dataset: str, rejected: str) -> DataFrame:
+    """Typed records of a dataset's inbox files; the names of rejected files are written to the folder ``rejected``."""
+    result = inbox.scan(lines, dataset)
+    result.rejected.write.parquet(rejected)
+    return result.rows
+
+
 def csv_scan_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of the inbox vehicle files, columns matched by header name."""
-    return inbox.scan(Landing(spark, folder).lines(), "vehicles").rows
+    return scan_and_report(Landing(spark, folder).lines(), "vehicles", fresh_path(spark, "rejected-vehicle-files"))
 
 
 def csv_scan_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of the inbox emissions files, columns matched by header name."""
-    return inbox.scan(Landing(spark, folder).lines(), "emissions").rows
+    return scan_and_report(Landing(spark, folder).lines(), "emissions", fresh_path(spark, "rejected-emission-files"))
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +55,12 @@ def load_inbox(spark: SparkSession, lines: DataFrame, dataset: str, store: Table
     A record is kept when no earlier file holds its id (NULL ids as one id). The first file
     creates the table; all other pending files are applied in one job (first file of an id among
     them, minus ids the table already holds) and committed together, one part per file. Files
-    already recorded as loaded are skipped, so a rerun adds nothing. Only file names reach the
-    driver.
+    already recorded as loaded are skipped, so a rerun adds nothing. The rejected files are also stored
+    as ``<table>_rejected``. Only file names reach the driver.
     """
     result = inbox.scan(lines, dataset)
-    rejected = sorted(r[0] for r in result.rejected.collect())
+    store.replace(f"{table}_rejected", result.rejected)
+    rejected = sorted(r[0] for r in store.read(f"{table}_rejected").collect())
     names = sorted(r[0] for r in inbox.headers(lines).filter(F.col("dataset") == dataset).select("file_name").collect())
     done = set(store.meta(table).get(DONE, []))
     pending = [n for n in names if n not in done and n not in rejected]

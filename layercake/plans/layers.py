@@ -89,9 +89,8 @@ def make_year_scores(silver_v: DataFrame, score_means: DataFrame) -> DataFrame:
     )
 
 
-def gold_tables(silver_v: DataFrame, silver_e: DataFrame) -> dict[str, DataFrame]:
-    """The three gold tables from the two silver tables."""
-    means = vehicle_score_means(silver_e)
+def gold_tables(silver_v: DataFrame, means: DataFrame) -> dict[str, DataFrame]:
+    """The three gold tables from silver vehicles and the mean scores per vehicle."""
     return {
         "gold_vehicles_agg": make_year_means(silver_v),
         "gold_emissions_agg": means,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layercake.functions.casts import skip_nan
 from layercake.operators.quantiles import approx_percentiles, exact_percentiles
 from layercake.plans.layers import silver_emissions, silver_vehicles
 from layercake.sources.landing import EMISSIONS, VEHICLES, Landing
@@ -398,3 +399,29 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _null_counts(landing.extracts(VEHICLES), "vehicle_extracts").unionByName(
         _null_counts(landing.extracts(EMISSIONS), "emission_extracts")
     )
+
+
+def alternative_fuel_comparison_from_silver(vehicles: DataFrame, emissions: DataFrame) -> DataFrame:
+    """CO2, fuel cost and smog rating of dual-fuel vehicles on either fuel, per pair of fuels.
+
+    Both means of a pair cover the same rows: those where both values are known. Emission rows count
+    once per pair of fuels, however many versions of their vehicle it has.
+    """
+    fuels = ["fuelType1", "fuelType2"]
+    dual = vehicles.filter(F.col("fuelType2").isNotNull())
+    measures = {"co2": ("co2", "co2A"), "cost": ("fuelCost08", "fuelCostA08"), "score": ("score", "scoreAlt")}
+    rated = dual.select(*fuels, "id").distinct().join(emissions.select("id", "score", "scoreAlt"), "id").drop("id")
+    rows = dual.select(*fuels, "id", *measures["co2"], *measures["cost"]).unionByName(rated, allowMissingColumns=True)
+    means = []
+    for name, pair in measures.items():
+        a, b = map(skip_nan, pair)
+        known = a.isNotNull() & b.isNotNull()
+        if name != "cost":  # -1 stands for a value that is not available
+            known &= (a != -1) & (b != -1)
+        means += [F.avg(F.when(known, a)).alias(name), F.avg(F.when(known, b)).alias(f"{name}_alt")]
+    return rows.groupBy(*fuels).agg(F.countDistinct("id").alias("vehicles"), *means)
+
+
+def alternative_fuel_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Dual-fuel vehicles on either fuel, over silver rebuilt from a landing folder."""
+    return alternative_fuel_comparison_from_silver(*_silver(spark, folder))

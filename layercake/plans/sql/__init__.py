@@ -1,7 +1,8 @@
 """Reference SQL for the queries, written for DuckDB over the landing tables registered as views.
 
 Each ``<name>.sql`` file holds the final SELECT of one query; ``layers.sql`` holds the common
-definitions of the bronze, silver and per-vehicle tables as CTEs. :func:`statement` joins them
+definitions of the bronze, silver and per-vehicle tables as CTEs, over the files that one of
+``deliveries/*.sql`` selects. :func:`statement` joins them
 into one self-contained statement. Tests run these statements and compare them with the Spark
 plans.
 """
@@ -26,8 +27,12 @@ def available() -> list[str]:
     )
 
 
-def statement(name: str) -> str:
-    """The self-contained reference SQL of one query."""
+def statement(name: str, deliveries: str = "by_arrival") -> str:
+    """The self-contained reference SQL of one query.
+
+    ``deliveries`` names the file in the folder of that name that says which files were delivered, and
+    which of them form a load.
+    """
     body = _text(name).strip().rstrip(";")
     glue = "\n" if body.upper().startswith("SELECT") else ",\n"
-    return f"WITH {_text('layers').strip()}{glue}{body}"
+    return f"WITH {_text(f'deliveries/{deliveries}').strip()},\n{_text('layers').strip()}{glue}{body}"

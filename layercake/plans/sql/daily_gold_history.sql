@@ -1,4 +1,4 @@
-days AS (SELECT DISTINCT CAST(timezone('UTC', arrived_at) AS DATE) AS d FROM extract_files
+days AS (SELECT DISTINCT load_date AS d FROM delivered
          WHERE dataset IN ('vehicles', 'emissions')),
 v_asof AS (SELECT d.d, r.* FROM days d JOIN vehicle_rows r ON r.load_date <= d.d),
 v_first AS (SELECT d, id, min(load_date) AS first_load FROM v_asof GROUP BY d, id),

@@ -1,9 +1,7 @@
 vehicle_files AS (
-  SELECT file_id, CAST(timezone('UTC', arrived_at) AS DATE) AS load_date
-  FROM extract_files WHERE dataset = 'vehicles'),
+  SELECT file_id, load_date FROM delivered WHERE dataset = 'vehicles'),
 emission_files AS (
-  SELECT file_id, CAST(timezone('UTC', arrived_at) AS DATE) AS load_date
-  FROM extract_files WHERE dataset = 'emissions'),
+  SELECT file_id, load_date FROM delivered WHERE dataset = 'emissions'),
 vehicle_rows AS (
   SELECT x.*, f.load_date FROM vehicle_extracts x JOIN vehicle_files f ON x.file_id = f.file_id),
 emission_rows AS (

@@ -10,7 +10,9 @@ join is an ordinary shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +52,14 @@ class Landing:
     """Handle on a landing folder holding the manifest, the extract tables and the raw lines.
 
     Each table is opened once per handle (listing files and reading the parquet footers), and
-    every plan built from the handle reuses that scan definition.
+    every plan built from the handle reuses that scan definition. ``by_extract_date`` forms loads by
+    the day the provider cut a file, whenever it landed. Files in ``recalled`` count as never delivered.
     """
 
     spark: SparkSession
     folder: str
+    by_extract_date: bool = False
+    recalled: tuple[int, ...] = ()
     _tables: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -67,7 +72,9 @@ class Landing:
         f = self.table(FILES_TABLE)
         if dataset is not None:
             f = f.filter(F.col("dataset") == dataset)
-        return f.withColumn(LOAD_DATE, utc_date("arrived_at"))
+        if self.recalled:
+            f = f.filter(~F.col("file_id").isin(*self.recalled))
+        return f.withColumn(LOAD_DATE, F.col("extract_date") if self.by_extract_date else utc_date("arrived_at"))
 
     def extracts(self, dataset: str) -> DataFrame:
         """The parsed rows of a dataset's files, as stored (``file_id`` plus the provider columns)."""
@@ -84,22 +91,35 @@ class Landing:
             self._tables[key] = self.files(dataset).count()
         return self._tables[key]
 
-    def rows_with_load(self, dataset: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    def rows_with_load(self, dataset: str, extra: tuple[str, ...] = (), days: Sequence[date] | None = None) -> DataFrame:
         """Each extract row with ``file_id`` and the load date of the file it came in.
 
         Rows of a file missing from the manifest belong to no load and are left out. The
-        manifest side is broadcast when its checked size fits the limit.
+        manifest side is broadcast when its checked size fits the limit. With ``days``, only rows of
+        these loads: the range of their file ids is pushed into the scan, so extracts stored in
+        delivery order are read for these loads only.
         """
-        files = self.files(dataset).select("file_id", LOAD_DATE, *extra)
+        files, rows = self.files(dataset).select("file_id", LOAD_DATE, *extra), self.extracts(dataset)
+        if days is not None:
+            ids = [self.loads(dataset)[d] for d in days]
+            rows = rows.filter(F.col("file_id").between(min((i[0] for i in ids), default=0), max((i[1] for i in ids), default=-1)))
+            files = files.filter(F.col(LOAD_DATE).isin(*days))
         if self.manifest_rows(dataset) * MANIFEST_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
             files = F.broadcast(files)
-        return self.extracts(dataset).join(files, "file_id", "inner")
+        return rows.join(files, "file_id", "inner")
 
     def lines(self) -> DataFrame:
         """Raw CSV lines of the inbox (file_name, line_no, line)."""
         return self.table(LINES_TABLE)
 
-    def load_dates(self, dataset: str | None = None) -> list:
-        """The distinct load dates in ascending order (one per arrival day, so a short list)."""
-        rows = self.files(dataset).select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()
-        return [r[0] for r in rows]
+    def loads(self, dataset: str | None = None) -> dict[date, tuple[int, int]]:
+        """Smallest and greatest file id of every load, in ascending order of days (one per day, so a short list)."""
+        key = f"__loads_{dataset}"
+        if key not in self._tables:
+            ends = self.files(dataset).groupBy(LOAD_DATE).agg(F.min("file_id"), F.max("file_id")).orderBy(LOAD_DATE)
+            self._tables[key] = {day: (low, high) for day, low, high in ends.collect()}
+        return self._tables[key]
+
+    def load_dates(self, dataset: str | None = None) -> list[date]:
+        """The distinct load dates in ascending order."""
+        return list(self.loads(dataset))

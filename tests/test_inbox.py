@@ -7,6 +7,7 @@ import io
 import math
 import random
 import re
+import tempfile
 
 import pytest
 
@@ -14,6 +15,7 @@ from layercake.functions.csvtext import MISSING_SPELLINGS
 from layercake.plans import inbox as queries
 from layercake.sources import inbox
 from layercake.sources.landing import Landing
+from layercake.sources.tables import TableStore
 
 from .compare import rows_equal
 
@@ -117,6 +119,11 @@ def test_too_many_fields_rejects_file(spark):
     result = inbox.scan(lines, "vehicles")
     assert result.rows.count() == 0
     assert [r[0] for r in result.rejected.collect()] == ["inbox/vehicles/v_1.csv"]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="rejected-"))
+    assert queries.load_inbox(spark, lines, "vehicles", store, "bronze") == ["inbox/vehicles/v_1.csv"]
+    queries.scan_and_report(lines, "vehicles", f"{store.root}/report")
+    for stored in (store.read("bronze_rejected"), spark.read.parquet(f"{store.root}/report")):
+        assert [r.file_name for r in stored.collect()] == ["inbox/vehicles/v_1.csv"]
 
 
 def test_header_drift_and_types(spark, medium):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from layercake.plans import audits, daily, history, layers, reports
+from layercake.plans import audits, corrections, daily, history, layers, reports
 from layercake.plans.sql import available, statement
 
 from .compare import assert_same, duck
@@ -68,6 +68,10 @@ QUERIES = {
     "daily_catch_up": daily.daily_catch_up,
     "silver_vehicles_incremental": daily.silver_vehicles_incremental,
     "silver_emissions_incremental": daily.silver_emissions_incremental,
+    "silver_run_resume": daily.silver_run_resume,
+    "gold_against_current": audits.gold_against_current,
+    "alternative_fuel_comparison": reports.alternative_fuel_comparison,
+    "restore_lost_emissions": corrections.restore_lost_emissions,
 }
 
 #: queries also checked on the folder with nulls, repeated rows and repeated keys
@@ -75,9 +79,16 @@ ODD = [
     "silver_vehicles", "silver_emissions", "gold_vehicles_emissions", "gold_emissions_agg", "left_enrich",
     "new_rows_by_key", "make_year_rollup", "co2_percentiles", "area_score_pivot", "rejected_vehicle_changes",
     "rejected_emission_rows", "daily_gold_history", "bronze_vehicles", "bronze_emissions", "full_refresh",
-    "silver_emissions_incremental", "make_name_variants", "load_audit", "daily_catch_up",
+    "silver_emissions_incremental", "make_name_variants", "load_audit", "daily_catch_up", "gold_against_current",
+    "alternative_fuel_comparison", "restore_lost_emissions",
 ]
 
+#: queries that equal the statement of another one over a different choice of files and loads
+OTHER_FILES = {
+    "gold_history_by_extract_date": (history.gold_history_by_extract_date, "daily_gold_history", "by_extract_date"),
+    "recall_deliveries": (corrections.recall_deliveries, "gold_vehicles_emissions", "without_first_files"),
+}
+
 _CONNECTIONS: dict[str, object] = {}
 
 
@@ -99,3 +110,11 @@ def test_small(spark, small, name):
 @pytest.mark.parametrize("name", ODD)
 def test_odd(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), _duck(odd), statement(name))
+
+
+@pytest.mark.parametrize("name", OTHER_FILES)
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_other_files(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    query, like, deliveries = OTHER_FILES[name]
+    assert_same(query(spark, folder), _duck(folder), statement(like, deliveries))
