@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake.session import fresh_path
+
 #: Bytes of text in a block, and keys in a range, that one task holds at a time.
 BLOCK_BYTES, RANGE_KEYS = 8 << 20, 2_500_000
 NO_ID = (1 << 63) - 1
@@ -117,6 +119,22 @@ def answers(asked: DataFrame, parts: int, total: bool = False, earlier: bool = F
     return asked.repartition(parts, "part").groupBy("part").applyInPandas(compare, "block int, part int, n int, answer binary")
 
 
+def stored_answers(told: DataFrame) -> DataFrame:
+    """The answers as a table in the shared work folder, with the shuffle files of the questions deleted.
+
+    Spark keeps shuffle files until the driver collects its garbage; this setting ends them with the query.
+    """
+    spark, path = told.sparkSession, fresh_path(told.sparkSession, "answers")
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        told.write.parquet(path)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    return spark.read.parquet(path)
+
+
 def answered(rows: pd.DataFrame, total: bool = False) -> np.ndarray:
     """The answers to a block's keys, in the order of the keys."""
     rows = rows.sort_values("part")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in_blocks, questions
+from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in_blocks, questions, stored_answers
 
 #: A difference cover: every difference modulo 21 occurs between two of these residues.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
@@ -154,8 +154,10 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         )
 
     rows = blocks.rows
-    short = answers(rows.groupBy("block").applyInPandas(ask_short, SENT), parts)
+    # answers are small: once they are written, the questions need no more disk
+    short = stored_answers(answers(rows.groupBy("block").applyInPandas(ask_short, SENT), parts))
     full = answers(rows.groupBy("block").cogroup(short.groupBy("block")).applyInPandas(ask_full, SENT), parts, earlier=True)
+    full = stored_answers(full)
     told = short.withColumn("full", F.lit(False)).unionByName(full.withColumn("full", F.lit(True)))
     out = rows.groupBy("block").cogroup(told.groupBy("block")).applyInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
