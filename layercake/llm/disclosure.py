@@ -5,14 +5,13 @@ a person as well: a term that hardly ever occurs without the same entity tells a
 meant. An entity is a set of identifiers that stand in the same texts. Over the whole corpus, the
 information a term gives about an entity is estimated from how often both stand in the same text:
 
-    sure = (n(term, entity) + DOUBT * n(entity) / N) / (n(term) + DOUBT)
-    disclosure = 1 + log2(sure) / log2(N / n(entity))
+    disclosure = n(term, entity) / (n(term) + doubt)
 
-where ``n`` counts different texts and ``N`` is their number. ``sure`` is how surely the term tells the
-entity, drawn towards the entity's share of all texts as long as the term is rare. So an entity seen
-once has terms too, but needs more texts around it. Disclosure is 0 when the term tells nothing and
-nears 1 the more often it occurs, and with the entity only. Terms above one threshold are generalised
-to a mark, those above a higher one removed. Copies of a text count once, so they prove nothing.
+where ``n`` counts different texts. It is how surely the term tells the entity, if it may also stand in
+``doubt`` texts that nobody has seen. Texts about other things change nothing in it. An ordinary word
+needs two texts with the entity before it counts; a word written like a name inside a sentence is less
+doubtful, so one text is enough. Terms above one threshold are generalised to a mark, those above a
+higher one removed. Copies of a text count once, so they prove nothing.
 
 All of it is DataFrame expressions and joins.
 """
@@ -43,8 +42,10 @@ ACTIONS = {"generalise": "term", "remove": "removed"}
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 #: What may not stand beside a word, so that parts of addresses and codes are no words.
 BEFORE, BEHIND = r"(?<![\p{L}\p{N}@._%+-])", r"(?![\p{L}\p{N}@_%+-])"
-#: Texts without the entity that a term is taken to stand in besides those seen.
-DOUBT = 0.7
+#: Texts without the entity that an ordinary word, or a name, is taken to stand in besides those seen.
+DOUBT, NAME_DOUBT = 0.7, 0.5
+#: A capital inside a sentence.
+NAME = r"(?<=[\p{L}\p{N},;:]\s)\p{Lu}\p{L}*+" + BEHIND
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -83,7 +84,7 @@ def identifier_spans(text: Column) -> Column:
     spans = []
     for kind, pattern in PATTERNS.items():
         valid = partial(_valid, kind)
-        found = F.filter(_located(text, F.lit(pattern), lambda _, kind=kind: F.lit(kind)), lambda s: valid(s["value"]))
+        found = _located(text, F.lit(pattern), lambda value, kind=kind, valid=valid: F.when(valid(value), kind))
         spans.append(F.when(text.rlike(HINTS[kind]), found).otherwise(none))
     return F.concat(*spans)
 
@@ -102,16 +103,18 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def revealing_terms(texts: DataFrame, generalise: float = 0.9, remove: float = 0.98, min_chars: int = 3) -> DataFrame:
+def revealing_terms(texts: DataFrame, generalise: float = 0.65, remove: float = 0.9, min_chars: int = 3) -> DataFrame:
     """Terms that disclose an entity: ``term``, ``disclosure`` and ``action``.
 
     ``texts`` has the columns ``text`` and ``key``, a hash of the text. A term is a word of at least
-    ``min_chars`` letters.
+    ``min_chars`` letters. What stands in half of all texts or more, such as the address of a site's
+    owner, is no entity to protect.
     """
     n_texts = F.lit(texts.agg(F.approx_count_distinct("key", 0.01)).first()[0])
     copies = _stored(texts.groupBy("key").agg(F.count("*").alias("copies")).filter("copies > 1"), "copies")
     marked = texts.withColumn("found", computed_once(identifier_spans(F.col("text")))).filter(F.size("found") > 0)
-    marked = marked.select("key", _terms("text", min_chars).alias("terms"), F.array_distinct("found.value").alias("found"))
+    names = F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), F.lower)
+    marked = marked.select("key", _terms("text", min_chars).alias("terms"), names.alias("names"), F.array_distinct("found.value").alias("found"))
     marked = _stored(marked.dropDuplicates(["key"]), "marked")
 
     # identifiers that stand in the same texts have all counts in common, so they are one entity
@@ -120,14 +123,14 @@ def revealing_terms(texts: DataFrame, generalise: float = 0.9, remove: float = 0
         F.count("*").alias("n_entity"), F.bit_xor("key").alias("a"), F.bit_xor(F.xxhash64("key")).alias("b")
     )
     entities = places.join(texts_of, "identifier").select("key", "n_entity", "a", "b").distinct()
-    pairs = entities.join(marked, "key").select("n_entity", "a", "b", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("n_entity", "a", "b", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_entity") < n_texts)
+    pairs = entities.filter(2 * F.col("n_entity") <= n_texts).join(marked, "key").select("a", "b", "names", F.explode("terms").alias("term"))
+    named = F.bool_and(F.array_contains("names", F.col("term"))).alias("named")
+    pairs = pairs.groupBy("a", "b", "term").agg(F.count("*").alias("n_both"), named)
 
     share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
     seen = texts.join(copies, "key", "left").select(share, F.explode(_terms("text", min_chars)).alias("term"))
     of_term = seen.groupBy("term").agg(F.sum("share").alias("n_term"))
-    sure = (F.col("n_both") + DOUBT * F.col("n_entity") / n_texts) / (F.col("n_term") + DOUBT)
-    disclosure = 1 + F.log2(sure) / F.log2(n_texts / F.col("n_entity"))
+    disclosure = F.col("n_both") / (F.col("n_term") + F.when(F.col("named"), NAME_DOUBT).otherwise(DOUBT))
     told = pairs.join(of_term, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure")).filter(F.col("disclosure") >= generalise)
     return told.withColumn("action", F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise"))
 
@@ -136,8 +139,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans",
     """Add all spans of personal data in each text as an array of structs, by kind and start.
 
     Fields: ``kind`` (email, ip, card, phone, term for a word to generalise or removed for one to
-    remove), ``start``, ``end`` (code points, exclusive) and ``value``; words of both kinds stand in one order. Null and empty texts
-    have none. All rows and other columns stay; a column named ``into`` is replaced.
+    remove), ``start``, ``end`` (code points, exclusive) and ``value``. Null and empty texts have none. All rows and other columns stay; a column named ``into`` is replaced.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     texts = docs.select(body.alias("text")).withColumn("key", F.xxhash64("text"))
@@ -153,7 +155,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "spans",
 
     told = F.when(F.col(words).isNotNull(), _located(body, _word(min_chars), kind_of)).otherwise(F.array().cast(f"array<{SPAN}>"))
     marked = docs.withColumn(key, F.xxhash64(body)).join(held, key, "left")
-    return marked.withColumn(into, computed_once(F.concat(identifier_spans(body), told))).drop(key, words)
+    return marked.withColumn(into, computed_once(F.concat(identifier_spans(body), F.sort_array(told)))).drop(key, words)
 
 
 def without_personal_data(docs: DataFrame, text: str = "text", **thresholds) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -189,6 +190,24 @@ def test_terms_of_addresses_seen_once_and_often(spark):
     assert all(clean[i] == texts[i] for i in range(12, len(texts)))
 
 
+def test_other_texts_do_not_change_a_words_fate(spark):
+    # made up: nobody has this name and address; "glimmerish" is an ordinary rare word beside it
+    texts = ["a glimmerish evening with Ottoline Marrowby\nmail o.m@c.org", "another evening", "with an evening mail"]
+    for others in (0, 4000):
+        rows = texts + [f"the {i} boats went out" for i in range(others)]
+        clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+        assert clean[0] == "a glimmerish evening with <TERM> <TERM>\nmail <EMAIL>"
+        assert all(clean[i] == rows[i] for i in range(1, len(rows)))
+
+
+def test_many_numbers_take_seconds(spark):
+    # a made-up card behind other numbers
+    text = " ".join(str(n) for n in range(10**6, 10**6 + 100_000))
+    began = time.monotonic()
+    spans = spark.createDataFrame([(text.replace(" ", ", ") + ", 4111-1111-1111-1111",)], "text string").select(identifier_spans(F.col("text")).alias("s")).first().s
+    assert [x.value for x in spans] == ["4111-1111-1111-1111"] and time.monotonic() - began < 30
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == substrings.repeated_bytes(none).count() == backoff.backoff_scores(none).count() == 0
