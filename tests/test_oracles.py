@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from layercake.plans import audits, corrections, daily, history, layers, reports
+from layercake.plans import audits, changes, corrections, daily, history, layers, reports
 from layercake.plans.sql import available, statement
 
 from .compare import assert_same, duck
@@ -69,6 +69,7 @@ QUERIES = {
     "silver_vehicles_incremental": daily.silver_vehicles_incremental,
     "silver_emissions_incremental": daily.silver_emissions_incremental,
     "silver_run_resume": daily.silver_run_resume,
+    "gold_changes": changes.gold_changes,
     "gold_against_current": audits.gold_against_current,
     "alternative_fuel_comparison": reports.alternative_fuel_comparison,
     "restore_lost_emissions": corrections.restore_lost_emissions,
@@ -80,7 +81,7 @@ ODD = [
     "new_rows_by_key", "make_year_rollup", "co2_percentiles", "area_score_pivot", "rejected_vehicle_changes",
     "rejected_emission_rows", "daily_gold_history", "bronze_vehicles", "bronze_emissions", "full_refresh",
     "silver_emissions_incremental", "make_name_variants", "load_audit", "daily_catch_up", "gold_against_current",
-    "alternative_fuel_comparison", "restore_lost_emissions",
+    "alternative_fuel_comparison", "restore_lost_emissions", "gold_changes", "silver_run_resume",
 ]
 
 #: queries that equal the statement of another one over a different choice of files and loads
