@@ -167,11 +167,7 @@ def best_in_class_from_silver(vehicles: DataFrame) -> DataFrame:
 
 
 def best_in_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with the highest combined MPG of their size class and model year, ties kept.
-
-    The maximum is a grouped aggregate joined back on (class, year, value): no window has to
-    hold a whole class.
-    , over silver rebuilt from a landing folder."""
+    """Silver rows with the highest combined MPG of their size class and model year, over silver rebuilt from a landing folder."""
     return best_in_class_from_silver(silver_vehicles(Landing(spark, folder)))
 
 
@@ -300,11 +296,7 @@ def approx_distinct_models_from_silver(vehicles: DataFrame) -> DataFrame:
 
 
 def approx_distinct_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct model names per make, from mergeable HLL sketches.
-
-    The sketch (lgConfigK 12, about 1.6% standard error) keeps an exact list of values while a
-    make has few models, so small counts come out exact; it is built per partition and merged.
-    , over silver rebuilt from a landing folder."""
+    """Approximate distinct model names per make, over silver rebuilt from a landing folder."""
     return approx_distinct_models_from_silver(silver_vehicles(Landing(spark, folder)))
 
 
