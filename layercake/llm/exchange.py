@@ -76,10 +76,19 @@ def different(keys: np.ndarray) -> np.ndarray:
     return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
 
 
-def questions(block: int, keys: np.ndarray, parts: int, bits: int, counts: np.ndarray | None = None) -> pd.DataFrame:
-    """Rows that ask about a block's sorted, different keys of ``bits`` bits."""
-    top = (keys << np.uint64(64 - bits)) >> np.uint64(32)
-    part = ((top * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The range, of ``parts`` equal ones, that each 64-bit key lies in."""
+    return (((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
+def questions(
+    block: int, keys: np.ndarray, parts: int, bits: int, counts: np.ndarray | None = None, part: np.ndarray | None = None
+) -> pd.DataFrame:
+    """Rows that ask about a block's sorted, different keys of ``bits`` bits.
+
+    ``part`` deals the keys by something else than their own value; they are sorted by it first then.
+    """
+    part = part_of(keys << np.uint64(64 - bits), parts) if part is None else part
     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(keys) else np.zeros(0, np.int64)
     ends = np.r_[starts[1:], len(keys)]
     rows = [

@@ -11,7 +11,9 @@ sampled positions:
    with an equal in an earlier document mark their bytes.
 
 Prefixes are named by hashes instead of ranks, so that equal ones meet in one task wherever they lie,
-and comparing neighbours needs no total order over the corpus.
+and comparing neighbours needs no total order over the corpus. A full name is made of two hashes: one
+tells the task, the other is compared there. So names grow with the number of tasks, and a false match
+stays unlikely: up to 30 GB of text one is to be expected in 16 runs at most, in 1 TB in about 4 runs.
 """
 
 from __future__ import annotations
@@ -23,41 +25,53 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in_blocks, questions, stored_answers
+from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in_blocks, part_of, questions, stored_answers
 
 #: A difference cover: every difference modulo 21 occurs between two of these residues.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
-_BASE = 0x9E3779B97F4A7C15
+#: Two bases give each string two names that have nothing to do with each other.
+_BASE, _SECOND = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
     """``base`` to the powers 0, 1, ... modulo 2**64."""
     return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray, base: int = _BASE) -> np.ndarray:
     """Sums from which the name of any string in ``data`` follows in one step."""
     size = 1 << max(20, len(data).bit_length())
-    return np.r_[np.uint64(0), np.cumsum(_BYTES[data] * _powers(size, _BASE)[: len(data)])]
+    return np.r_[np.uint64(0), np.cumsum(_BYTES[data] * _powers(size, base)[: len(data)])]
 
 
-def names_at(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def names_at(sums: np.ndarray, at: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
     """64-bit names of the strings of ``length`` bytes that start at the places ``at``."""
     size = 1 << max(20, (len(sums) - 1).bit_length())
-    names = (sums[at + length] - sums[at]) * _powers(size, pow(_BASE, -1, 1 << 64))[at]
+    names = (sums[at + length] - sums[at]) * _powers(size, pow(base, -1, 1 << 64))[at]
     names ^= names >> np.uint64(32)
     names *= np.uint64(0xD6E8FEB86659FD93)
     return names ^ (names >> np.uint64(32))
 
 
+def _numbered(part: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each pair among the different ones in ascending order, and these."""
+    order = np.lexsort((names, part))
+    part, names = part[order], names[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (part[1:] != part[:-1]) | (names[1:] != names[:-1])
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return which, part[new], names[new]
+
+
 class _Block:
     """Names of one block's documents, in the order of their ids."""
 
-    def __init__(self, rows: pd.DataFrame, length: int, short_bits: int, bits: int):
+    def __init__(self, rows: pd.DataFrame, length: int, short_bits: int, bits: int, parts: int):
         self.rows = rows.sort_values("id", kind="stable")
-        self.length, self.short_bits, self.bits = length, short_bits, bits
+        self.length, self.short_bits, self.bits, self.parts = length, short_bits, bits, parts
         self.data = [np.frombuffer(t, np.uint8) for t in self.rows["text"]]
         self.sums = [prefix_sums(d) for d in self.data]
         ids = self.rows["id"].to_numpy()
@@ -75,8 +89,8 @@ class _Block:
             names.append(names_at(sums, at, short) >> np.uint64(64 - self.short_bits))
         return places, np.concatenate([np.zeros(0, np.uint64), *names])
 
-    def staying(self, elsewhere: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Positions near a repeated short name, and the full names there."""
+    def staying(self, elsewhere: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Positions near a repeated short name, and the full names there: a range of the second and bits of the first."""
         places, names = self.sampled()
         _, which = np.unique(names, return_inverse=True)
         sizes = [len(p) for p in places]
@@ -86,7 +100,7 @@ class _Block:
         np.minimum.at(low, which, owner)
         np.maximum.at(high, which, owner)
         repeated = np.split((elsewhere | (low < high))[which], np.cumsum(sizes)[:-1]) if sizes else []
-        at, full = [], []
+        at, full, part = [], [], [np.zeros(0, np.int64)]
         for data, sums, place, hit in zip(self.data, self.sums, places, repeated, strict=True):
             n = max(0, len(data) - self.length + 1)
             edge = np.zeros(n + PERIOD + 1, np.int32)
@@ -96,12 +110,14 @@ class _Block:
             stay = np.flatnonzero(np.cumsum(edge[:n]) > 0)
             at.append(stay)
             full.append(names_at(sums, stay, self.length) >> np.uint64(64 - self.bits))
-        return at, np.concatenate([np.zeros(0, np.uint64), *full])
+            if len(stay):
+                part.append(part_of(names_at(prefix_sums(data, _SECOND), stay, self.length, _SECOND), self.parts))
+        return at, np.concatenate(part).astype(np.uint16 if self.parts < 1 << 16 else np.int64), np.concatenate([np.zeros(0, np.uint64), *full])
 
     def covered(self, elsewhere: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
         """For each document, which of its bytes an earlier document holds already."""
-        places, names = self.staying(elsewhere)
-        _, which = np.unique(names, return_inverse=True)
+        places, part, names = self.staying(elsewhere)
+        which, _, _ = _numbered(part, names)
         sizes = [len(p) for p in places]
         owner = np.repeat(self.order, sizes)
         first = np.full(len(earlier), len(self.order))
@@ -128,8 +144,10 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if length <= PERIOD:
         raise ValueError(f"length must be over {PERIOD}")
     blocks = in_blocks(docs, doc_id, text)
-    parts, short_bits, bits = blocks.parts, blocks.key_bits(8), blocks.key_bits(34)
-    open_block = lambda rows: _Block(rows, length, short_bits, bits)
+    parts, short_bits = blocks.parts, blocks.key_bits(8)
+    # with its range, a full name has enough bits for one false match in 16 runs at most, as far as 64 bits reach
+    bits = min(64, max(32, 2 * int(blocks.size).bit_length() + 3 - (parts.bit_length() - 1)))
+    open_block = lambda rows: _Block(rows, length, short_bits, bits, parts)
 
     def ask_short(rows: pd.DataFrame) -> pd.DataFrame:
         return questions(int(rows["block"].iloc[0]), different(open_block(rows).sampled()[1]), parts, short_bits)
@@ -137,8 +155,8 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def ask_full(rows: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return questions(0, np.zeros(0, np.uint64), parts, bits)
-        _, names = open_block(rows).staying(answered(elsewhere))
-        return questions(int(rows["block"].iloc[0]), different(names), parts, bits)
+        _, part, names = _numbered(*open_block(rows).staying(answered(elsewhere))[1:])
+        return questions(int(rows["block"].iloc[0]), names, parts, bits, part=part)
 
     def cut(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         block = open_block(rows)
