@@ -11,8 +11,8 @@ sampled positions:
    with an equal in an earlier document mark their bytes.
 
 Prefixes are named by hashes instead of ranks, so that equal ones meet in one task wherever they lie,
-and comparing neighbours needs no total order over the corpus. A full name is made of two hashes: one
-tells the task, the other is compared there. So names grow with the number of tasks, and a false match
+and comparing neighbours needs no total order over the corpus. A full name is made of two hashes: that of
+the string's first half tells the task, and that of the whole is compared there. So names grow with the number of tasks, and a false match
 stays unlikely: up to 30 GB of text one is to be expected in 16 runs at most, in 1 TB in about 4 runs.
 """
 
@@ -30,33 +30,35 @@ from layercake.llm.exchange import NO_ID, SENT, answered, answers, different, in
 #: A difference cover: every difference modulo 21 occurs between two of these residues.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
-#: Two bases give each string two names that have nothing to do with each other.
-_BASE, _SECOND = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+_BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int, base: int) -> np.ndarray:
     """``base`` to the powers 0, 1, ... modulo 2**64."""
     return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
 
 
-def prefix_sums(data: np.ndarray, base: int = _BASE) -> np.ndarray:
+def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which the name of any string in ``data`` follows in one step."""
     size = 1 << max(20, len(data).bit_length())
-    return np.r_[np.uint64(0), np.cumsum(_BYTES[data] * _powers(size, base)[: len(data)])]
+    return np.r_[np.uint64(0), np.cumsum(_BYTES[data] * _powers(size, _BASE)[: len(data)])]
 
 
-def names_at(sums: np.ndarray, at: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
+def names_at(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """64-bit names of the strings of ``length`` bytes that start at the places ``at``."""
     size = 1 << max(20, (len(sums) - 1).bit_length())
-    names = (sums[at + length] - sums[at]) * _powers(size, pow(base, -1, 1 << 64))[at]
+    names = (sums[at + length] - sums[at]) * _powers(size, pow(_BASE, -1, 1 << 64))[at]
     names ^= names >> np.uint64(32)
     names *= np.uint64(0xD6E8FEB86659FD93)
     return names ^ (names >> np.uint64(32))
 
 
-def _numbered(part: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each pair among the different ones in ascending order, and these."""
+def _numbered(part: np.ndarray, names: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each pair among the different ones in ascending order, and these; names have ``bits`` bits."""
+    if bits + int(part.max(initial=0)).bit_length() <= 64:  # one short key sorts faster
+        keys, which = np.unique((part.astype(np.uint64) << np.uint64(bits % 64)) | names, return_inverse=True)
+        return which, (keys >> np.uint64(bits % 64)).astype(np.int64) if bits < 64 else np.zeros(len(keys), np.int64), keys & np.uint64((1 << bits) - 1)
     order = np.lexsort((names, part))
     part, names = part[order], names[order]
     new = np.ones(len(order), bool)
@@ -90,7 +92,7 @@ class _Block:
         return places, np.concatenate([np.zeros(0, np.uint64), *names])
 
     def staying(self, elsewhere: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Positions near a repeated short name, and the full names there: a range of the second and bits of the first."""
+        """Positions near a repeated short name, and the full names there: a range, and bits of the name in it."""
         places, names = self.sampled()
         _, which = np.unique(names, return_inverse=True)
         sizes = [len(p) for p in places]
@@ -110,14 +112,13 @@ class _Block:
             stay = np.flatnonzero(np.cumsum(edge[:n]) > 0)
             at.append(stay)
             full.append(names_at(sums, stay, self.length) >> np.uint64(64 - self.bits))
-            if len(stay):
-                part.append(part_of(names_at(prefix_sums(data, _SECOND), stay, self.length, _SECOND), self.parts))
-        return at, np.concatenate(part).astype(np.uint16 if self.parts < 1 << 16 else np.int64), np.concatenate([np.zeros(0, np.uint64), *full])
+            part.append(part_of(names_at(sums, stay, self.length // 2), self.parts))
+        return at, np.concatenate(part), np.concatenate([np.zeros(0, np.uint64), *full])
 
     def covered(self, elsewhere: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
         """For each document, which of its bytes an earlier document holds already."""
         places, part, names = self.staying(elsewhere)
-        which, _, _ = _numbered(part, names)
+        which, _, _ = _numbered(part, names, self.bits)
         sizes = [len(p) for p in places]
         owner = np.repeat(self.order, sizes)
         first = np.full(len(earlier), len(self.order))
@@ -155,7 +156,7 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def ask_full(rows: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return questions(0, np.zeros(0, np.uint64), parts, bits)
-        _, part, names = _numbered(*open_block(rows).staying(answered(elsewhere))[1:])
+        _, part, names = _numbered(*open_block(rows).staying(answered(elsewhere))[1:], bits)
         return questions(int(rows["block"].iloc[0]), names, parts, bits, part=part)
 
     def cut(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:

@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -113,6 +114,13 @@ def test_repeated_bytes(docs, small_blocks):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.repeated_bytes(docs).collect()) == want
 
 
+def test_names_are_numbered_alike_with_short_and_long_keys():
+    rng = np.random.default_rng(1)
+    part, names = rng.integers(0, 5, 2000), rng.integers(0, 50, 2000).astype(np.uint64)
+    short, long = (substrings._numbered(part, names, bits) for bits in (6, 64))
+    assert all((a == b).all() for a, b in zip(short, long, strict=True)) and len(short[1]) == 250
+
+
 def test_backoff_scores(docs, small_blocks):
     scores = backoff.backoff_scores(docs).collect()
     assert len(scores) == len(made_up_texts())
