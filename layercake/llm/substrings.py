@@ -54,10 +54,14 @@ def names_at(sums: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return names ^ (names >> np.uint64(32))
 
 
-def _numbered(part: np.ndarray, names: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each pair among the different ones in ascending order, and these; names have ``bits`` bits."""
+def _numbered(part: np.ndarray, names: np.ndarray, bits: int, number: bool = True) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """The number of each pair among the different ones in ascending order, and these; names have ``bits`` bits.
+
+    Without ``number`` the numbers may be left out, which is faster.
+    """
     if bits + int(part.max(initial=0)).bit_length() <= 64:  # one short key sorts faster
-        keys, which = np.unique((part.astype(np.uint64) << np.uint64(bits % 64)) | names, return_inverse=True)
+        keys = (part.astype(np.uint64) << np.uint64(bits % 64)) | names
+        keys, which = np.unique(keys, return_inverse=True) if number else (different(keys), None)
         return which, (keys >> np.uint64(bits % 64)).astype(np.int64) if bits < 64 else np.zeros(len(keys), np.int64), keys & np.uint64((1 << bits) - 1)
     order = np.lexsort((names, part))
     part, names = part[order], names[order]
@@ -156,7 +160,7 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def ask_full(rows: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
             return questions(0, np.zeros(0, np.uint64), parts, bits)
-        _, part, names = _numbered(*open_block(rows).staying(answered(elsewhere))[1:], bits)
+        _, part, names = _numbered(*open_block(rows).staying(answered(elsewhere))[1:], bits, number=False)
         return questions(int(rows["block"].iloc[0]), names, parts, bits, part=part)
 
     def cut(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
