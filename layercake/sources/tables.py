@@ -257,11 +257,14 @@ class TableStore:
         metadata records its load as text. A row finds its part through a broadcast join with
         that list (its size is known on the driver), and the rows per part are counted from the
         written files, so the cost per row does not grow with the number of loads. Creates the
-        table when it does not exist (with ``schema``, or the rows' own). Returns the rows
-        written per value; values without rows get no part.
+        table when it does not exist (with ``schema``, or the rows' own); columns that only ``schema``
+        has join a stored table and are NULL in its earlier rows. Returns the rows written per value;
+        values without rows get no part.
         """
         base = self.current(table)
         stored = schema if base is None else StructType.fromJson(base[1]["tables"][table]["schema"])
+        if base is not None and schema is not None:
+            stored = StructType(stored.fields + [f for f in schema.fields if f.name not in stored.fieldNames()])
         aligned = align_to_schema(df, stored, keep=(column,)) if stored is not None else df
         stored = aligned.drop(column).schema
         labels = [v.isoformat() if hasattr(v, "isoformat") else str(v) for v in values]
