@@ -51,6 +51,18 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Use, modification and distribution are subject to the Boost Software License, Version 1.0.",
+    ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -67,11 +79,30 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "cc0": (
         "Released under CC0 1.0, dedicated to the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
     ),
 }
+#: How each family is named in a line that gives nothing but the licence's short name.
+SHORT_NAMES = {
+    "apache": "Apache", "mit": "MIT", "gpl": "GPL", "lgpl": "LGPL", "agpl": "AGPL", "epl": "EPL", "boost": "BSL", "bsd": "BSD", "mpl": "MPL",
+    "cc-by": "CC-BY-4.0", "cc-by-sa": "CC-BY-SA", "cc-by-nc": "CC-BY-NC-4.0", "cc-by-nd": "CC-BY-ND", "cc-by-nc-sa": "CC-BY-NC-SA",
+    "cc-by-nc-nd": "CC-BY-NC-ND", "cc0": "CC0",
+}
+NOTICES = {family: (*texts, f"SPDX-License-Identifier: {SHORT_NAMES[family]}") for family, texts in NOTICES.items()}
 #: Sentences that use the words of notices without being one; all else is composed of other words.
 OTHER = (
     "The driver must show a license before the car is released to the public.",
@@ -102,8 +133,9 @@ class NoticeClassifier:
         vocabulary = common + [w for t, _ in rows for w in WORD.findall(t.lower())]
 
         def varied(text: str) -> str:
-            """A notice as found in the wild: some words lost, others around it."""
-            words = [w for w in text.split() if rng.random() > 0.04]
+            """A notice as found in the wild: some words lost (but not of two or three), others around it."""
+            words = text.split()
+            words = [w for w in words if len(words) < 4 or rng.random() > 0.04]
             around = lambda: rng.choices(common, k=rng.choice([0, 0, 0, 3, 12]))
             return " ".join([*around(), *words, *around()])
 
@@ -218,7 +250,7 @@ class NoticeClassifier:
                     found += self._wrapped(words, lines, taken)
                 words, lines = [], []
             # a template's word pairs need at least two of its words
-            if len(self.words.intersection(paragraph.lower().split())) < 2:
+            if len(self.words.intersection(here)) < 2:
                 continue
             family, probability, near = self.classify(paragraph)
             if family != UNKNOWN:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -40,6 +40,12 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, tuple[str, ...], bool]] = []
+        # what is open, kept up with the stack: a page may leave thousands of elements open
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
+        self.outer: list[str] = []
+        self.sections: list[str] = []
+        self.marks = self.unseen = 0
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[str, list[str], bool]] = []
@@ -47,19 +53,47 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self._features(text), any(m for _, _, m in self.stack)))
+            self.blocks.append((text, self._features(text), self.marks > 0))
         self.parts, self.linked = [], 0
 
+    def _open(self, tag: str, words: tuple[str, ...], marked: bool) -> None:
+        self.stack.append((tag, words, marked))
+        self.tags[tag] += 1
+        self.around.update(f"name:{w}" for w in words)
+        self.marks += marked
+        self.unseen += tag in UNSEEN
+        if tag not in INLINE:
+            self.outer.append(tag)
+            self.around[f"in:{tag}"] += 1
+        if tag in SECTIONS:
+            self.sections.append(tag)
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        while len(self.stack) > first:
+            tag, words, marked = self.stack.pop()
+            self.tags[tag] -= 1
+            ended = [f"name:{w}" for w in words]
+            self.marks -= marked
+            self.unseen -= tag in UNSEEN
+            if tag not in INLINE:
+                self.outer.pop()
+                ended.append(f"in:{tag}")
+            if tag in SECTIONS:
+                self.sections.pop()
+            for feature in ended:
+                self.around[feature] -= 1
+                if not self.around[feature]:
+                    del self.around[feature]
+
     def _end_head(self) -> None:
         """A head may lack its end tag: the first thing that cannot stand in it ends it."""
         if self.stack and self.stack[-1][0] == "head":
-            self.stack.pop()
+            self._close(len(self.stack) - 1)
 
     def _features(self, text: str) -> list[str]:
-        tags = [t for t, _, _ in self.stack if t not in INLINE]
-        near = next((t for t in reversed(tags) if t in SECTIONS), "none")
-        found = {f"tag:{tags[-1] if tags else 'none'}", f"near:{near}", *(f"in:{t}" for t in tags)}
-        found |= {f"name:{w}" for _, words, _ in self.stack for w in words}
+        tag, near = ((open_tags or ["none"])[-1] for open_tags in (self.outer, self.sections))
+        found = {f"tag:{tag}", f"near:{near}", *self.around}
         found.add(f"length:{min(8, len(text).bit_length())}")
         found.add(f"linked:{min(3, 4 * self.linked // len(text))}")
         found.add(f"closed:{text[-1] in '.!?:;…。”\"'}")
@@ -77,14 +111,14 @@ class _Blocks(HTMLParser):
             ended = ENDS.get(tag, ())
             for i in range(len(self.stack) - 1, -1, -1):
                 if self.stack[i][0] in ended:
-                    del self.stack[i:]
+                    self._close(i)
                     break
-                if self.stack[i][0] not in INLINE and not (tag in ("tr",) and self.stack[i][0] in ended):
+                if not ended or self.stack[i][0] not in INLINE:
                     break
         if tag not in EMPTY:
             named = dict(attrs)
             words = re.findall("[a-z]+", f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".lower())
-            self.stack.append((tag, tuple(words), MARK in named))
+            self._open(tag, tuple(words), MARK in named)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -94,9 +128,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_block()
+        if not self.tags[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
-                del self.stack[i:]
+                self._close(i)
                 return
             if tag in INLINE and self.stack[i][0] not in INLINE:
                 return
@@ -104,9 +140,9 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if data.strip():
             self._end_head()
-        if not any(t in UNSEEN for t, _, _ in self.stack):
+        if not self.unseen:
             self.parts.append(data)
-            if any(t == "a" for t, _, _ in self.stack):
+            if self.tags["a"]:
                 self.linked += len(data.strip())
 
 

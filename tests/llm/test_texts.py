@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -55,6 +56,13 @@ def test_held_out_pages_are_labelled_right():
     assert right / total > 0.98
 
 
+def test_thousands_of_open_elements():
+    start = time.monotonic()
+    page = "".join(f"<div class=post><i>Sentence {n} stands in a block of its own.</section></b>" for n in range(20_000))
+    assert len(text_blocks(page)) == 20_000
+    assert time.monotonic() - start < 20
+
+
 def test_main_text(spark):
     page = (
         "<head><title>T</title><script>var x='</p>'</script></head><body><nav><ul><li><a href=x>Home</a></ul></nav>"
@@ -78,6 +86,16 @@ def test_notices(spark):
     assert [[(n.paragraph, n.family) for n in r.notices] for r in rows] == [[(1, "mit"), (2, "cc-by-nc")], []]
 
 
+def test_families_that_resemble_each_other():
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache", "# SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "SPDX-License-Identifier: LGPL-2.1": "lgpl", "SPDX-License-Identifier: CC-BY-ND-4.0": "cc-by-nd", "SPDX-License-Identifier: BSL-1.0": "boost",
+        "Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-ND 4.0.": "cc-by-nd", "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+    }
+    text = "\n".join([*notices, "SPDX-License-Identifier: Zlib"])
+    assert [n["family"] for n in default_classifier().notices(text)] == list(notices.values())
+
+
 WRAPPED = {
     "mit": """Copyright (c) A. Writer
 
