@@ -56,7 +56,8 @@ def load_inbox(spark: SparkSession, lines: DataFrame, dataset: str, store: Table
     creates the table; all other pending files are applied in one job (first file of an id among
     them, minus ids the table already holds) and committed together, one part per file. Files
     already recorded as loaded are skipped, so a rerun adds nothing. The rejected files are also stored
-    as ``<table>_rejected``. Only file names reach the driver.
+    as ``<table>_rejected``; when every file is rejected, the table exists without rows. Only file names
+    reach the driver.
     """
     result = inbox.scan(lines, dataset)
     store.replace(f"{table}_rejected", result.rejected)
@@ -64,9 +65,10 @@ def load_inbox(spark: SparkSession, lines: DataFrame, dataset: str, store: Table
     names = sorted(r[0] for r in inbox.headers(lines).filter(F.col("dataset") == dataset).select("file_name").collect())
     done = set(store.meta(table).get(DONE, []))
     pending = [n for n in names if n not in done and n not in rejected]
+    rows = result.rows
     if not pending:
+        store.create(table, rows.limit(0))
         return rejected
-    rows = result.rows
     if store.current(table) is None:
         first = pending.pop(0)
         apply_load(store, table, rows.filter(F.col("file_name") == first), ["id"], first)

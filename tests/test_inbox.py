@@ -126,6 +126,20 @@ def test_too_many_fields_rejects_file(spark):
         assert [r.file_name for r in stored.collect()] == ["inbox/vehicles/v_1.csv"]
 
 
+def test_loading_only_rejected_files_leaves_an_empty_table(spark):
+    # made-up emissions file whose only record has a field too many, then a sound one
+    head = "efid,id,salesArea,score,scoreAlt,smartwayScore,standard,stdText"
+    texts = {"e_1": [head, "F,1,3,5,,1,B5,x,extra"], "e_2": [head, "F,2,3,5,,1,B5,x"]}
+    schema = "file_name string, line_no bigint, line string"
+    lines = spark.createDataFrame([(f"inbox/emissions/{f}.csv", i + 1, t) for f, text in texts.items() for i, t in enumerate(text)], schema)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="all-rejected-"))
+    bad = lines.filter("file_name like '%e_1.csv'")
+    assert queries.load_inbox(spark, bad, "emissions", store, "bronze") == ["inbox/emissions/e_1.csv"]
+    assert store.read("bronze").columns == ["file_name", "line_no", *inbox.EMISSION_FIELDS] and store.read("bronze").count() == 0
+    queries.load_inbox(spark, lines, "emissions", store, "bronze")
+    assert [r.id for r in store.read("bronze").collect()] == [2]
+
+
 def test_header_drift_and_types(spark, medium):
     drift = {r.file_name: r for r in queries.csv_header_drift(spark, medium).collect()}
     assert all(r.dataset in ("vehicles", "emissions") for r in drift.values())
