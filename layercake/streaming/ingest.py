@@ -8,8 +8,8 @@ its new ids, because known ids are read only from earlier days' parts.
 
 ``foreachBatch`` may replay an epoch after a failure. The loads applied by the newest epoch are
 recorded in the table's commit log together with the rows, so a replayed epoch does not append them
-again. Work that follows a load (silver, means) comes next and may run twice with one result; only
-then are the load's files listed as finished in a table of their own. A finished ``file_id`` that lands
+again. Work that follows the loads (silver, means) comes next and may run twice with one result; only
+then are their files listed as finished in a table of their own. A finished ``file_id`` that lands
 again, in a later batch or twice in one, adds nothing. A landed parquet file must therefore hold all
 rows of the extract files in it.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layercake.operators.keys import new_rows, shares_a_key
-from layercake.plans.daily import Names, apply_load, merge_silver
+from layercake.plans.daily import Names, apply_loads, merge_silver, runs_of_loads
 from layercake.plans.layers import clean_emissions
 from layercake.sources.landing import LOAD_DATE, SCORE_COLUMNS
 from layercake.sources.tables import TableStore
@@ -85,9 +85,9 @@ def apply_batch(
     store: TableStore,
     table: str,
     keys: Sequence[str] = ("id",),
-    after_load: Callable[[str], None] | None = None,
+    after_loads: Callable[[Sequence[str]], None] | None = None,
 ) -> dict[str, int]:
-    """Apply a micro-batch's loads in ascending day; returns rows appended per load."""
+    """Apply a micro-batch's loads as if in ascending day, together; returns rows appended per load."""
     finished = f"{table}_files"
     landed = batch.select("file_id", LANDED, DELIVERY, LANDED_AT).distinct()
     first = landed.groupBy("file_id").agg(F.min(F.struct(LANDED_AT, DELIVERY))[DELIVERY].alias("first"))
@@ -113,15 +113,14 @@ def apply_batch(
     progress = store.meta(table).get(PROGRESS, {})
     done = set(progress["loads"]) if progress.get("epoch") == epoch else set()
     out = {}
-    for day in days:
-        load = day.isoformat()
-        if load not in done:
-            done.add(load)
-            part = rows.filter(F.col(LOAD_DATE) == F.lit(day)).select(*columns)
-            out[load] = apply_load(store, table, part, keys, load, extra_meta={PROGRESS: {"epoch": epoch, "loads": sorted(done)}})
-        if after_load is not None:
-            after_load(load)
-        names = landed_once.filter(F.col(LOAD_DATE) == F.lit(day)).select("file_id", LANDED, DELIVERY)
+    for run in runs_of_loads(store, table, [day for day in days if day.isoformat() not in done]):
+        done |= {day.isoformat() for day in run}
+        part = rows.filter(F.col(LOAD_DATE).isin(run)).select(*columns, LOAD_DATE)
+        out |= apply_loads(store, table, part, keys, run, extra_meta={PROGRESS: {"epoch": epoch, "loads": sorted(done)}})
+    if days:
+        if after_loads is not None:
+            after_loads([day.isoformat() for day in days])
+        names = landed_once.select("file_id", LANDED, DELIVERY)
         if store.create(finished, names) is None:
             store.append(finished, names)
     landed.unpersist()
@@ -162,12 +161,12 @@ def stream_silver(
     """Stream landed files into bronze and merge each load's new rows into silver."""
     columns = [f.name for f in schema.fields if f.name != "file_id"]
 
-    def merge(load: str) -> None:
-        delta = store.read(names.bronze, parts=lambda m: m.get("load") == load)
+    def merge(loads: Sequence[str]) -> None:
+        delta = store.read(names.bronze, parts=lambda m: m.get("load") in loads)
         merge_silver(store, names, delta, emissions)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, files, columns, store, names.bronze, after_load=merge)
+        apply_batch(batch, epoch, files, columns, store, names.bronze, after_loads=merge)
 
     run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger)
 
@@ -200,20 +199,20 @@ def stream_score_means(
 ) -> None:
     """Stream emissions files into bronze and keep per-vehicle mean scores current.
 
-    After each load, the means of the ids it appended are recomputed from all their distinct
+    After the loads of a micro-batch, the means of the ids they appended are recomputed from all their distinct
     bronze rows (a key-filtered read) and upserted; other ids keep their means.
     """
     columns = [f.name for f in schema.fields if f.name != "file_id"]
 
-    def refresh(load: str) -> None:
-        touched = store.read(bronze, parts=lambda m: m.get("load") == load).select("id").filter(F.col("id").isNotNull()).distinct()
+    def refresh(loads: Sequence[str]) -> None:
+        touched = store.read(bronze, parts=lambda m: m.get("load") in loads).select("id").filter(F.col("id").isNotNull()).distinct()
         rows = store.read(bronze).join(touched, "id", "left_semi")
         silver = clean_emissions(rows.distinct())
         new = silver.groupBy("id").agg(*[F.avg(skip_nan(c)).alias(c) for c in SCORE_COLUMNS])
         upsert(store, means, new, "id")
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, files, columns, store, bronze, after_load=refresh)
+        apply_batch(batch, epoch, files, columns, store, bronze, after_loads=refresh)
 
     run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger)
 
