@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.keys import first_load_rows
-from layercake.plans.daily import VEHICLE_TABLES
+from layercake.plans.daily import VEHICLE_TABLES, apply_loads, runs_of_loads
 from layercake.sources.landing import LOAD_DATE, VEHICLES, Landing
 from layercake.sources.tables import TableStore
 from layercake.streaming import ingest
@@ -113,3 +114,24 @@ def test_what_tells_a_delivery(spark):
     for source in ("/data/landing", "file:///data/landing/", "file:/data/landing"):
         got = [r[0] for r in paths.select(ingest.delivery_of(F.col("path"), source)).collect()]
         assert got == [write, write, "first", "first", "file:///data/landing/a.parquet"]
+
+
+def test_a_backlog_of_days_is_one_version_and_late_days_count(spark):
+    """Made-up ids over three days; the middle day lands last."""
+    landing = Landing(spark, fixtures.write_landing(spark, tempfile.mkdtemp() + "/landing"))
+    base = tempfile.mkdtemp(prefix="stream-backlog-")
+    landing.extracts(VEHICLES).write.parquet(f"{base}/landing")
+    store = TableStore(spark, f"{base}/tables")
+    ingest.stream_silver(spark, f"{base}/landing", landing.extracts(VEHICLES).schema, lambda: Landing(spark, landing.folder).files(VEHICLES),
+                         store, VEHICLE_TABLES, f"{base}/checkpoint")
+    got = [tuple(r) for r in store.read(VEHICLE_TABLES.bronze).collect()]
+    assert rows_equal(got, _batch_bronze(landing)) is None
+    assert store.current(VEHICLE_TABLES.bronze)[0] == 0 and store.current(VEHICLE_TABLES.silver)[0] == 0
+
+    days = [dt.date(2025, 10, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(1, days[0]), (1, days[1]), (2, days[1]), (2, days[2]), (3, days[2])], "id long, load_date date")
+    for part in ([days[0], days[2]], [days[1]]):
+        for run in runs_of_loads(store, "late", part):
+            apply_loads(store, "late", rows.filter(F.col(LOAD_DATE).isin(run)), ["id"], run)
+    assert sorted(r.id for r in store.read("late").collect()) == [1, 2, 2, 3]
+    assert runs_of_loads(store, "late", days) == [[d] for d in days]
