@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from layercake.plans import daily
+from layercake.sources.landing import VEHICLES, Landing
 from layercake.sources.tables import TableStore
 from layercake.streaming.ingest import upsert
 
@@ -38,7 +39,6 @@ def test_upsert_appends_or_rewrites(spark):
 
 
 def test_compaction_keeps_rows_and_progress(spark, small):
-    from layercake.sources.landing import VEHICLES, Landing
 
     landing = Landing(spark, small)
     store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"))
@@ -53,3 +53,10 @@ def test_compaction_keeps_rows_and_progress(spark, small):
     reference = TableStore(spark, tempfile.mkdtemp(prefix="compact-ref-"))
     daily.ingest(landing, VEHICLES, reference, "bronze")
     assert rows_equal([tuple(r) for r in store.read("bronze").collect()], [tuple(r) for r in reference.read("bronze").collect()]) is None
+
+
+def test_a_bounded_run_applies_its_backlog_together(spark, small):
+    landing, store = Landing(spark, small), TableStore(spark, tempfile.mkdtemp(prefix="bounded-"))
+    report = daily.ingest(landing, VEHICLES, store, "bronze", max_loads=3)
+    assert sorted(report.appended) == [d.isoformat() for d in landing.load_dates(VEHICLES)[:3]]
+    assert store.current("bronze")[0] == 1  # the first load, then the two others
