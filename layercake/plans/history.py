@@ -9,12 +9,12 @@ work grows with the data plus (groups x days), not with data x days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.casts import skip_nan
-from layercake.operators.keys import first_load_rows
-from layercake.plans.layers import clean_emissions
+from layercake.operators.keys import ROW_DIGEST, distinct_first_load_rows, with_row_digest
+from layercake.plans.layers import GROUP_KEYS, clean_emissions
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, SCORE_COLUMNS, VEHICLE_MEASURES, VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -22,13 +22,13 @@ from layercake.sources.tables import TableStore
 MEASURES = VEHICLE_MEASURES + SCORE_COLUMNS
 
 
-def _distinct_with_load(landing: Landing, dataset: str, columns: list[str]) -> DataFrame:
-    return first_load_rows(landing.rows_with_load(dataset), ["id"]).select(*columns, LOAD_DATE).distinct()
-
-
-def _sum_n(c) -> tuple:
-    v = skip_nan(c)
-    return F.coalesce(v, F.lit(0.0)), F.when(v.isNotNull(), 1).otherwise(0)
+def _amounts(day: Column, measures: list[str]) -> Column:
+    """What a row adds to its group on a day: sum and count of the given measures, 0 for the others."""
+    out = []
+    for c in MEASURES:
+        v = skip_nan(c) if c in measures else F.lit(None).cast("double")
+        out += [F.coalesce(v.cast("double"), F.lit(0.0)).alias(f"s_{c}"), F.when(v.isNotNull(), 1).otherwise(0).alias(f"n_{c}")]
+    return F.struct(day.alias("day"), *out)
 
 
 def daily_gold_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,44 +50,28 @@ def gold_history_by_extract_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_history(landing: Landing) -> DataFrame:
     """gold_vehicles_emissions as of each load date of either dataset, one row per (date, make, year)."""
-    v_cols = landing.columns(VEHICLES)
-    e_cols = landing.columns(EMISSIONS)
-
-    # all copies of a row share its id and so its load: the distinct rows, grouped with the key
-    # and load columns, reuse the first-load join's partitioning, and the load day is the day
-    # the row first appears in silver
-    silver_v = (
-        _distinct_with_load(landing, VEHICLES, v_cols)
-        .select("id", "make", "year", *VEHICLE_MEASURES, F.col(LOAD_DATE).alias("since"))
-        .dropna(subset=["make", "year"])
-    )
-    silver_e = clean_emissions(_distinct_with_load(landing, EMISSIONS, e_cols))
+    spark = landing.spark
+    # all copies of a row share its id and so its load, the day the row first appears in silver; of a
+    # vehicle row only the columns that gold needs are shuffled, with a digest of the whole row
+    vehicle = ["id", *GROUP_KEYS, *VEHICLE_MEASURES, LOAD_DATE]
+    rows = with_row_digest(landing.rows_with_load(VEHICLES), landing.columns(VEHICLES))
+    silver_v = distinct_first_load_rows(rows, ["id"], [*vehicle, *ROW_DIGEST]).select(*vehicle).dropna(subset=GROUP_KEYS)
+    silver_e = clean_emissions(distinct_first_load_rows(landing.rows_with_load(EMISSIONS), ["id"], [*landing.columns(EMISSIONS), LOAD_DATE]))
     means = silver_e.filter(F.col("id").isNotNull()).groupBy("id").agg(
         F.min(LOAD_DATE).alias("scored_since"), *[F.avg(skip_nan(c)).alias(c) for c in SCORE_COLUMNS]
     )
 
-    joined = silver_v.join(means.withColumnsRenamed({c: f"m_{c}" for c in SCORE_COLUMNS}), "id", "left")
-    zero = (F.lit(0.0), F.lit(0))
-    vehicle_part = joined.select(
-        "make", "year", F.col("since").alias("day"),
-        *[x for c in VEHICLE_MEASURES for x in (_sum_n(c)[0].alias(f"s_{c}"), _sum_n(c)[1].alias(f"n_{c}"))],
-        *[x for c in SCORE_COLUMNS for x in (zero[0].alias(f"s_{c}"), zero[1].alias(f"n_{c}"))],
-    )
-    score_part = joined.filter(F.col("scored_since").isNotNull()).select(
-        "make", "year", F.greatest("since", "scored_since").alias("day"),
-        *[x for c in VEHICLE_MEASURES for x in (zero[0].alias(f"s_{c}"), zero[1].alias(f"n_{c}"))],
-        *[x for c in SCORE_COLUMNS for x in (_sum_n(f"m_{c}")[0].alias(f"s_{c}"), _sum_n(f"m_{c}")[1].alias(f"n_{c}"))],
-    )
-    deltas = (
-        vehicle_part.unionByName(score_part)
-        .groupBy("make", "year", "day")
-        .agg(*[F.sum(f"{p}_{c}").alias(f"{p}_{c}") for c in MEASURES for p in ("s", "n")])
-    )
+    # a row without scores adds nothing in its second part
+    parts = F.array(_amounts(F.col(LOAD_DATE), VEHICLE_MEASURES), _amounts(F.greatest(LOAD_DATE, "scored_since"), SCORE_COLUMNS))
+    added = silver_v.join(means, "id", "left").select(*GROUP_KEYS, F.explode(parts).alias("part")).select(*GROUP_KEYS, "part.*")
+    path = fresh_path(spark, "gold-amounts")
+    added.groupBy(*GROUP_KEYS, "day").agg(*[F.sum(f"{p}_{c}").alias(f"{p}_{c}") for c in MEASURES for p in ("s", "n")]).write.parquet(path)
+    deltas = spark.read.parquet(path)
 
     # one row per group and load day from the group's first day on; load days are one per
     # calendar day, so this list stays short however large the data grows
     days = landing.load_dates()
-    starts = vehicle_part.groupBy("make", "year").agg(F.min("day").alias("start"))
+    starts = deltas.groupBy("make", "year").agg(F.min("day").alias("start"))
     grid = starts.select(
         "make", "year", F.explode(F.array(*[F.lit(d) for d in days])).alias("day"), "start"
     ).filter(F.col("day") >= F.col("start"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from layercake.operators.keys import new_rows
+from layercake.operators.keys import ROW_DIGEST, new_rows, with_row_digest
 from layercake.plans import audits, history, layers, reports
 from layercake.sources.landing import VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -64,3 +64,16 @@ def test_manifest_broadcast_only_within_its_checked_size(spark, small, monkeypat
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
+def test_gold_history_reads_the_extracts_once(spark, small):
+    for landing in (Landing(spark, small),):
+        assert "vehicle_extracts" not in _plan(history.gold_history(landing))
+
+
+def test_digest_tells_distinct_rows_apart(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", None, 0.0), (1, "a", None, -0.0), (1, None, "a", 0.0), (1, "a", "", 0.0), (1, "a", None, None), (None, "a", None, 0.0)],
+        "id long, x string, y string, z double",
+    )
+    assert with_row_digest(rows, rows.columns).select(*ROW_DIGEST).distinct().count() == rows.distinct().count() == 5
