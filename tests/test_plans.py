@@ -67,7 +67,7 @@ def test_manifest_broadcast_only_within_its_checked_size(spark, small, monkeypat
 
 
 def test_gold_history_reads_the_extracts_once(spark, small):
-    for landing in (Landing(spark, small),):
+    for landing in (Landing(spark, small), Landing(spark, small, by_extract_date=True)):
         assert "vehicle_extracts" not in _plan(history.gold_history(landing))
 
 
