@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.casts import text_date
-from layercake.operators.keys import first_load_rows, rows_not_in, split_by_first_load
-from layercake.plans.layers import GROUP_KEYS, make_year_means, silver_vehicles
+from layercake.operators.keys import ROW_DIGEST, distinct_first_load_rows, first_load_rows, rows_not_in, split_by_first_load, with_row_digest
+from layercake.plans.layers import GROUP_KEYS, make_year_means
 from layercake.session import fresh_path
 from layercake.sources.landing import EMISSIONS, LOAD_DATE, VEHICLE_MEASURES, VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -175,26 +175,29 @@ def latest_vehicle_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(rows, cols).select(*cols)
 
 
-def current_vehicles(landing: Landing, silver: DataFrame) -> DataFrame:
+def current_vehicles(rows: DataFrame, silver: DataFrame) -> DataFrame:
     """The newest delivered rows of every vehicle, by modification date, then arrival, then file.
 
     Exact repeats count once; rows of the newest file that differ all stay. Rows without an id cannot be
-    told apart, so silver's are taken.
+    told apart, so silver's are taken. ``rows`` are all delivered rows; the result has silver's columns.
     """
-    cols = landing.columns(VEHICLES)
-    rows = landing.rows_with_load(VEHICLES, extra=("arrived_at",)).filter(F.col("id").isNotNull())
+    rows = rows.filter(F.col("id").isNotNull())
     # narrow rows find the winner; an unreadable date is older than any other
     rows = rows.withColumn("rank", F.struct(F.coalesce(text_date("modifiedOn"), F.lit("0001-01-01").cast("date")), "arrived_at", "file_id"))
     newest = rows.groupBy("id").agg(F.max("rank").alias("rank"))
-    return rows.join(newest, ["id", "rank"], "left_semi").select(*cols).distinct().unionByName(silver.filter(F.col("id").isNull()))
+    return rows.join(newest, ["id", "rank"], "left_semi").select(*silver.columns).distinct().unionByName(silver.filter(F.col("id").isNull()))
 
 
 def gold_against_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Published means per make and year beside those of the newest delivered values."""
+    """Published means per make and year beside those of the newest delivered values.
+
+    Only the columns that the means need are shuffled; a digest of the whole row tells distinct rows apart.
+    """
     landing = Landing(spark, folder)
-    silver = silver_vehicles(landing)
+    rows = with_row_digest(landing.rows_with_load(VEHICLES, extra=("arrived_at",)), landing.columns(VEHICLES))
+    silver = distinct_first_load_rows(rows, ["id"], ["id", *GROUP_KEYS, *VEHICLE_MEASURES, *ROW_DIGEST])
     names = {c: f"current_{c}" for c in VEHICLE_MEASURES}
-    current = make_year_means(current_vehicles(landing, silver)).withColumnsRenamed(names)
+    current = make_year_means(current_vehicles(rows, silver)).withColumnsRenamed(names)
     both = make_year_means(silver).join(current, GROUP_KEYS, "full")
     return both.select(*GROUP_KEYS, *[c for pair in names.items() for c in pair])
 

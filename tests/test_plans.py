@@ -77,3 +77,12 @@ def test_digest_tells_distinct_rows_apart(spark):
         "id long, x string, y string, z double",
     )
     assert with_row_digest(rows, rows.columns).select(*ROW_DIGEST).distinct().count() == rows.distinct().count() == 5
+
+
+def test_comparison_with_current_values_shuffles_no_whole_rows(spark, small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = _plan(audits.gold_against_current(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "trans_dscr" in line]
