@@ -54,10 +54,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     into a star around its smallest vertex in a logarithmic number of rounds, where plain
     min-label propagation needs one round per hop of the longest path. Edges are checkpointed
     every round to the cluster's checkpoint folder, cutting the lineage and letting a lost
-    executor resume from the last round; the loop ends when a round changes no edge.
+    executor resume from the last round; the loop ends when a round changes no edge. The pairs are kept
+    the same way, so that ``edges`` is computed once.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
     hub = pairs.groupBy("r").agg(F.min("l").alias("h"))
     e = _undirected(pairs.join(hub, "r").select(F.col("l").alias("a"), F.col("h").alias("b"))).checkpoint()
     before, now = None, _edge_set(e)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from layercake.operators.graph import bipartite_components
 from layercake.operators.keys import ROW_DIGEST, new_rows, with_row_digest
 from layercake.plans import audits, history, layers, reports
 from layercake.sources.landing import VEHICLES, Landing
@@ -86,3 +87,11 @@ def test_comparison_with_current_values_shuffles_no_whole_rows(spark, small):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert not [line for line in plan.splitlines() if "Aggregate(" in line and "trans_dscr" in line]
+
+
+def test_components_compute_their_edges_once(spark):
+    path = tempfile.mkdtemp(prefix="edges-") + "/edges"
+    spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c")], "id long, family string").write.parquet(path)
+    groups = bipartite_components(spark.read.parquet(path), "id", "family")
+    assert "FileScan" not in _plan(groups)
+    assert sorted(tuple(r) for r in groups.collect()) == [(1, 1), (2, 1), (3, 1), (4, 4)]
