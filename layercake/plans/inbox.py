@@ -54,7 +54,7 @@ def load_inbox(spark: SparkSession, lines: DataFrame, dataset: str, store: Table
 
     A record is kept when no earlier file holds its id (NULL ids as one id). The first file
     creates the table; all other pending files are applied in one job (first file of an id among
-    them, minus ids the table already holds) and committed together, one part per file. Files
+    them, minus ids the table already holds) and committed together, one entry per file. Files
     already recorded as loaded are skipped, so a rerun adds nothing. The rejected files are also stored
     as ``<table>_rejected``; when every file is rejected, the table exists without rows. Only file names
     reach the driver.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
+
+from layercake.operators import keys
 from layercake.plans import daily
-from layercake.sources.landing import VEHICLES, Landing
+from layercake.sources.landing import LOAD_DATE, VEHICLES, Landing
 from layercake.sources.tables import TableStore
 from layercake.streaming.ingest import upsert
 
@@ -60,3 +64,27 @@ def test_a_bounded_run_applies_its_backlog_together(spark, small):
     report = daily.ingest(landing, VEHICLES, store, "bronze", max_loads=3)
     assert sorted(report.appended) == [d.isoformat() for d in landing.load_dates(VEHICLES)[:3]]
     assert store.current("bronze")[0] == 1  # the first load, then the two others
+
+
+@pytest.mark.parametrize("sent_keys", [keys.SENT_KEYS, 0])
+def test_only_rows_with_a_copy_are_shuffled_whole(spark, monkeypatch, sent_keys):
+    monkeypatch.setattr(keys, "SENT_KEYS", sent_keys)
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (None, "b", float("nan")), (None, "b", float("nan")), (2, None, None), (3, "a ", 1.0), (3, "a", 1.0)]
+    df = spark.createDataFrame(rows, "id bigint, make string, x double")
+    got = keys.distinct_rows(df)
+    assert rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in df.distinct().collect()]) is None
+    assert got.count() == 5
+    assert ("LeftAnti" in got._jdf.queryExecution().executedPlan().toString()) == (sent_keys > 0)
+
+
+def test_loads_of_a_backlog_share_a_part_and_are_read_apart(spark):
+    days = [dt.date(2025, 10, d) for d in (1, 2, 3)]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="shared-"))
+    rows = spark.createDataFrame([(1, days[0]), (2, days[1]), (2, days[1]), (1, days[2]), (3, days[2])], "id long, load_date date")
+    daily.apply_loads(store, "t", rows.filter(rows.load_date == days[0]), ["id"], days[:1])
+    assert daily.apply_loads(store, "t", rows.filter(rows.load_date > days[0]), ["id"], days[1:]) == {"2025-10-02": 2, "2025-10-03": 1}
+    assert len({p["name"] for p in store.current("t")[1]["tables"]["t"]["parts"]}) == 2
+    of = lambda *loads, **more: sorted(tuple(r) for r in store.read("t", parts=lambda m: m["load"] in loads, **more).collect())
+    assert of("2025-10-02") == [(2,), (2,)] and of("2025-10-01", "2025-10-03") == [(1,), (3,)] and of("2025-10-09") == []
+    assert of("2025-10-01", "2025-10-03", load_as=LOAD_DATE) == [(1, days[0]), (3, days[2])]
+    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 2, 3]
