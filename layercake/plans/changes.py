@@ -28,8 +28,8 @@ TOTALS = [f"{kind}_{m}" for m in MEASURES for kind in ("sum", "n")]
 
 def _loads(store: TableStore, table: str, days: Sequence[date]) -> DataFrame:
     """Rows that these loads added to a table, with their load date."""
-    of_day = lambda day: store.read(table, parts=lambda m: m.get("load") == day.isoformat()).withColumn(LOAD_DATE, F.lit(day))
-    return reduce(DataFrame.unionByName, map(of_day, days))
+    loads = [day.isoformat() for day in days]
+    return store.read(table, parts=lambda m: m.get("load") in loads, load_as=LOAD_DATE)
 
 
 def _totals(measures: Sequence[str]) -> list[Column]:

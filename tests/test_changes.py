@@ -28,3 +28,11 @@ def test_every_date_leaves_gold_as_a_rebuild_would(spark):
     version = kept.current("gold")[0]
     changes.apply_dates(kept, landing.load_dates())
     assert kept.current("gold")[0] == version
+
+
+def test_the_loads_of_a_backlog_are_read_in_one_scan(spark):
+    landing = Landing(spark, fixtures.write_landing(spark, tempfile.mkdtemp() + "/landing"))
+    store, days = TableStore(spark, tempfile.mkdtemp(prefix="one-scan-")), landing.load_dates(VEHICLES)
+    daily.keep_up(landing, VEHICLES, store, daily.VEHICLE_TABLES)
+    rows = changes._loads(store, "silver_vehicles", days)
+    assert len(days) > 1 and rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
