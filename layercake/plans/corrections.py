@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.keys import distinct_first_load_rows, first_load_rows, new_rows, null_safe_match, rows_not_in
+from layercake.operators.keys import distinct_first_load_rows, first_load_rows, new_rows, null_safe_match, rows_not_in, stored_keys
 from layercake.plans.daily import DONE, EMISSION_TABLES, GOLD, VEHICLE_TABLES, Names, publish_gold, rebuild_silver, refresh
 from layercake.plans.layers import clean_emissions
 from layercake.session import fresh_path
@@ -47,9 +47,12 @@ def recall_files(landing: Landing, store: TableStore, file_ids: Sequence[int], b
             continue
         cols = rest.columns(dataset)
         ids = landing.extracts(dataset).filter(F.col("file_id").isin(*file_ids)).select(F.col("id").alias("__id")).distinct()
+        ids = stored_keys(ids, "recalled-ids")[0]
         loads = set(store.meta(names.bronze).get(DONE, []))
         rows = rest.rows_with_load(dataset, days=[d for d in rest.load_dates(dataset) if d.isoformat() in loads])
-        rows = rows.join(ids, null_safe_match(rows, ids, [("id", "__id")]), "left_semi")
+        path = fresh_path(store.spark, "rows-of-recalled-ids")
+        rows.join(ids, null_safe_match(rows, ids, [("id", "__id")]), "left_semi").write.parquet(path)
+        rows = store.spark.read.parquet(path)
         ids = ids.select(F.col("__id").alias("id"))
         if not mended(names.bronze):
             put(names.bronze, ids, first_load_rows(rows, ["id"]).select(*cols))

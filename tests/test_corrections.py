@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from layercake.operators.keys import new_rows, stored_keys
 from layercake.plans import corrections, daily
 from layercake.sources.landing import EMISSIONS, VEHICLES, Landing
 from layercake.sources.tables import TableStore
@@ -96,3 +97,11 @@ def test_a_load_reads_only_its_files(spark, folder):
     landing = Landing(spark, folder)
     plan = landing.rows_with_load(VEHICLES, days=landing.load_dates(VEHICLES)[1:])._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(file_id,2), LessThanOrEqual(file_id,2)" in plan
+
+
+def test_few_recalled_ids_are_sent_to_the_rows(spark):
+    ids, few = stored_keys(spark.createDataFrame([(1,), (None,)], "id long"), "ids")
+    left = new_rows(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, make string"), ids, ["id"])
+    assert few and [tuple(r) for r in left.collect()] == [(2, "b")]
+    plan = new_rows(spark.range(9), ids, ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
