@@ -1,6 +1,7 @@
 """Streaming ingestion of landed extract files.
 
-The stream reads parquet files of extract rows (each carrying its ``file_id``) as they land.
+The stream finds parquet files of extract rows (each carrying its ``file_id``) as they land. It carries only the
+file ids in them; the rows are then read from the landed files as a table, so each step reads just the columns it needs.
 Each micro-batch is split into its loads (files of one UTC arrival day, looked up in the file
 manifest) and applied in ascending day with the same rule as the batch job, so the result does
 not depend on where batch boundaries fall: a day split over two batches still keeps every row of
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +32,15 @@ from pyspark.sql.types import StructType
 from layercake.operators.keys import new_rows, shares_a_key
 from layercake.plans.daily import Names, apply_loads, merge_silver, runs_of_loads
 from layercake.plans.layers import clean_emissions
-from layercake.sources.landing import LOAD_DATE, SCORE_COLUMNS
+from layercake.sources.landing import BROADCAST_LIMIT_BYTES, LOAD_DATE, SCORE_COLUMNS
 from layercake.sources.tables import TableStore
 from layercake.functions.casts import skip_nan
 
 PROGRESS = "stream_progress"
 #: Columns with the landed file that a streamed row came in, the delivery it is part of, and its time.
 LANDED, DELIVERY, LANDED_AT = "__landed_file", "__delivery", "__landed_at"
+#: generous width of one row of the list of landed files, most of it the path
+LANDED_ROW_BYTES = 512
 
 
 def delivery_of(path: Column, source: str) -> Column:
@@ -47,6 +51,20 @@ def delivery_of(path: Column, source: str) -> Column:
     return F.when(write != "", write).when(folder != "", folder).otherwise(path)
 
 
+def _is_pattern(source: str) -> bool:
+    return re.search(r"[*?{\[]", source) is not None
+
+
+def landed_rows(spark: SparkSession, source: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of landed files, each with the file it came in."""
+    reader = spark.read.schema(schema)
+    if not _is_pattern(source):
+        reader = reader.option("basePath", source)  # columns may be stored as folder names
+    # the paths come URL-encoded, and must not be taken for patterns
+    exact = [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(path)) for path in paths]
+    return reader.parquet(*exact).select("*", F.col("_metadata.file_path").alias(LANDED))
+
+
 def run_stream(
     spark: SparkSession,
     source: str,
@@ -54,20 +72,25 @@ def run_stream(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
+    one_delivery: bool = False,
 ) -> None:
-    """Process every landed file not processed before, then stop (``availableNow``)."""
+    """Process every landed file not processed before, then stop (``availableNow``).
+
+    ``on_batch`` gets one row per extract file and landed file that holds rows of it. ``one_delivery`` says that
+    all files under ``source`` are parts of a single delivery, however many writes they came in.
+    """
+    delivery = F.lit(source) if one_delivery else delivery_of(F.col(LANDED), source)
+
+    def found(batch: DataFrame, epoch: int) -> None:
+        on_batch(batch.distinct().withColumn(DELIVERY, delivery), epoch)
+
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(source)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias(LANDED),
-            delivery_of(F.col("_metadata.file_path"), source).alias(DELIVERY),
-            F.col("_metadata.file_modification_time").alias(LANDED_AT),
-        )
-        .writeStream.foreachBatch(on_batch)
+        .select("file_id", F.col("_metadata.file_path").alias(LANDED), F.col("_metadata.file_modification_time").alias(LANDED_AT))
+        .writeStream.foreachBatch(found)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,18 +101,22 @@ def run_stream(
 
 
 def apply_batch(
-    batch: DataFrame,
+    landed: DataFrame,
     epoch: int,
+    read: Callable[[Sequence[str]], DataFrame],
     files: Callable[[], DataFrame],
-    columns: Sequence[str],
     store: TableStore,
     table: str,
     keys: Sequence[str] = ("id",),
     after_loads: Callable[[Sequence[str]], None] | None = None,
 ) -> dict[str, int]:
-    """Apply a micro-batch's loads as if in ascending day, together; returns rows appended per load."""
+    """Apply a micro-batch's loads as if in ascending day, together; returns rows appended per load.
+
+    ``read`` gives the rows of landed files by their paths (:func:`landed_rows`).
+    """
     finished = f"{table}_files"
-    landed = batch.select("file_id", LANDED, DELIVERY, LANDED_AT).distinct()
+    landed = landed.persist()
+    listed = landed
     first = landed.groupBy("file_id").agg(F.min(F.struct(LANDED_AT, DELIVERY))[DELIVERY].alias("first"))
     if store.current(finished) is not None:
         known = store.read(finished)
@@ -109,13 +136,18 @@ def apply_batch(
             raise ValueError(f"{path} holds rows of an extract file that landed before: land each delivery in a folder of its own")
     days = [day for day, again, _ in found if not again]
     landed_once = landed.filter(~F.col("again")).select("file_id", LANDED, DELIVERY, LOAD_DATE)
-    rows = batch.drop(DELIVERY).join(landed_once, ["file_id", LANDED])
+    paths = [path for (path,) in landed_once.select(LANDED).distinct().collect()]
+    if paths:
+        of_load = landed_once.select("file_id", LANDED, LOAD_DATE)
+        if of_load.count() * LANDED_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+            of_load = F.broadcast(of_load)
+        rows = read(paths).join(of_load, ["file_id", LANDED]).drop("file_id", LANDED)
     progress = store.meta(table).get(PROGRESS, {})
     done = set(progress["loads"]) if progress.get("epoch") == epoch else set()
     out = {}
     for run in runs_of_loads(store, table, [day for day in days if day.isoformat() not in done]):
         done |= {day.isoformat() for day in run}
-        part = rows.filter(F.col(LOAD_DATE).isin(run)).select(*columns, LOAD_DATE)
+        part = rows.filter(F.col(LOAD_DATE).isin(run))
         out |= apply_loads(store, table, part, keys, run, extra_meta={PROGRESS: {"epoch": epoch, "loads": sorted(done)}})
     if days:
         if after_loads is not None:
@@ -124,6 +156,7 @@ def apply_batch(
         if store.create(finished, names) is None:
             store.append(finished, names)
     landed.unpersist()
+    listed.unpersist()
     return out
 
 
@@ -137,14 +170,13 @@ def ingest_arrivals(
     checkpoint: str,
     keys: Sequence[str] = ("id",),
     max_files_per_trigger: int | None = None,
+    one_delivery: bool = False,
 ) -> None:
     """Stream newly landed files into a bronze table, each arrival day as one load."""
-    columns = [f.name for f in schema.fields if f.name != "file_id"]
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, files, columns, store, table, keys)
+    def on_batch(landed: DataFrame, epoch: int) -> None:
+        apply_batch(landed, epoch, lambda paths: landed_rows(spark, source, schema, paths), files, store, table, keys)
 
-    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger)
+    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger, one_delivery)
 
 
 def stream_silver(
@@ -157,18 +189,17 @@ def stream_silver(
     checkpoint: str,
     emissions: bool = False,
     max_files_per_trigger: int | None = None,
+    one_delivery: bool = False,
 ) -> None:
     """Stream landed files into bronze and merge each load's new rows into silver."""
-    columns = [f.name for f in schema.fields if f.name != "file_id"]
-
     def merge(loads: Sequence[str]) -> None:
         delta = store.read(names.bronze, parts=lambda m: m.get("load") in loads)
         merge_silver(store, names, delta, emissions)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, files, columns, store, names.bronze, after_loads=merge)
+    def on_batch(landed: DataFrame, epoch: int) -> None:
+        apply_batch(landed, epoch, lambda paths: landed_rows(spark, source, schema, paths), files, store, names.bronze, after_loads=merge)
 
-    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger)
+    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger, one_delivery)
 
 
 def upsert(store: TableStore, table: str, rows: DataFrame, key: str) -> int:
@@ -196,14 +227,13 @@ def stream_score_means(
     means: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    one_delivery: bool = False,
 ) -> None:
     """Stream emissions files into bronze and keep per-vehicle mean scores current.
 
     After the loads of a micro-batch, the means of the ids they appended are recomputed from all their distinct
     bronze rows (a key-filtered read) and upserted; other ids keep their means.
     """
-    columns = [f.name for f in schema.fields if f.name != "file_id"]
-
     def refresh(loads: Sequence[str]) -> None:
         touched = store.read(bronze, parts=lambda m: m.get("load") in loads).select("id").filter(F.col("id").isNotNull()).distinct()
         rows = store.read(bronze).join(touched, "id", "left_semi")
@@ -211,10 +241,10 @@ def stream_score_means(
         new = silver.groupBy("id").agg(*[F.avg(skip_nan(c)).alias(c) for c in SCORE_COLUMNS])
         upsert(store, means, new, "id")
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, files, columns, store, bronze, after_loads=refresh)
+    def on_batch(landed: DataFrame, epoch: int) -> None:
+        apply_batch(landed, epoch, lambda paths: landed_rows(spark, source, schema, paths), files, store, bronze, after_loads=refresh)
 
-    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger)
+    run_stream(spark, source, schema, checkpoint, on_batch, max_files_per_trigger, one_delivery)
 
 
 def stream_file_counts(

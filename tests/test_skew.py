@@ -54,6 +54,7 @@ def test_hot_key_is_split_and_exact(spark, skew_conf):
     assert sum(1 for r in got if r[0] == -1) == n // 9 + (1 if n % 9 else 0)
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "skew=true" in plan, plan
+    assert "SortMergeJoin" not in plan  # whole rows are not sorted
 
     # the deduplicated rows, as silver reads them, split the same join
     different = distinct_first_load_rows(rows, ["id"], ["id", "v"])

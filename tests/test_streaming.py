@@ -107,6 +107,27 @@ def test_a_file_landed_in_parts_keeps_all_rows_and_its_repeat_adds_none(spark, f
         assert rows_equal(got, _batch_bronze(landing)) is None
 
 
+def test_a_table_stored_by_several_writes_is_one_delivery(spark, monkeypatch):
+    """Made-up storage: every write holds a third of each extract file, in a folder with a space in its name."""
+    landing = Landing(spark, fixtures.write_landing(spark, tempfile.mkdtemp() + "/landing"))
+    base = tempfile.mkdtemp(prefix="stream table-")
+    rows = landing.extracts(VEHICLES)
+    for n in range(3):
+        rows.filter(F.pmod(F.hash(*rows.columns), F.lit(3)) == n).write.mode("append").parquet(f"{base}/rows.parquet")
+    carried, apply_batch = [], ingest.apply_batch
+
+    def noting_columns(landed, *args, **kwargs):
+        carried.append([c for c in landed.columns if c in rows.columns])
+        return apply_batch(landed, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "apply_batch", noting_columns)
+    store = TableStore(spark, f"{base}/tables")
+    ingest.ingest_arrivals(spark, f"{base}/rows.{{parquet}}", rows.schema, lambda: Landing(spark, landing.folder).files(VEHICLES), store,
+                           VEHICLE_TABLES.bronze, f"{base}/checkpoint", one_delivery=True)
+    assert rows_equal([tuple(r) for r in store.read(VEHICLE_TABLES.bronze).collect()], _batch_bronze(landing)) is None
+    assert carried == [["file_id"]]
+
+
 def test_what_tells_a_delivery(spark):
     write = "0a1b2c3d-0000-4000-8000-00000000000f"
     names = [f"part-00000-{write}-c000.snappy.parquet", f"day=1/part-00001-{write}.c000.parquet", "first/a.parquet", "first/b.parquet", "a.parquet"]
