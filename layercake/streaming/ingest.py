@@ -267,17 +267,18 @@ def stream_file_counts(
     # event time at 00:00 UTC of the extract date, so one-day windows are UTC calendar days
     day = F.window(F.timestamp_seconds(F.unix_date("extract_date").cast("bigint") * 86400), "1 day")
     manifest = spark.readStream.schema(manifest_schema).parquet(manifest_source).select(
-        "dataset", "extract_date", F.lit(1).alias("files"), F.lit(0).alias("rows")
+        "dataset", day.alias("w"), F.lit(1).alias("files"), F.lit(0).alias("rows")
     )
     parts = [manifest]
-    lookup = files.select("file_id", "dataset", "extract_date")
+    # the window is worked out once per file, not once per row
+    lookup = files.select("file_id", "dataset", day.alias("w"))
     for dataset, src in rows_sources.items():
         s = spark.readStream.schema(rows_schemas[dataset]).parquet(src).select("file_id")
-        parts.append(s.join(lookup, "file_id").select("dataset", "extract_date", F.lit(0).alias("files"), F.lit(1).alias("rows")))
+        parts.append(s.join(lookup, "file_id").select("dataset", "w", F.lit(0).alias("files"), F.lit(1).alias("rows")))
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
-    counts = events.groupBy("dataset", day.alias("w")).agg(
+    counts = events.groupBy("dataset", "w").agg(
         F.sum("files").cast("bigint").alias("files"), F.sum("rows").cast("bigint").alias("rows")
     )
     start = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
