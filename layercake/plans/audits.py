rejected_vehicle_changes: shuffle only the columns of the result

Symptom: the query shuffled every vehicle row with all its columns, twice over; on 0.11 GB it was stopped at its disk limit of 0.74 GB.
Evidence: on 0.11 GB two stages wrote 377 MB and 283 MB of shuffle data before the stop; on 0.01 GB it wrote 113 MB in all.
Fix: rows are cut to the columns of the result, and a digest of the whole row tells whether bronze holds it. Rows without an id are dropped before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 705 s, shuffle 11.31 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 252 -> 352 MB; at 6 GB of input CPU 5148 -> 1903 s, shuffle 68.10 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 13.68 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1405 -> 725 s, shuffle 11.35 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 252 -> 352 MB.

@@ -119,13 +119,15 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_vehicle_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicle rows dropped by first-load-wins although they differ from every bronze row of their id."""
+    """Vehicle rows dropped by first-load-wins although they differ from every bronze row of their id.
+
+    Only the columns of the result are shuffled; a digest of the whole row tells whether bronze has it.
+    """
     landing = Landing(spark, folder)
-    cols = landing.columns(VEHICLES)
-    kept, rejected = split_by_first_load(landing.rows_with_load(VEHICLES), ["id"])
-    bronze = kept.select(*cols).filter(F.col("id").isNotNull())
-    changed = rows_not_in(rejected.filter(F.col("id").isNotNull()), bronze, cols)
-    return changed.select("file_id", "id", "modifiedOn", "co2", "barrels08", "comb08")
+    shown = ["file_id", "id", "modifiedOn", "co2", "barrels08", "comb08"]
+    rows = with_row_digest(landing.rows_with_load(VEHICLES), landing.columns(VEHICLES)).filter(F.col("id").isNotNull())
+    kept, rejected = split_by_first_load(rows.select(*shown, LOAD_DATE, *ROW_DIGEST), ["id"])
+    return rows_not_in(rejected, kept, ["id", *ROW_DIGEST]).select(*shown)
 
 
 def rejected_emission_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,16 @@ def test_comparison_with_current_values_shuffles_no_whole_rows(spark, small):
     assert not [line for line in plan.splitlines() if "Aggregate(" in line and "trans_dscr" in line]
 
 
+def test_rejected_changes_shuffle_no_whole_rows(spark, small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = _plan(audits.rejected_vehicle_changes(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "Exchange" in plan
+    assert not [line for line in plan.splitlines() if ("Join" in line or "Exchange" in line) and "trans_dscr" in line]
+
+
 def test_components_compute_their_edges_once(spark):
     path = tempfile.mkdtemp(prefix="edges-") + "/edges"
     spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c")], "id long, family string").write.parquet(path)
