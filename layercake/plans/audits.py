@@ -7,7 +7,7 @@ file rather than one per extract row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.casts import text_date
@@ -177,27 +177,37 @@ def latest_vehicle_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(rows, cols).select(*cols)
 
 
+def version_age() -> Column:
+    """What orders the delivered rows of a vehicle: modification date, then arrival, then file."""
+    # an unreadable date is older than any other
+    modified = F.coalesce(text_date("modifiedOn"), F.lit("0001-01-01").cast("date"))
+    return F.struct(modified.alias("modified"), "arrived_at", "file_id")
+
+
 def current_vehicles(rows: DataFrame, silver: DataFrame) -> DataFrame:
-    """The newest delivered rows of every vehicle, by modification date, then arrival, then file.
+    """The newest delivered rows of every vehicle, by their ``age`` (:func:`version_age`).
 
     Exact repeats count once; rows of the newest file that differ all stay. Rows without an id cannot be
     told apart, so silver's are taken. ``rows`` are all delivered rows; the result has silver's columns.
     """
     rows = rows.filter(F.col("id").isNotNull())
-    # narrow rows find the winner; an unreadable date is older than any other
-    rows = rows.withColumn("rank", F.struct(F.coalesce(text_date("modifiedOn"), F.lit("0001-01-01").cast("date")), "arrived_at", "file_id"))
-    newest = rows.groupBy("id").agg(F.max("rank").alias("rank"))
-    return rows.join(newest, ["id", "rank"], "left_semi").select(*silver.columns).distinct().unionByName(silver.filter(F.col("id").isNull()))
+    newest = rows.groupBy("id").agg(F.max("age").alias("age"))  # narrow rows find the winner
+    return rows.join(newest, ["id", "age"], "left_semi").select(*silver.columns).distinct().unionByName(silver.filter(F.col("id").isNull()))
 
 
 def gold_against_current(spark: SparkSession, folder: str) -> DataFrame:
     """Published means per make and year beside those of the newest delivered values.
 
-    Only the columns that the means need are shuffled; a digest of the whole row tells distinct rows apart.
+    Whole rows are read once, to store the columns that the means need; a digest of the whole row tells
+    distinct rows apart. Both sides are built from the stored columns.
     """
     landing = Landing(spark, folder)
+    shown = ["id", *GROUP_KEYS, *VEHICLE_MEASURES, *ROW_DIGEST]
     rows = with_row_digest(landing.rows_with_load(VEHICLES, extra=("arrived_at",)), landing.columns(VEHICLES))
-    silver = distinct_first_load_rows(rows, ["id"], ["id", *GROUP_KEYS, *VEHICLE_MEASURES, *ROW_DIGEST])
+    path = fresh_path(spark, "vehicle-measures")
+    rows.select(*shown, LOAD_DATE, version_age().alias("age")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    silver = distinct_first_load_rows(rows, ["id"], shown)
     names = {c: f"current_{c}" for c in VEHICLE_MEASURES}
     current = make_year_means(current_vehicles(rows, silver)).withColumnsRenamed(names)
     both = make_year_means(silver).join(current, GROUP_KEYS, "full")

@@ -89,6 +89,10 @@ def test_comparison_with_current_values_shuffles_no_whole_rows(spark, small):
     assert not [line for line in plan.splitlines() if "Aggregate(" in line and "trans_dscr" in line]
 
 
+def test_comparison_with_current_values_reads_the_extracts_once(spark, small):
+    assert "vehicle_extracts" not in _plan(audits.gold_against_current(spark, small))
+
+
 def test_rejected_changes_shuffle_no_whole_rows(spark, small):
     spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
     try:
